@@ -2,8 +2,8 @@
 
 Change feeds carry wall-clock text in UTC.  Spark parses and formats text in
 the session zone, so these helpers pin the zone explicitly: parsing appends a
-``Z`` offset, formatting goes through a ``TIMESTAMP_NTZ`` built from epoch
-microseconds, and literal instants are built from epoch microseconds.
+``Z`` offset, formatting converts to a UTC ``TIMESTAMP_NTZ`` first, and
+literal instants are built from epoch microseconds.
 """
 
 from __future__ import annotations
@@ -14,8 +14,6 @@ import re
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_EPOCH_NTZ = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
-
 
 def _java_pattern_regex(pattern: str) -> str:
     """Anchored regex for the shape of text a datetime pattern describes."""
@@ -68,7 +66,7 @@ def parse_utc(text: Column, pattern: str, zone: str = "none") -> Column:
 
 def utc_wall(ts: Column) -> Column:
     """The UTC wall-clock time of an instant, as ``TIMESTAMP_NTZ``."""
-    return F.timestampadd("MICROSECOND", F.unix_micros(ts), F.expr(_EPOCH_NTZ))
+    return F.convert_timezone(F.current_timezone(), F.lit("UTC"), ts.cast("timestamp_ntz"))
 
 
 def format_utc(ts: Column, pattern: str) -> Column:
@@ -83,8 +81,7 @@ def utc_date(ts: Column) -> Column:
 
 def ntz_as_utc(ntz: Column) -> Column:
     """Read a ``TIMESTAMP_NTZ`` wall-clock value as a UTC instant."""
-    micros = F.timestampdiff("MICROSECOND", F.expr(_EPOCH_NTZ), ntz)
-    return F.timestamp_micros(micros)
+    return F.convert_timezone(F.lit("UTC"), F.current_timezone(), ntz).cast("timestamp")
 
 
 def seconds_between(later: Column, earlier: Column) -> Column:

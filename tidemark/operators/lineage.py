@@ -1,0 +1,46 @@
+"""Connected components of an undirected edge list, as DataFrame iterations.
+
+Keys joined by key-changing updates form one row identity.  Each vertex
+starts with the smallest of itself and its neighbours as label; every round
+takes the smallest label among neighbours and then jumps to the label of the
+label (pointer jumping), so long chains collapse in few rounds.  Each round
+is a join plus an aggregate that combines map-side; labels are checkpointed
+every round so that lineage stays short and a lost executor recomputes one
+round only.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tidemark.session import checkpoint_root
+
+MAX_ROUNDS = 64
+
+
+def connected_components(edges: DataFrame, src: str, dst: str, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+    """``(vertex, root)``: ``root`` is the smallest vertex of the component,
+    for every vertex that appears in an edge."""
+    spark = edges.sparkSession
+    checkpoint_root(spark)
+    e = edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).filter(F.col("a") != F.col("b"))
+    und = e.unionByName(e.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct().checkpoint()
+    labels = und.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("label")) \
+        .withColumnRenamed("a", "vertex").checkpoint()
+    for _ in range(max_rounds):
+        via_neighbors = (und.join(labels.withColumnRenamed("vertex", "b"), "b")
+                         .groupBy("a").agg(F.min("label").alias("n_label"))
+                         .withColumnRenamed("a", "vertex"))
+        step = labels.join(via_neighbors, "vertex").select(
+            "vertex", F.least("label", "n_label").alias("label"))
+        jumped = step.alias("s").join(step.alias("t"), F.col("s.label") == F.col("t.vertex"), "left").select(
+            F.col("s.vertex").alias("vertex"),
+            F.least(F.col("s.label"), F.coalesce(F.col("t.label"), F.col("s.label"))).alias("label"))
+        jumped = jumped.checkpoint()
+        changed = jumped.join(labels.withColumnRenamed("label", "old"), "vertex") \
+            .filter(F.col("label") != F.col("old")).limit(1).count()
+        labels = jumped
+        if changed == 0:
+            break
+    return labels.select("vertex", F.col("label").alias("root"))

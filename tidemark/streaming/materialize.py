@@ -41,11 +41,17 @@ def initial_state(baseline: DataFrame, keys: Sequence[str], columns: Sequence[st
     ).select(*columns, "_tm_version", "_tm_deleted", "_tm_bucket")
 
 
-def write_state(state: DataFrame, path: str) -> None:
+def write_state(state: DataFrame, path: str):
+    """Write the initial state; returns its schema for later reads."""
     state.write.mode("overwrite").partitionBy("_tm_bucket").parquet(path)
+    return state.schema
 
 
-def apply_changes(spark: SparkSession, changes: DataFrame, path: str, keys: Sequence[str],
+def read_state(spark: SparkSession, path: str, schema) -> DataFrame:
+    return spark.read.schema(schema).parquet(path)
+
+
+def apply_changes(spark: SparkSession, changes: DataFrame, path: str, schema, keys: Sequence[str],
                   columns: Sequence[str], version: Sequence[Column], deleted: Column,
                   buckets: int = DEFAULT_BUCKETS) -> None:
     """Apply one batch of changes to the stored state at ``path``.
@@ -65,7 +71,7 @@ def apply_changes(spark: SparkSession, changes: DataFrame, path: str, keys: Sequ
     touched = [r[0] for r in latest.select("_tm_bucket").distinct().collect()]
     if not touched:
         return
-    stored = spark.read.parquet(path).filter(F.col("_tm_bucket").isin(touched))
+    stored = read_state(spark, path, schema).filter(F.col("_tm_bucket").isin(touched))
     old = stored.select(*keys, F.struct(*[F.col(c) for c in columns if c not in keys],
                                         "_tm_version", "_tm_deleted").alias("_tm_o"), "_tm_bucket")
     j = old.join(latest.drop("_tm_bucket"), list(keys), "full_outer")
@@ -80,6 +86,6 @@ def apply_changes(spark: SparkSession, changes: DataFrame, path: str, keys: Sequ
      .partitionBy("_tm_bucket").parquet(path))
 
 
-def current_rows(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
+def current_rows(spark: SparkSession, path: str, schema, columns: Sequence[str]) -> DataFrame:
     """The visible table: live rows of the stored state."""
-    return spark.read.parquet(path).filter(~F.col("_tm_deleted")).select(*columns)
+    return read_state(spark, path, schema).filter(~F.col("_tm_deleted")).select(*columns)
