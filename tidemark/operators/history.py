@@ -77,21 +77,7 @@ def with_neighbors(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
         )
         return out.drop(*helper)
 
-    micros = F.unix_micros("_tm_ts")
-    n_buckets = F.least(F.ceil(F.col("_tm_cnt") / F.lit(split_rows)) * 4, F.lit(MAX_BUCKETS))
-    hot = (
-        base.groupBy(*keys)
-        .agg(F.count(F.lit(1)).alias("_tm_cnt"), F.min(micros).alias("_tm_lo"),
-             F.max(micros).alias("_tm_hi"))
-        .filter(F.col("_tm_cnt") > split_rows)
-        .select(*keys, "_tm_lo",
-                (F.floor((F.col("_tm_hi") - F.col("_tm_lo")) / n_buckets) + 1).alias("_tm_width"))
-    )
-    bucketed = base.join(hot, keys, "left").select(
-        *base.columns,
-        F.col("_tm_lo").isNotNull().alias("_tm_hot"),
-        F.coalesce(F.floor((micros - F.col("_tm_lo")) / F.col("_tm_width")), F.lit(0)).alias("_tm_bucket"),
-    )
+    bucketed = bucketize(base, keys, F.col("_tm_ts"), split_rows)
 
     w = Window.partitionBy(*keys, "_tm_bucket").orderBy(*onames)
     windowed = bucketed.select(
@@ -132,6 +118,61 @@ def with_neighbors(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
     return joined.select(*result_cols)
 
 
+def bucketize(df: DataFrame, keys: Sequence[str], ts: Column, split_rows: int) -> DataFrame:
+    """Add ``_tm_bucket`` and ``_tm_hot``: keys with more than ``split_rows``
+    rows are cut into equal time slices of ``ts`` (about four per
+    ``split_rows`` rows, at most :data:`MAX_BUCKETS`); other keys get bucket 0.
+
+    Bucket numbers grow with time, so ordering by (bucket, time, ...) keeps
+    the key's order.  The per-key counts are an aggregate that combines
+    map-side; the hot-key table has at most ``rows / split_rows`` entries and
+    is joined back with a size-checked broadcast or a skew-split join.
+    """
+    keys = list(keys)
+    with_ts = df.withColumn("_tm_bts", F.unix_micros(ts))
+    micros = F.col("_tm_bts")
+    n_buckets = F.least(F.ceil(F.col("_tm_cnt") / F.lit(split_rows)) * 4, F.lit(MAX_BUCKETS))
+    hot = (
+        with_ts.groupBy(*keys)
+        .agg(F.count(F.lit(1)).alias("_tm_cnt"), F.min(micros).alias("_tm_lo"), F.max(micros).alias("_tm_hi"))
+        .filter(F.col("_tm_cnt") > split_rows)
+        .select(*keys, "_tm_lo",
+                (F.floor((F.col("_tm_hi") - F.col("_tm_lo")) / n_buckets) + 1).alias("_tm_width"))
+    )
+    return with_ts.join(hot, keys, "left").select(
+        *df.columns,
+        F.col("_tm_lo").isNotNull().alias("_tm_hot"),
+        F.coalesce(F.floor((micros - F.col("_tm_lo")) / F.col("_tm_width")), F.lit(0)).alias("_tm_bucket"),
+    )
+
+
+def suffix_min(df: DataFrame, keys: Sequence[str], order: Sequence[Column], ts: Column, value: Column,
+               split_rows: int | None = DEFAULT_SPLIT_ROWS) -> DataFrame:
+    """Per row, the smallest ``value`` among rows of its key that come
+    strictly later in ``order`` (NULL when none), as ``_tm_later_min``.
+
+    Rows equal in ``order`` are grouped first, so ties never count as later.
+    Hot keys are split into time buckets; the minimum over later buckets
+    comes from a small per-bucket summary.
+    """
+    keys = list(keys)
+    onames = _names("o", len(order))
+    base = df.select("*", *[c.alias(n) for c, n in zip(order, onames)], ts.alias("_tm_ts"), value.alias("_tm_val"))
+    groups = base.groupBy(*keys, *onames).agg(F.min("_tm_ts").alias("_tm_ts"), F.min("_tm_val").alias("_tm_gmin"))
+    if split_rows:
+        groups = bucketize(groups, keys, F.col("_tm_ts"), split_rows)
+    else:
+        groups = groups.withColumn("_tm_bucket", F.lit(0)).withColumn("_tm_hot", F.lit(False))
+    w = Window.partitionBy(*keys, "_tm_bucket").orderBy(*onames).rowsBetween(1, Window.unboundedFollowing)
+    inner = groups.select(*keys, *onames, "_tm_bucket", F.min("_tm_gmin").over(w).alias("_tm_in"))
+    per_bucket = groups.filter("_tm_hot").groupBy(*keys, "_tm_bucket").agg(F.min("_tm_gmin").alias("_tm_bmin"))
+    w2 = Window.partitionBy(*keys).orderBy("_tm_bucket").rowsBetween(1, Window.unboundedFollowing)
+    later = per_bucket.select(*keys, "_tm_bucket", F.min("_tm_bmin").over(w2).alias("_tm_later_b"))
+    combined = inner.join(later, [*keys, "_tm_bucket"], "left").select(
+        *keys, *onames, F.least("_tm_in", "_tm_later_b").alias("_tm_later_min"))
+    return base.join(combined, [*keys, *onames]).drop(*onames, "_tm_ts", "_tm_val")
+
+
 def flag_deleted(op: Column, delete_ops: Sequence[str] = ("D",)) -> Column:
     """True only for a delete operation; NULL operations give false."""
     return F.coalesce(op.isin(*delete_ops), F.lit(False))
