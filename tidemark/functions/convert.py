@@ -89,7 +89,15 @@ def object_as_text_map(variant_sql: str) -> Column:
     return F.expr(f"try_variant_get({variant_sql}, '$', 'map<string,string>')")
 
 
-def lookup_ignoring_case(text_map: Column, name: str) -> Column:
-    """Value of the member whose name equals ``name`` ignoring case."""
-    lowered = name.lower()
-    return F.map_values(F.map_filter(text_map, lambda k, v: F.lower(k) == F.lit(lowered)))[0]
+def folded_members(text_map: Column) -> dict[str, Column]:
+    """Member names lower-cased and member values, as two aligned arrays, for
+    :func:`lookup_ignoring_case`.  Bind them once per row."""
+    return {"_tm_lkeys": F.transform(F.map_keys(text_map), lambda k: F.lower(k)),
+            "_tm_vals": F.map_values(text_map)}
+
+
+def lookup_ignoring_case(lkeys: Column, vals: Column, name: str) -> Column:
+    """Value of the member whose name equals ``name`` ignoring case (the
+    first such member), from the arrays of :func:`folded_members`."""
+    pos = F.array_position(lkeys, F.lit(name.lower()))
+    return F.when(pos > 0, F.element_at(vals, pos.cast("int")))

@@ -48,7 +48,7 @@ def drop_control_events(df: DataFrame, table: str = "table", operation: str = "o
 
 def data_text(spec: TableSpec) -> dict[str, Column]:
     """Text of each declared column from the bound data map, ignoring case."""
-    return {n: CV.lookup_ignoring_case(F.col("_tm_dmap"), n) for n, _ in spec.columns}
+    return {n: CV.lookup_ignoring_case(F.col("_tm_lkeys"), F.col("_tm_vals"), n) for n, _ in spec.columns}
 
 
 def _conversion_error(spec: TableSpec) -> Column:
@@ -65,11 +65,14 @@ def classify_events(decoded: DataFrame, specs: dict[str, TableSpec],
         "_tm_dkind": J.col(J.member_kind("_tm_v", "data")),
         "_tm_dmap": CV.object_as_text_map("variant_get(_tm_v, '$.data')"),
     })
+    with_map = J.bind_once(with_map, CV.folded_members(F.col("_tm_dmap")))
     conv = None
     for name, s in specs.items():
         cond = F.col("_tm_dest") == F.lit(name)
         conv = F.when(cond, _conversion_error(s)) if conv is None else conv.when(cond, _conversion_error(s))
     conv = conv if conv is not None else F.lit(None).cast("string")
+    with_map = J.bind_once(with_map, {"_tm_conv": conv})
+    conv = F.col("_tm_conv")
     dropped = F.col("table").isNull() | F.col("operation").isin(*E.CONTROL_OPERATIONS)
     known = F.col("_tm_dest").isin(*specs.keys()) if specs else F.lit(False)
     error = (
