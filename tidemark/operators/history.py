@@ -42,7 +42,8 @@ def _names(prefix: str, n: int) -> list[str]:
 def with_neighbors(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
                    ts: Column, prev: dict[str, Column] | None = None,
                    next: dict[str, Column] | None = None,
-                   split_rows: int | None = DEFAULT_SPLIT_ROWS) -> DataFrame:
+                   split_rows: int | None = DEFAULT_SPLIT_ROWS,
+                   materialize: bool = True) -> DataFrame:
     """Add, per row, values taken from the previous and next row of its key.
 
     ``order`` sorts the rows of one key, ``ts`` (a TIMESTAMP and the first
@@ -52,6 +53,11 @@ def with_neighbors(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
     NULL for ``next``.  With ``split_rows`` set, keys with more rows are split
     into time buckets so that no window task holds more than about that many
     rows; ``None`` uses one window per key.
+
+    The split reads its input three times (counts, windows, bucket edges).
+    With ``materialize`` the input is computed once and checkpointed to the
+    session's checkpoint folder first, so an expensive input (such as
+    parsed JSON) is not recomputed per pass and lineage stays short.
     """
     prev = dict(prev or {})
     next = dict(next or {})
@@ -77,6 +83,8 @@ def with_neighbors(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
         )
         return out.drop(*helper)
 
+    if materialize:
+        base = checkpointed(base)
     bucketed = bucketize(base, keys, F.col("_tm_ts"), split_rows)
 
     w = Window.partitionBy(*keys, "_tm_bucket").orderBy(*onames)
@@ -118,6 +126,15 @@ def with_neighbors(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
     return joined.select(*result_cols)
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into the session checkpoint folder (a reliable
+    checkpoint, so a lost executor does not lose it) and read it from there."""
+    from tidemark.session import checkpoint_root
+
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def bucketize(df: DataFrame, keys: Sequence[str], ts: Column, split_rows: int) -> DataFrame:
     """Add ``_tm_bucket`` and ``_tm_hot``: keys with more than ``split_rows``
     rows are cut into equal time slices of ``ts`` (about four per
@@ -147,7 +164,7 @@ def bucketize(df: DataFrame, keys: Sequence[str], ts: Column, split_rows: int) -
 
 
 def suffix_min(df: DataFrame, keys: Sequence[str], order: Sequence[Column], ts: Column, value: Column,
-               split_rows: int | None = DEFAULT_SPLIT_ROWS) -> DataFrame:
+               split_rows: int | None = DEFAULT_SPLIT_ROWS, materialize: bool = True) -> DataFrame:
     """Per row, the smallest ``value`` among rows of its key that come
     strictly later in ``order`` (NULL when none), as ``_tm_later_min``.
 
@@ -158,6 +175,8 @@ def suffix_min(df: DataFrame, keys: Sequence[str], order: Sequence[Column], ts:
     keys = list(keys)
     onames = _names("o", len(order))
     base = df.select("*", *[c.alias(n) for c, n in zip(order, onames)], ts.alias("_tm_ts"), value.alias("_tm_val"))
+    if materialize and split_rows:
+        base = checkpointed(base)
     groups = base.groupBy(*keys, *onames).agg(F.min("_tm_ts").alias("_tm_ts"), F.min("_tm_val").alias("_tm_gmin"))
     if split_rows:
         groups = bucketize(groups, keys, F.col("_tm_ts"), split_rows)

@@ -20,7 +20,7 @@ from tidemark.operators import history as H
 from tidemark.operators import reconstruct as R
 from tidemark.plans import changelog as C
 from tidemark.plans.replica import latency_quantiles
-from tidemark.session import read_table
+from tidemark.session import read_table, spread
 
 REPORT_AT = "2024-03-01 00:00:00"
 SINCE_FROM = "2024-03-01 00:00:00"
@@ -31,7 +31,7 @@ TOP_ROWS = 10
 
 
 def _accepted(spark: SparkSession, tables_dir: str) -> DataFrame:
-    decoded = E.decode_image_envelope(read_table(spark, tables_dir, "image_feed"))
+    decoded = E.decode_image_envelope(spread(read_table(spark, tables_dir, "image_feed")))
     return E.change_log_rows(decoded, extra=("feed_partition", "feed_offset", "arrival_ts"))
 
 

@@ -16,7 +16,7 @@ from tidemark.functions.merge import register_merge_function as _register_merge
 from tidemark.functions.timeutil import utc_instant
 from tidemark.operators import history as H
 from tidemark.operators import reconstruct as R
-from tidemark.session import read_table
+from tidemark.session import read_table, spread
 from tidemark.spec import TableSpec, specs_from_registry
 
 SNAPSHOT_AT = "2024-02-15 00:00:00"
@@ -31,7 +31,7 @@ def spec(spark: SparkSession, tables_dir: str, name: str) -> TableSpec:
 
 
 def decoded_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return E.decode_image_envelope(read_table(spark, tables_dir, "image_feed"))
+    return E.decode_image_envelope(spread(read_table(spark, tables_dir, "image_feed")))
 
 
 def change_log(spark: SparkSession, tables_dir: str) -> DataFrame:

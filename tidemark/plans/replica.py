@@ -18,7 +18,7 @@ from tidemark.functions.timeutil import seconds_between, utc_date, utc_instant
 from tidemark.operators import history as H
 from tidemark.operators import lineage as LN
 from tidemark.operators import replicate as RP
-from tidemark.session import new_work_dir, read_table
+from tidemark.session import new_work_dir, read_table, spread
 from tidemark.sinks.tables import BatchLedger, append_table, create_database, create_table
 from tidemark.spec import TableSpec, specs_from_registry
 from tidemark.streaming import jobs
@@ -38,7 +38,7 @@ def _specs(spark: SparkSession, tables_dir: str) -> dict[str, TableSpec]:
 
 
 def _messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "replica_messages")
+    return spread(read_table(spark, tables_dir, "replica_messages"))
 
 
 def decoded_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -113,7 +113,7 @@ def replicate_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         ledger = BatchLedger(batch.sparkSession, checkpoint + "/ledger")
-        c = RP.classify_events(E.decode_metadata_envelope(batch), specs, SOURCE_SCHEMA)
+        c = RP.classify_events(E.decode_metadata_envelope(spread(batch)), specs, SOURCE_SCHEMA)
         c = c.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             for name, s in specs.items():
@@ -152,7 +152,7 @@ def shape_address_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         ledger = BatchLedger(batch.sparkSession, checkpoint + "/ledger")
-        shaped = shape_rows(batch, s).persist(StorageLevel.MEMORY_AND_DISK)
+        shaped = shape_rows(spread(batch), s).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             good = shaped.filter(F.col("error").isNull()).select(*s.column_names, *SHAPE_COLUMNS)
             bad = shaped.filter(F.col("error").isNotNull()).select(

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tidemark.functions import envelopes as E
+from tidemark.session import spread
 from tidemark.sinks.tables import BatchLedger, append_table
 
 DEFAULT_INTERVAL = "10 seconds"
@@ -106,7 +107,7 @@ def land_change_log(stream: DataFrame, log_table: str, rejects_table: str, check
     def sink(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         ledger = BatchLedger(spark, checkpoint + "/ledger")
-        decoded = E.decode_image_envelope(batch).persist(StorageLevel.MEMORY_AND_DISK)
+        decoded = E.decode_image_envelope(spread(batch)).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             ledger.write_once(log_table, batch_id,
                               lambda: append_table(E.change_log_rows(decoded, extra), log_table))
