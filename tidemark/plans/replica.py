@@ -167,24 +167,37 @@ def shape_address_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def shape_rows(messages: DataFrame, s: TableSpec) -> DataFrame:
-    """Typed address rows, or an error, for the address events of a batch."""
+    """Typed address rows, or an error, for the address events of a batch.
+
+    A readable message of exactly the address table yields a row when its
+    data is an object whose members convert; its operation does not matter.
+    Unreadable messages, NULL data and unconvertible values are errors.
+    """
     d = E.decode_metadata_envelope(messages)
-    readable = d.filter(F.col("_tm_v").isNotNull() & J.col(J.is_object_text("message_text")))
-    unreadable = d.filter(~(F.col("_tm_v").isNotNull() & J.col(J.is_object_text("message_text"))))
-    ours = readable.filter(F.col("table") == F.lit(ADDRESS_SOURCE))
-    c = RP.classify_events(ours, {ADDRESS: s}, SOURCE_SCHEMA)
-    conv = RP.data_text(s)
-    rows = c.select(
+    readable = F.col("_tm_v").isNotNull() & J.col(J.is_object_text("message_text"))
+    ours = d.filter(readable & (F.col("table") == F.lit(ADDRESS_SOURCE)))
+    ours = J.bind_once(ours, {
+        "_tm_dkind": J.col(J.member_kind("_tm_v", "data")),
+        "_tm_dmap": CV.object_as_text_map("variant_get(_tm_v, '$.data')"),
+    })
+    ours = J.bind_once(ours, CV.folded_members(F.col("_tm_dmap")))
+    texts = RP.data_text(s)
+    fields = [CV.Field(n, t) for n, t in s.columns]
+    ours = J.bind_once(ours, {"_tm_conv": CV.first_error([CV.field_error(texts[f.name], f) for f in fields])})
+    error = (F.when(F.col("_tm_dkind") != "object", F.lit("data is NULL or not an object"))
+             .otherwise(F.col("_tm_conv")))
+    rows = ours.select(
         "id", "message_text",
-        *[CV.typed_value(conv[n], CV.Field(n, t)).alias(n) for n, t in s.columns],
+        *[CV.typed_value(texts[f.name], f).alias(f.name) for f in fields],
         F.col("before").alias("metadata_before"), F.col("userdata").alias("metadata_userdata"), "metadata",
-        F.when(F.col("status") == "rejected", F.col("error")).alias("error"),
+        error.alias("error"),
     )
-    bad = unreadable.select("id", "message_text", *[F.lit(None).cast(t).alias(n) for n, t in s.columns],
-                            F.lit(None).cast("string").alias("metadata_before"),
-                            F.lit(None).cast("string").alias("metadata_userdata"),
-                            F.lit(None).cast(E.METADATA_DDL).alias("metadata"),
-                            F.coalesce(F.col("decode_error"), F.lit("not a JSON object")).alias("error"))
+    bad = d.filter(~readable).select(
+        "id", "message_text", *[F.lit(None).cast(t).alias(n) for n, t in s.columns],
+        F.lit(None).cast("string").alias("metadata_before"),
+        F.lit(None).cast("string").alias("metadata_userdata"),
+        F.lit(None).cast(E.METADATA_DDL).alias("metadata"),
+        F.coalesce(F.col("decode_error"), F.lit("not a JSON object")).alias("error"))
     return rows.unionByName(bad)
 
 

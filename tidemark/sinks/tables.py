@@ -37,10 +37,16 @@ def create_table(spark: SparkSession, name: str, ddl: str, location: str | None
     return True
 
 
-def describe_columns(spark: SparkSession, name: str, label: str | None = None) -> DataFrame:
-    """One row per column of a catalog table: ordinal, name and SQL type."""
-    fields = spark.table(name).schema.fields
-    rows = [(label or name, i + 1, f.name, f.dataType.simpleString()) for i, f in enumerate(fields)]
+def describe_columns(spark: SparkSession, name: str, label: str | None = None,
+                     order: Sequence[str] | None = None) -> DataFrame:
+    """One row per column of a catalog table: ordinal, name and SQL type.
+
+    The catalog lists partition columns last; ``order`` gives the declared
+    column order to number them by instead.
+    """
+    fields = {f.name: f for f in spark.table(name).schema.fields}
+    names = list(order) if order else list(fields)
+    rows = [(label or name, i + 1, n, fields[n].dataType.simpleString()) for i, n in enumerate(names)]
     return spark.createDataFrame(rows, "table_name STRING, ordinal INT, column_name STRING, data_type STRING")
 
 
