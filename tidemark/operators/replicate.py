@@ -91,6 +91,22 @@ def classify_events(decoded: DataFrame, specs: dict[str, TableSpec],
                            error.alias("error"))
 
 
+def json_to_columns(df: DataFrame, col: str, spec: TableSpec, keep: Sequence[str] = ()) -> DataFrame:
+    """Turn a JSON object text column into the declared columns of a table.
+
+    Members match column names ignoring case; values convert to the declared
+    types (quoted numbers too); undeclared members are ignored, missing ones
+    NULL.  ``error`` names the first value that does not convert, or says the
+    text is not an object.
+    """
+    bound = J.bind_once(df, {"_tm_dmap": CV.object_as_text_map(f"try_parse_json({J.quote_ident(col)})")})
+    bound = J.bind_once(bound, CV.folded_members(F.col("_tm_dmap")))
+    texts = data_text(spec)
+    error = F.when(F.col("_tm_dmap").isNull(), F.lit("not a JSON object")).otherwise(_conversion_error(spec))
+    return bound.select(*keep, *[CV.typed_value(texts[n], CV.Field(n, t)).alias(n) for n, t in spec.columns],
+                        error.alias("error"))
+
+
 def rows_for(classified: DataFrame, spec: TableSpec, metadata_field: str | None = None) -> DataFrame:
     """Written rows of one destination in its declared columns; with
     ``metadata_field`` the event's metadata record rides along under that name

@@ -11,7 +11,6 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.functions import convert as CV
 from tidemark.functions import envelopes as E
 from tidemark.functions import jsonval as J
 from tidemark.functions.timeutil import seconds_between, utc_date, utc_instant
@@ -19,10 +18,11 @@ from tidemark.operators import history as H
 from tidemark.operators import lineage as LN
 from tidemark.operators import replicate as RP
 from tidemark.session import new_work_dir, read_table, spread
-from tidemark.sinks.tables import BatchLedger, append_table, create_database, create_table
+from tidemark.sinks.tables import create_database, create_table
 from tidemark.spec import TableSpec, specs_from_registry
 from tidemark.streaming import jobs
 from tidemark.streaming import materialize as M
+from tidemark.streaming import replicate as RS
 
 SOURCE_SCHEMA = "retail"
 NAMESPACE = "replica"
@@ -30,7 +30,6 @@ ADDRESS = "customer_address"
 ADDRESS_SOURCE = "retail.customer_address"
 METADATA_FIELD = "md"
 SNAPSHOT_AT = "2024-03-01 00:00:00"
-REJECTS_DDL = "id STRING, `row` STRING, destination STRING, error STRING"
 
 
 def _specs(spark: SparkSession, tables_dir: str) -> dict[str, TableSpec]:
@@ -107,30 +106,14 @@ def replicate_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     for name, s in specs.items():
         create_table(spark, tables[name], s.ddl(), f"{work}/{name}")
     rejects = f"{db}.replicate_rejects"
-    create_table(spark, rejects, REJECTS_DDL, work + "/rejects")
-    checkpoint = work + "/checkpoint"
+    create_table(spark, rejects, RS.REJECTS_DDL, work + "/rejects")
     stream = jobs.read_table_stream(spark, tables_dir, "replica_messages", _messages(spark, tables_dir).schema)
-
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        ledger = BatchLedger(batch.sparkSession, checkpoint + "/ledger")
-        c = RP.classify_events(E.decode_metadata_envelope(spread(batch)), specs, SOURCE_SCHEMA)
-        c = c.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            for name, s in specs.items():
-                ledger.write_once(name, batch_id, lambda s=s, name=name: append_table(RP.rows_for(c, s), tables[name]))
-            bad = c.filter(F.col("status") == "rejected").select(
-                "id", F.col("message_text").alias("row"), "destination", "error")
-            ledger.write_once("rejects", batch_id, lambda: append_table(bad, rejects))
-        finally:
-            c.unpersist()
-
-    jobs.await_all([jobs.run_micro_batches(stream, sink, checkpoint, available_now=True)])
+    q = RS.replicate_stream(stream, tables, specs, rejects, work + "/checkpoint", SOURCE_SCHEMA,
+                            available_now=True)
+    jobs.await_all([q])
     return spark.table(tables[ADDRESS])
 
 
-SHAPE_COLUMNS = ["metadata_before", "metadata_userdata", "metadata"]
-
-
 def shape_address_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Single-table streaming replica of the address table.
 
@@ -146,59 +129,16 @@ def shape_address_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     table, errors = f"{db}.{ADDRESS}", f"{db}.{ADDRESS}_errors"
     create_table(spark, table, s.ddl() + ", metadata_before STRING, metadata_userdata STRING, metadata "
                  + E.METADATA_DDL, work + "/table")
-    create_table(spark, errors, REJECTS_DDL, work + "/errors")
-    checkpoint = work + "/checkpoint"
+    create_table(spark, errors, RS.REJECTS_DDL, work + "/errors")
     stream = jobs.read_table_stream(spark, tables_dir, "replica_messages", _messages(spark, tables_dir).schema)
-
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        ledger = BatchLedger(batch.sparkSession, checkpoint + "/ledger")
-        shaped = shape_rows(spread(batch), s).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            good = shaped.filter(F.col("error").isNull()).select(*s.column_names, *SHAPE_COLUMNS)
-            bad = shaped.filter(F.col("error").isNotNull()).select(
-                "id", F.col("message_text").alias("row"), F.lit(ADDRESS).alias("destination"), "error")
-            ledger.write_once("table", batch_id, lambda: append_table(good, table))
-            ledger.write_once("errors", batch_id, lambda: append_table(bad, errors))
-        finally:
-            shaped.unpersist()
-
-    jobs.await_all([jobs.run_micro_batches(stream, sink, checkpoint, available_now=True)])
+    q = RS.shape_table_stream(stream, s, table, errors, work + "/checkpoint", available_now=True)
+    jobs.await_all([q])
     return spark.table(table)
 
 
 def shape_rows(messages: DataFrame, s: TableSpec) -> DataFrame:
-    """Typed address rows, or an error, for the address events of a batch.
-
-    A readable message of exactly the address table yields a row when its
-    data is an object whose members convert; its operation does not matter.
-    Unreadable messages, NULL data and unconvertible values are errors.
-    """
-    d = E.decode_metadata_envelope(messages)
-    readable = F.col("_tm_v").isNotNull() & J.col(J.is_object_text("message_text"))
-    ours = d.filter(readable & (F.col("table") == F.lit(ADDRESS_SOURCE)))
-    ours = J.bind_once(ours, {
-        "_tm_dkind": J.col(J.member_kind("_tm_v", "data")),
-        "_tm_dmap": CV.object_as_text_map("variant_get(_tm_v, '$.data')"),
-    })
-    ours = J.bind_once(ours, CV.folded_members(F.col("_tm_dmap")))
-    texts = RP.data_text(s)
-    fields = [CV.Field(n, t) for n, t in s.columns]
-    ours = J.bind_once(ours, {"_tm_conv": CV.first_error([CV.field_error(texts[f.name], f) for f in fields])})
-    error = (F.when(F.col("_tm_dkind") != "object", F.lit("data is NULL or not an object"))
-             .otherwise(F.col("_tm_conv")))
-    rows = ours.select(
-        "id", "message_text",
-        *[CV.typed_value(texts[f.name], f).alias(f.name) for f in fields],
-        F.col("before").alias("metadata_before"), F.col("userdata").alias("metadata_userdata"), "metadata",
-        error.alias("error"),
-    )
-    bad = d.filter(~readable).select(
-        "id", "message_text", *[F.lit(None).cast(t).alias(n) for n, t in s.columns],
-        F.lit(None).cast("string").alias("metadata_before"),
-        F.lit(None).cast("string").alias("metadata_userdata"),
-        F.lit(None).cast(E.METADATA_DDL).alias("metadata"),
-        F.coalesce(F.col("decode_error"), F.lit("not a JSON object")).alias("error"))
-    return rows.unionByName(bad)
+    """Typed address rows, or an error, for the address events of a batch."""
+    return RS.shape_rows(messages, s)
 
 
 def _address_events(spark: SparkSession, tables_dir: str) -> DataFrame:
