@@ -101,3 +101,23 @@ def test_shaped_rows_need_readable_data_only(spark):
     assert shaped["0"]["metadata"]["TimeStamp"] is not None
     assert shaped["1"]["error"] is not None
     assert E.METADATA_FIELDS[0] == "TableName"
+
+
+def test_replica_drift_matches_brute_force(spark, data_dir):
+    tables = str(data_dir / "sf0.01")
+    got = {r["ca_address_sk"]: r["status"] for r in replica.replica_drift(spark, tables).collect()}
+    rep = {r["ca_address_sk"]: tuple(r) for r in
+           replica.replica_address_snapshot_as_of(spark, tables, at=replica.DRIFT_AT).collect()}
+    src_df = spark.read.parquet(f"{tables}/address_snapshots.parquet").filter(
+        F.col("taken_at") == F.lit("2024-03-31 23:00:00").cast("timestamp")).drop("taken_at")
+    src = {r["ca_address_sk"]: tuple(float(v) if k == "ca_gmt_offset" and v is not None else v
+                                      for k, v in r.asDict().items()) for r in src_df.collect()}
+    expected = {}
+    for k in set(rep) | set(src):
+        if k not in rep:
+            expected[k] = "missing"
+        elif k not in src:
+            expected[k] = "extra"
+        elif rep[k] != src[k]:
+            expected[k] = "differs"
+    assert got == expected

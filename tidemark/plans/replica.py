@@ -247,3 +247,32 @@ def transform_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rows.select("id", "member", "value", F.lit(None).cast("string").alias("error")).unionByName(
         errors.select("id", F.lit(None).cast("string").alias("member"),
                       F.lit(None).cast("string").alias("value"), "error"))
+
+
+DRIFT_AT = "2024-03-31 23:00:00"
+
+
+def replica_drift(spark: SparkSession, tables_dir: str, at: str = DRIFT_AT) -> DataFrame:
+    """Replication drift: addresses whose replicated state at an instant
+    differs from the source table's own full copy taken then.
+
+    One row per differing key: ``missing`` (in the source copy, not in the
+    replica), ``extra`` (in the replica only) or ``differs`` (any column,
+    NULL-safe), with both images as JSON text.  Nothing is expected to be
+    empty: late publication and refused events both show up here.
+    """
+    s = _specs(spark, tables_dir)[ADDRESS]
+    cols = s.column_names
+    types = dict(s.columns)
+    replicated = replica_address_snapshot_as_of(spark, tables_dir, at=at)
+    source = read_table(spark, tables_dir, "address_snapshots").filter(F.col("taken_at") == utc_instant(at))
+    source = source.select(*[F.col(c).cast(types[c]).alias(c) for c in cols])
+    diff = H.snapshot_diff(source, replicated, ["ca_address_sk"], cols)
+    status = F.when(F.col("op_type") == "I", F.lit("extra")).when(F.col("op_type") == "D", F.lit("missing")) \
+        .otherwise(F.lit("differs"))
+
+    def as_json(c):
+        return F.when(F.col(c).isNotNull(), F.to_json(F.col(c), {"ignoreNullFields": "false"}))
+
+    return diff.select("ca_address_sk", status.alias("status"), "changed_columns",
+                       as_json("before").alias("source"), as_json("after").alias("replica"))
