@@ -17,6 +17,7 @@ from tidemark.functions.timeutil import seconds_between, utc_date, utc_instant
 from tidemark.operators import history as H
 from tidemark.operators import lineage as LN
 from tidemark.operators import replicate as RP
+from tidemark.operators import shaping as SH
 from tidemark.session import new_work_dir, read_table, spread
 from tidemark.sinks.tables import create_database, create_table
 from tidemark.spec import TableSpec, specs_from_registry
@@ -183,7 +184,7 @@ def materialize_replica_addresses(spark: SparkSession, tables_dir: str) -> DataF
     stream = jobs.read_table_stream(spark, tables_dir, "replica_messages", _messages(spark, tables_dir).schema)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        c = RP.classify_events(E.decode_metadata_envelope(batch), specs, SOURCE_SCHEMA)
+        c = RP.classify_events(E.decode_metadata_envelope(spread(batch)), specs, SOURCE_SCHEMA)
         rows = RP.rows_for(c, s, metadata_field=METADATA_FIELD).filter(F.col("md.TimeStamp").isNotNull())
         rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
         try:
@@ -237,13 +238,11 @@ def transform_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     The logic here emits one ``(id, member, value)`` row per member of the
     event's data image; messages that cannot be read give an error row.
     """
-    from tidemark.operators.shaping import transform_rows as apply
-
     d = decoded_messages(spark, tables_dir)
     members = F.expr("try_variant_get(_tm_v, '$.data', 'map<string,string>')")
     emit = F.transform(F.map_entries(F.coalesce(members, F.create_map().cast("map<string,string>"))),
                        lambda e: F.struct(e["key"].alias("member"), e["value"].alias("value")))
-    rows, errors = apply(d, emit, F.col("decode_error"), keep=["id"])
+    rows, errors = SH.transform_rows(d, emit, F.col("decode_error"), keep=["id"])
     return rows.select("id", "member", "value", F.lit(None).cast("string").alias("error")).unionByName(
         errors.select("id", F.lit(None).cast("string").alias("member"),
                       F.lit(None).cast("string").alias("value"), "error"))
