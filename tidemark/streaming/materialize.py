@@ -20,6 +20,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 DEFAULT_BUCKETS = 64
+# Rows per hash bucket aimed at when sizing the table from its baseline.
+ROWS_PER_BUCKET = 2_000_000
+MAX_BUCKETS = 8192
+
+
+def buckets_for(rows: int) -> int:
+    """Hash buckets for a table of ``rows`` rows: one per two million rows,
+    at least one, so a micro-batch rewrites a bounded slice of the table."""
+    return max(1, min(MAX_BUCKETS, -(-rows // ROWS_PER_BUCKET)))
 
 
 def _bucket(keys: Sequence[str], buckets: int) -> Column:
