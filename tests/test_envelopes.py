@@ -72,7 +72,7 @@ ADDRESS = TableSpec("customer_address", "retail.customer_address", ("ca_address_
     ("ca_address_sk", "BIGINT"), ("ca_city", "STRING"), ("ca_gmt_offset", "DOUBLE"),
     ("ca_location_type", "STRING")))
 
-# The reference's one sample event, with made-up identifiers.
+# A sample insert event, made up for the test, with a quoted offset and a multi-word location type.
 SAMPLE = {
     "metadata": {"TableName": "retail.customer_address", "TxnID": "1:2:3:4", "OperationName": "INSERT",
                  "TimeStamp": "2020-03-04T13:23:57.000Z"},
