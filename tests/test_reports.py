@@ -121,3 +121,21 @@ def test_replica_drift_matches_brute_force(spark, data_dir):
         elif rep[k] != src[k]:
             expected[k] = "differs"
     assert got == expected
+
+
+def test_replica_history_matches_brute_force(spark, data_dir):
+    tables = str(data_dir / "sf0.01")
+    rows = replica.replicate_with_metadata_field(spark, tables).filter(
+        F.col("ca_address_sk").isNotNull() & F.col("md.TimeStamp").isNotNull()).collect()
+    by_key = {}
+    for r in rows:
+        by_key.setdefault(r["ca_address_sk"], []).append(r)
+    expected = []
+    for key, versions in by_key.items():
+        versions.sort(key=lambda r: (r["md"]["TimeStamp"], len(r["md"]["idstring"] or ""), r["md"]["idstring"] or ""))
+        for i, r in enumerate(versions):
+            end = versions[i + 1]["md"]["TimeStamp"] if i + 1 < len(versions) else None
+            expected.append((key, r["ca_city"], r["md"]["TimeStamp"], end, r["md"]["OperationName"] == "DELETE"))
+    got = [(r["ca_address_sk"], r["ca_city"], r["validity_start"], r["validity_end"], r["deleted"])
+           for r in replica.replica_address_history(spark, tables).collect()]
+    assert sorted(got, key=repr) == sorted(expected, key=repr)

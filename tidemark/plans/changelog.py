@@ -173,6 +173,13 @@ def inventory_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.history(good, s)
 
 
+def inventory_current_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """INVENTORY now: the last version of every key from the change log."""
+    s, changes = _changes(spark, tables_dir, "inventory")
+    good = changes.filter(F.col("ERROR").isNull()).drop("ERROR")
+    return R.snapshot(good, s, at=F.current_timestamp())
+
+
 def inventory_snapshot_as_of(spark: SparkSession, tables_dir: str, at: str = INVENTORY_AT) -> DataFrame:
     """INVENTORY quantities as known at an instant."""
     s, changes = _changes(spark, tables_dir, "inventory")

@@ -147,18 +147,34 @@ def _address_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rows.filter(F.col("ca_address_sk").isNotNull() & F.col("md.TimeStamp").isNotNull())
 
 
+def replicated_history(spark: SparkSession, tables_dir: str, destination: str) -> DataFrame:
+    """Versions of one replicated destination table with exact validity
+    intervals: its written rows with a key and an event time, ordered by
+    event time and then the event's id string; deletes flag the version."""
+    s = _specs(spark, tables_dir)[destination]
+    rows = RP.rows_for(classified(spark, tables_dir), s, metadata_field=METADATA_FIELD)
+    keep = F.col("md.TimeStamp").isNotNull()
+    for k in s.keys:
+        keep = keep & F.col(k).isNotNull()
+    ev = rows.filter(keep).withColumn("op_time", F.col("md.TimeStamp")) \
+        .withColumn("operation", F.col("md.OperationName"))
+    hist = H.build_history(ev, list(s.keys), "op_time", _address_order(), F.col("operation"),
+                           delete_ops=("DELETE",))
+    return hist.select(*s.column_names, "op_time", "operation", "validity_start", "validity_end", "deleted")
+
+
+def warehouse_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Version history of the replicated warehouse table."""
+    return replicated_history(spark, tables_dir, "warehouse")
+
+
 def _address_order():
     return [F.length(F.col("md.idstring")), F.col("md.idstring")]
 
 
 def replica_address_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Versions of replicated addresses with exact validity intervals."""
-    s = _specs(spark, tables_dir)[ADDRESS]
-    ev = _address_events(spark, tables_dir).withColumn("op_time", F.col("md.TimeStamp")) \
-        .withColumn("operation", F.col("md.OperationName"))
-    hist = H.build_history(ev, ["ca_address_sk"], "op_time", _address_order(), F.col("operation"),
-                           delete_ops=("DELETE",))
-    return hist.select(*s.column_names, "op_time", "operation", "validity_start", "validity_end", "deleted")
+    return replicated_history(spark, tables_dir, ADDRESS)
 
 
 def replica_address_snapshot_as_of(spark: SparkSession, tables_dir: str, at: str = SNAPSHOT_AT) -> DataFrame:
