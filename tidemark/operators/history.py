@@ -34,8 +34,9 @@ from tidemark.session import checkpoint_root
 
 # Versions of one key that one window task may hold before the key is split.
 DEFAULT_SPLIT_ROWS = 1_000_000
-# Upper bound on the buckets one key is split into.
-MAX_BUCKETS = 4096
+# Upper bound on the buckets one key is split into.  The edge summary of a
+# key holds one small row per bucket, so even the cap fits one task.
+MAX_BUCKETS = 1 << 20
 
 
 def _names(prefix: str, n: int) -> list[str]:

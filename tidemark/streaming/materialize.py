@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 DEFAULT_BUCKETS = 64
 # Rows per hash bucket aimed at when sizing the table from its baseline.
 ROWS_PER_BUCKET = 2_000_000
-MAX_BUCKETS = 8192
+MAX_BUCKETS = 32768
 
 
 def buckets_for(rows: int) -> int:
