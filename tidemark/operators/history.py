@@ -34,6 +34,10 @@ from tidemark.session import checkpoint_root
 
 # Versions of one key that one window task may hold before the key is split.
 DEFAULT_SPLIT_ROWS = 1_000_000
+# Hot-key tables up to this many keys are broadcast; larger ones are joined
+# by shuffle.  A hot key has more than ``split_rows`` rows, so the table has
+# at most rows / split_rows entries.
+MAX_BROADCAST_HOT_KEYS = 1_000_000
 # Upper bound on the buckets one key is split into.  The edge summary of a
 # key holds one small row per bucket, so even the cap fits one task.
 MAX_BUCKETS = 1 << 20
@@ -89,7 +93,15 @@ def with_neighbors(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
 
     if materialize:
         base = checkpointed(base)
-    bucketed = bucketize(base, keys, F.col("_tm_ts"), split_rows)
+    bucketed, any_hot = bucketize(base, keys, F.col("_tm_ts"), split_rows, with_flag=True)
+    if not any_hot:
+        w = Window.partitionBy(*keys).orderBy(*onames)
+        out = base.select(
+            "*",
+            *[F.lag(pnames[n]).over(w).alias(n) for n in prev],
+            *[F.lead(nnames[n]).over(w).alias(n) for n in next],
+        )
+        return out.drop(*helper)
 
     w = Window.partitionBy(*keys, "_tm_bucket").orderBy(*onames)
     windowed = bucketed.select(
@@ -137,15 +149,18 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def bucketize(df: DataFrame, keys: Sequence[str], ts: Column, split_rows: int) -> DataFrame:
+def bucketize(df: DataFrame, keys: Sequence[str], ts: Column, split_rows: int,
+              with_flag: bool = False):
     """Add ``_tm_bucket`` and ``_tm_hot``: keys with more than ``split_rows``
     rows are cut into equal time slices of ``ts`` (about four per
     ``split_rows`` rows, at most :data:`MAX_BUCKETS`); other keys get bucket 0.
 
     Bucket numbers grow with time, so ordering by (bucket, time, ...) keeps
     the key's order.  The per-key counts are an aggregate that combines
-    map-side; the hot-key table has at most ``rows / split_rows`` entries and
-    is joined back with a size-checked broadcast or a skew-split join.
+    map-side.  The hot-key table (at most ``rows / split_rows`` entries) is
+    checkpointed and counted: with no hot key no join is needed; up to
+    :data:`MAX_BROADCAST_HOT_KEYS` it is broadcast; beyond that it is joined
+    by shuffle.  With ``with_flag`` returns ``(frame, any_hot)``.
     """
     keys = list(keys)
     with_ts = df.withColumn("_tm_bts", F.unix_micros(ts))
@@ -158,11 +173,18 @@ def bucketize(df: DataFrame, keys: Sequence[str], ts: Column, split_rows: int) -
         .select(*keys, "_tm_lo",
                 (F.floor((F.col("_tm_hi") - F.col("_tm_lo")) / n_buckets) + 1).alias("_tm_width"))
     )
-    return with_ts.join(hot, keys, "left").select(
+    hot = checkpointed(hot)
+    n_hot = hot.count()
+    if n_hot == 0:
+        out = df.select("*", F.lit(False).alias("_tm_hot"), F.lit(0).cast("bigint").alias("_tm_bucket"))
+        return (out, False) if with_flag else out
+    side = F.broadcast(hot) if n_hot <= MAX_BROADCAST_HOT_KEYS else hot
+    out = with_ts.join(side, keys, "left").select(
         *df.columns,
         F.col("_tm_lo").isNotNull().alias("_tm_hot"),
         F.coalesce(F.floor((micros - F.col("_tm_lo")) / F.col("_tm_width")), F.lit(0)).alias("_tm_bucket"),
     )
+    return (out, True) if with_flag else out
 
 
 def suffix_min(df: DataFrame, keys: Sequence[str], order: Sequence[Column], ts: Column, value: Column,
@@ -180,12 +202,16 @@ def suffix_min(df: DataFrame, keys: Sequence[str], order: Sequence[Column], ts:
     if materialize and split_rows:
         base = checkpointed(base)
     groups = base.groupBy(*keys, *onames).agg(F.min("_tm_ts").alias("_tm_ts"), F.min("_tm_val").alias("_tm_gmin"))
+    any_hot = False
     if split_rows:
-        groups = bucketize(groups, keys, F.col("_tm_ts"), split_rows)
+        groups, any_hot = bucketize(groups, keys, F.col("_tm_ts"), split_rows, with_flag=True)
     else:
         groups = groups.withColumn("_tm_bucket", F.lit(0)).withColumn("_tm_hot", F.lit(False))
     w = Window.partitionBy(*keys, "_tm_bucket").orderBy(*onames).rowsBetween(1, Window.unboundedFollowing)
     inner = groups.select(*keys, *onames, "_tm_bucket", F.min("_tm_gmin").over(w).alias("_tm_in"))
+    if not any_hot:
+        combined = inner.select(*keys, *onames, F.col("_tm_in").alias("_tm_later_min"))
+        return base.join(combined, [*keys, *onames]).drop(*onames, "_tm_ts", "_tm_val")
     per_bucket = groups.filter("_tm_hot").groupBy(*keys, "_tm_bucket").agg(F.min("_tm_gmin").alias("_tm_bmin"))
     w2 = Window.partitionBy(*keys).orderBy("_tm_bucket").rowsBetween(1, Window.unboundedFollowing)
     later = per_bucket.select(*keys, "_tm_bucket", F.min("_tm_bmin").over(w2).alias("_tm_later_b"))
