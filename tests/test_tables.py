@@ -43,3 +43,17 @@ def test_views_are_replaceable(spark, data_dir):
     assert first == again
     for layer in ("changes", "merged", "history", "snapshot"):
         assert spark.sql(f"SELECT count(*) FROM tm_views_{layer}").collect()[0][0] > 0
+
+
+def test_pruned_history_answers_later_snapshots(spark, data_dir):
+    from tidemark.functions.timeutil import utc_instant
+    from tidemark.operators import history as H
+
+    tables = str(data_dir / "sf0.01")
+    pruned = changelog.prune_history_before(spark, tables)
+    cols = [c for c in pruned.columns if c.startswith("SS_")]
+    for at in ("2024-03-01 00:00:00", "2024-03-15 12:00:00", "2024-04-01 00:00:00"):
+        from_pruned = H.live_at(pruned, utc_instant(at)).select(*cols)
+        full = changelog.store_sales_snapshot_as_of(spark, tables, at=at)
+        assert from_pruned.exceptAll(full).count() == 0 and full.exceptAll(from_pruned).count() == 0, at
+    assert pruned.count() < changelog.store_sales_history(spark, tables).count()

@@ -16,7 +16,7 @@ from tidemark.functions.merge import register_merge_function as _register_merge
 from tidemark.functions.timeutil import utc_instant
 from tidemark.operators import history as H
 from tidemark.operators import reconstruct as R
-from tidemark.session import read_table, spread
+from tidemark.session import new_work_dir, read_table, spread
 from tidemark.spec import TableSpec, specs_from_registry
 
 SNAPSHOT_AT = "2024-02-15 00:00:00"
@@ -113,10 +113,21 @@ def order_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def prune_history_before(spark: SparkSession, tables_dir: str, horizon: str = PRUNE_HORIZON) -> DataFrame:
-    """History without versions that ended at or before the horizon."""
-    hist = store_sales_history(spark, tables_dir)
+    """Store the history, then rewrite it without the versions that ended at
+    or before the horizon; every snapshot at or after the horizon is still
+    answerable from what is kept."""
+    work = new_work_dir(spark, "prune_history_before")
+    stored = work + "/history"
+    store_sales_history(spark, tables_dir).write.mode("overwrite").parquet(stored)
+    return prune_stored_history(spark, stored, work + "/history_pruned", utc_instant(horizon))
+
+
+def prune_stored_history(spark: SparkSession, path: str, out: str, horizon) -> DataFrame:
+    """Write the kept versions of a stored history to ``out`` and read them
+    back; versions whose ``validity_end`` is at or before ``horizon`` go."""
     end = F.col("validity_end")
-    return hist.filter(end.isNull() | (end > utc_instant(horizon)))
+    spark.read.parquet(path).filter(end.isNull() | (end > horizon)).write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)
 
 
 def store_sales_snapshot_diff(spark: SparkSession, tables_dir: str,
