@@ -19,10 +19,11 @@ def _no_python(plan: str):
 def test_unsplit_history_uses_one_exchange(spark, data_dir):
     tables = str(data_dir / "sf0.01")
     s, _, merged = changelog._merged(spark, tables)
-    plan = _plan(R.history(merged, s, split_rows=None))
-    assert plan.count("Exchange hashpartitioning") == 1
-    assert "rangepartitioning" not in plan.lower()
-    _no_python(plan)
+    for mode in ("exact", "lagged"):
+        plan = _plan(R.history(merged, s, mode=mode, split_rows=None))
+        assert plan.count("Exchange hashpartitioning") == 1, mode
+        assert "rangepartitioning" not in plan.lower()
+        _no_python(plan)
 
 
 def test_snapshot_is_an_aggregate_without_range_exchange(spark, data_dir):
