@@ -82,26 +82,22 @@ def with_neighbors(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
     )
     helper = onames + list(pnames.values()) + list(nnames.values()) + ["_tm_ts"]
 
-    if not split_rows:
+    def one_window_per_key(frame: DataFrame) -> DataFrame:
         w = Window.partitionBy(*keys).orderBy(*onames)
-        out = base.select(
+        out = frame.select(
             "*",
             *[F.lag(pnames[n]).over(w).alias(n) for n in prev],
             *[F.lead(nnames[n]).over(w).alias(n) for n in next],
         )
         return out.drop(*helper)
 
+    if not split_rows:
+        return one_window_per_key(base)
     if materialize:
         base = checkpointed(base)
     bucketed, any_hot = bucketize(base, keys, F.col("_tm_ts"), split_rows, with_flag=True)
     if not any_hot:
-        w = Window.partitionBy(*keys).orderBy(*onames)
-        out = base.select(
-            "*",
-            *[F.lag(pnames[n]).over(w).alias(n) for n in prev],
-            *[F.lead(nnames[n]).over(w).alias(n) for n in next],
-        )
-        return out.drop(*helper)
+        return one_window_per_key(base)
 
     w = Window.partitionBy(*keys, "_tm_bucket").orderBy(*onames)
     windowed = bucketed.select(
