@@ -160,3 +160,25 @@ def test_exact_intervals_never_overlap(spark):
         spans.sort()
         for (s1, e1), (s2, _) in zip(spans, spans[1:]):
             assert e1 <= s2 or s1 == e1
+
+
+def test_burst_inside_a_hot_key_is_split_again(spark):
+    rnd = random.Random(13)
+    rows = []
+    for i in range(300):
+        # Nine in ten changes of key 7 arrive within one second; the rest spread over a month.
+        t = rnd.randint(0, 999_999) if i % 10 else rnd.randint(0, 30 * 86_400) * 1_000_000
+        rows.append((7, datetime(2024, 1, 1, tzinfo=timezone.utc) + timedelta(microseconds=t), str(i), "U"))
+    rows += [(k, _ts(k), "1", "I") for k in range(100, 120)]
+    df = spark.createDataFrame(rows, "k BIGINT, ts TIMESTAMP, pos STRING, op STRING")
+    buckets = H.bucketize(df, ["k"], F.col("ts"), 20)
+    sizes = [r["count"] for r in buckets.filter("k = 7").groupBy("_tm_bucket").count().collect()]
+    assert max(sizes) <= 3 * 20 and sum(sizes) == 300
+    order = [F.col("ts"), F.length("pos"), F.col("pos")]
+
+    def run(split):
+        out = H.with_neighbors(df, ["k"], order, F.col("ts"), prev={"p": F.col("pos")},
+                               next={"n": F.col("pos")}, split_rows=split)
+        return sorted(((r["k"], r["pos"], r["p"], r["n"]) for r in out.collect()), key=repr)
+
+    assert run(None) == run(20)

@@ -145,41 +145,71 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def _slices(stats: DataFrame, group: Sequence[str], split_rows: int) -> DataFrame:
+    """``(group..., lo, width)`` for groups with more than ``split_rows`` rows:
+    about four equal time slices per ``split_rows`` rows, at most
+    :data:`MAX_BUCKETS`."""
+    n = F.least(F.ceil(F.col("_tm_cnt") / F.lit(split_rows)) * 4, F.lit(MAX_BUCKETS))
+    return (stats.filter(F.col("_tm_cnt") > split_rows)
+            .select(*group, F.col("_tm_lo"),
+                    (F.floor((F.col("_tm_hi") - F.col("_tm_lo")) / n) + 1).alias("_tm_width")))
+
+
+def _time_stats(df: DataFrame, group: Sequence[str]) -> DataFrame:
+    return df.groupBy(*group).agg(F.count(F.lit(1)).alias("_tm_cnt"), F.min("_tm_bts").alias("_tm_lo"),
+                                  F.max("_tm_bts").alias("_tm_hi"))
+
+
+def _join_small(df: DataFrame, small: DataFrame, on: Sequence[str]) -> tuple[DataFrame, bool]:
+    """Left-join a checkpointed small table: broadcast when its row count is
+    within :data:`MAX_BROADCAST_HOT_KEYS`, shuffled beyond; no join when it
+    is empty.  Returns the frame and whether the table had rows."""
+    small = checkpointed(small)
+    n = small.count()
+    if n == 0:
+        return df, False
+    side = F.broadcast(small) if n <= MAX_BROADCAST_HOT_KEYS else small
+    return df.join(side, list(on), "left"), True
+
+
 def bucketize(df: DataFrame, keys: Sequence[str], ts: Column, split_rows: int,
               with_flag: bool = False):
     """Add ``_tm_bucket`` and ``_tm_hot``: keys with more than ``split_rows``
-    rows are cut into equal time slices of ``ts`` (about four per
-    ``split_rows`` rows, at most :data:`MAX_BUCKETS`); other keys get bucket 0.
-
-    Bucket numbers grow with time, so ordering by (bucket, time, ...) keeps
-    the key's order.  The per-key counts are an aggregate that combines
-    map-side.  The hot-key table (at most ``rows / split_rows`` entries) is
-    checkpointed and counted: with no hot key no join is needed; up to
-    :data:`MAX_BROADCAST_HOT_KEYS` it is broadcast; beyond that it is joined
-    by shuffle.  With ``with_flag`` returns ``(frame, any_hot)``.
+    rows are cut into time slices; other keys get bucket 0.
+
+    First each hot key's time range is cut into equal slices (about four per
+    ``split_rows`` rows).  A slice that still holds more than ``split_rows``
+    rows (a burst) is cut again inside its own time range.  Bucket numbers
+    grow with time, so ordering by (bucket, time, ...) keeps the key's
+    order; only rows that share one microsecond cannot be split.
+
+    Counts per key and per slice are aggregates that combine map-side; the
+    hot-key and hot-slice tables (at most ``rows / split_rows`` entries) are
+    checkpointed and counted, skipped when empty, broadcast up to
+    :data:`MAX_BROADCAST_HOT_KEYS` entries and shuffled beyond.  With
+    ``with_flag`` returns ``(frame, any_hot)``.
     """
     keys = list(keys)
     with_ts = df.withColumn("_tm_bts", F.unix_micros(ts))
-    micros = F.col("_tm_bts")
-    n_buckets = F.least(F.ceil(F.col("_tm_cnt") / F.lit(split_rows)) * 4, F.lit(MAX_BUCKETS))
-    hot = (
-        with_ts.groupBy(*keys)
-        .agg(F.count(F.lit(1)).alias("_tm_cnt"), F.min(micros).alias("_tm_lo"), F.max(micros).alias("_tm_hi"))
-        .filter(F.col("_tm_cnt") > split_rows)
-        .select(*keys, "_tm_lo",
-                (F.floor((F.col("_tm_hi") - F.col("_tm_lo")) / n_buckets) + 1).alias("_tm_width"))
-    )
-    hot = checkpointed(hot)
-    n_hot = hot.count()
-    if n_hot == 0:
+    t = F.col("_tm_bts")
+    hot_keys = _slices(_time_stats(with_ts, keys), keys, split_rows)
+    level1, any_hot = _join_small(with_ts, hot_keys, keys)
+    if not any_hot:
         out = df.select("*", F.lit(False).alias("_tm_hot"), F.lit(0).cast("bigint").alias("_tm_bucket"))
         return (out, False) if with_flag else out
-    side = F.broadcast(hot) if n_hot <= MAX_BROADCAST_HOT_KEYS else hot
-    out = with_ts.join(side, keys, "left").select(
-        *df.columns,
+    level1 = level1.select(
+        *df.columns, "_tm_bts",
         F.col("_tm_lo").isNotNull().alias("_tm_hot"),
-        F.coalesce(F.floor((micros - F.col("_tm_lo")) / F.col("_tm_width")), F.lit(0)).alias("_tm_bucket"),
+        F.coalesce(F.floor((t - F.col("_tm_lo")) / F.col("_tm_width")), F.lit(0)).cast("bigint").alias("_tm_b1"),
     )
+    hot_slices = _slices(_time_stats(level1.filter("_tm_hot"), [*keys, "_tm_b1"]), [*keys, "_tm_b1"], split_rows)
+    level2, any_burst = _join_small(level1, hot_slices, [*keys, "_tm_b1"])
+    if any_burst:
+        sub = F.coalesce(F.floor((t - F.col("_tm_lo")) / F.col("_tm_width")), F.lit(0)).cast("bigint")
+    else:
+        sub = F.lit(0).cast("bigint")
+    out = level2.select(*df.columns, "_tm_hot",
+                        (F.col("_tm_b1") * F.lit(MAX_BUCKETS) + sub).alias("_tm_bucket"))
     return (out, True) if with_flag else out
 
 
