@@ -106,3 +106,36 @@ def test_connected_components_match_union_find(spark):
     got = {r["vertex"]: r["root"] for r in connected_components(df, "src", "dst").collect()}
     expected = _union_find([(a, b) for a, b in edges if a != b])
     assert got == expected
+
+
+def test_dedupe_and_hourly_counts_across_batches(spark, data_dir):
+    folder, schema = _split_feed(spark, data_dir, 4, seed=3)
+    # Redeliver a slice of the feed in a later file, as a broker would.
+    feed = read_table(spark, str(data_dir / "sf0.001"), "image_feed")
+    feed.limit(40).coalesce(1).write.parquet(f"{folder}/batch=999")
+    work = tempfile.mkdtemp(prefix="run-dedupe-")
+    db = create_database(spark, work + "/warehouse")
+    log = f"{db}.log"
+    create_table(spark, log, E.LOG_DDL + ", feed_partition INT, feed_offset BIGINT", work + "/log",
+                 partition_by=["table"])
+
+    def stream():
+        return spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(folder + "/*")
+
+    for _ in range(2):
+        jobs.await_all([jobs.dedupe_change_log(stream(), log, work + "/cp", available_now=True)])
+    landed = spark.table(log)
+    assert landed.count() == landed.select("feed_partition", "feed_offset").distinct().count()
+    batch_log = changelog.change_log(spark, str(data_dir / "sf0.001"))
+    expected_ids = E.change_log_rows(E.decode_image_envelope(feed), extra=("feed_partition", "feed_offset")) \
+        .select("feed_partition", "feed_offset").distinct().count()
+    assert landed.count() == expected_ids
+
+    out = work + "/hourly"
+    jobs.await_all([jobs.hourly_change_counts(stream(), out, work + "/cp_hourly", available_now=True)])
+    got = {(r["table"], r["op_type"], r["window_start"]): r["changes"] for r in spark.read.parquet(out).collect()}
+    redelivered = E.change_log_rows(E.decode_image_envelope(feed.limit(40)))
+    both = batch_log.unionByName(redelivered)
+    want = {(r["table"], r["op_type"], r["h"]): r["n"] for r in both.groupBy(
+        "table", "op_type", F.window("op_ts", "1 hour").start.alias("h")).agg(F.count(F.lit(1)).alias("n")).collect()}
+    assert got == want

@@ -125,3 +125,38 @@ def await_all(queries: list[StreamingQuery]) -> None:
         q.awaitTermination()
         if q.exception() is not None:
             raise RuntimeError(str(q.exception()))
+
+
+def dedupe_change_log(stream: DataFrame, log_table: str, checkpoint: str,
+                      interval: str = DEFAULT_INTERVAL, available_now: bool = False) -> StreamingQuery:
+    """Land each (feed_partition, feed_offset) once into ``log_table``.
+
+    The seen message ids live in the checkpointed state store, so a
+    redelivery in a later micro-batch, or after a restart, is dropped.
+    """
+    decoded = E.decode_image_envelope(stream)
+    accepted = E.change_log_rows(decoded, extra=("feed_partition", "feed_offset"))
+    unique = accepted.dropDuplicates(["feed_partition", "feed_offset"])
+    return run_micro_batches(unique, log_table, checkpoint, interval, available_now, "dedupe_change_log")
+
+
+def hourly_change_counts(stream: DataFrame, out_path: str, checkpoint: str,
+                         interval: str = DEFAULT_INTERVAL, available_now: bool = False) -> StreamingQuery:
+    """Landed changes per source table, operation and UTC hour of ``op_ts``.
+
+    No watermark: a change counts in its hour however late it arrives.  The
+    state holds one counter per (table, op_type, hour); each micro-batch
+    rewrites the small result at ``out_path``.
+    """
+    log = E.change_log_rows(E.decode_image_envelope(stream))
+    counts = (log.groupBy("table", "op_type", F.window("op_ts", "1 hour").alias("w"))
+              .agg(F.count(F.lit(1)).alias("changes"))
+              .select("table", "op_type", F.col("w.start").alias("window_start"), "changes"))
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(out_path)
+
+    writer = (counts.writeStream.outputMode("complete").option("checkpointLocation", checkpoint)
+              .queryName("hourly_change_counts"))
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
+    return writer.foreachBatch(sink).start()
