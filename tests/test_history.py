@@ -182,3 +182,16 @@ def test_burst_inside_a_hot_key_is_split_again(spark):
         return sorted(((r["k"], r["pos"], r["p"], r["n"]) for r in out.collect()), key=repr)
 
     assert run(None) == run(20)
+
+
+def test_store_sales_history_with_the_hot_key_split(spark, data_dir):
+    from tidemark.operators import reconstruct as R
+    from tidemark.plans import changelog
+
+    s, _, merged = changelog._merged(spark, str(data_dir / "sf0.01"))
+    hot = merged.groupBy("SS_ITEM_SK", "SS_TICKET_NUMBER").count().orderBy(F.desc("count")).first()
+    assert hot["count"] > 100
+    for mode in ("exact", "lagged"):
+        plain = R.history(merged, s, mode=mode, split_rows=None)
+        split = R.history(merged, s, mode=mode, split_rows=25)
+        assert plain.exceptAll(split).count() == 0 and split.exceptAll(plain).count() == 0, mode
