@@ -54,6 +54,28 @@ def _changes(spark, tables_dir, name):
     return s, R.typed_changes(change_log(spark, tables_dir), s)
 
 
+def table_merged(spark: SparkSession, tables_dir: str, name: str, baseline: str | None = None) -> DataFrame:
+    """Merged layer of any declared table: its error-free typed changes, plus
+    the rows of the ``baseline`` table stamped as inserts when given."""
+    s, changes = _changes(spark, tables_dir, name)
+    if baseline is None:
+        return changes.filter(F.col("ERROR").isNull()).drop("ERROR")
+    return R.union_baseline(changes, read_table(spark, tables_dir, baseline), s)
+
+
+def table_history(spark: SparkSession, tables_dir: str, name: str, baseline: str | None = None,
+                  mode: str = "exact") -> DataFrame:
+    """Version history of any declared table from the change log."""
+    return R.history(table_merged(spark, tables_dir, name, baseline), spec(spark, tables_dir, name), mode=mode)
+
+
+def table_snapshot(spark: SparkSession, tables_dir: str, name: str, at: str | None = None,
+                   baseline: str | None = None) -> DataFrame:
+    """Any declared table as it stood at ``at`` (UTC text), or now."""
+    instant = utc_instant(at) if at else F.current_timestamp()
+    return R.snapshot(table_merged(spark, tables_dir, name, baseline), spec(spark, tables_dir, name), at=instant)
+
+
 def store_sales_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed STORE_SALES changes with ``ERROR`` and the ``MD_`` columns."""
     return _changes(spark, tables_dir, "store_sales")[1]
@@ -179,20 +201,14 @@ def register_merge_function(spark: SparkSession, tables_dir: str, name: str = "m
 
 def inventory_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Version history of INVENTORY from the change log alone (no baseline)."""
-    s, changes = _changes(spark, tables_dir, "inventory")
-    good = changes.filter(F.col("ERROR").isNull()).drop("ERROR")
-    return R.history(good, s)
+    return table_history(spark, tables_dir, "inventory")
 
 
 def inventory_current_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     """INVENTORY now: the last version of every key from the change log."""
-    s, changes = _changes(spark, tables_dir, "inventory")
-    good = changes.filter(F.col("ERROR").isNull()).drop("ERROR")
-    return R.snapshot(good, s, at=F.current_timestamp())
+    return table_snapshot(spark, tables_dir, "inventory")
 
 
 def inventory_snapshot_as_of(spark: SparkSession, tables_dir: str, at: str = INVENTORY_AT) -> DataFrame:
     """INVENTORY quantities as known at an instant."""
-    s, changes = _changes(spark, tables_dir, "inventory")
-    good = changes.filter(F.col("ERROR").isNull()).drop("ERROR")
-    return R.snapshot(good, s, at=utc_instant(at))
+    return table_snapshot(spark, tables_dir, "inventory", at=at)
