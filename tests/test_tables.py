@@ -57,3 +57,15 @@ def test_pruned_history_answers_later_snapshots(spark, data_dir):
         full = changelog.store_sales_snapshot_as_of(spark, tables, at=at)
         assert from_pruned.exceptAll(full).count() == 0 and full.exceptAll(from_pruned).count() == 0, at
     assert pruned.count() < changelog.store_sales_history(spark, tables).count()
+
+
+def test_generic_table_jobs_match_the_dedicated_ones(spark, data_dir):
+    tables = str(data_dir / "sf0.01")
+    pairs = [
+        (changelog.table_history(spark, tables, "store_sales", baseline="store_sales"),
+         changelog.store_sales_history(spark, tables)),
+        (changelog.table_snapshot(spark, tables, "store_sales", at="2024-02-15 00:00:00", baseline="store_sales"),
+         changelog.store_sales_snapshot_as_of(spark, tables)),
+    ]
+    for generic, dedicated in pairs:
+        assert generic.exceptAll(dedicated).count() == 0 and dedicated.exceptAll(generic).count() == 0
