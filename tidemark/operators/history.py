@@ -161,13 +161,14 @@ def _time_stats(df: DataFrame, group: Sequence[str]) -> DataFrame:
 
 
 def _join_small(df: DataFrame, small: DataFrame, on: Sequence[str]) -> tuple[DataFrame, bool]:
-    """Left-join a checkpointed small table: broadcast when its row count is
-    within :data:`MAX_BROADCAST_HOT_KEYS`, shuffled beyond; no join when it
-    is empty.  Returns the frame and whether the table had rows."""
-    small = checkpointed(small)
+    """Left-join a small table: no join when it is empty; otherwise it is
+    checkpointed and broadcast when its row count is within
+    :data:`MAX_BROADCAST_HOT_KEYS`, shuffled beyond.  Returns the frame and
+    whether the table had rows."""
     n = small.count()
     if n == 0:
         return df, False
+    small = checkpointed(small)
     side = F.broadcast(small) if n <= MAX_BROADCAST_HOT_KEYS else small
     return df.join(side, list(on), "left"), True
 
