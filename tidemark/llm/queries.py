@@ -8,7 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import language, mixing, packing, sharding, toxicity
+from tidemark.llm import fingerprints, language, mixing, neighbours, packing, sharding, toxicity
 from tidemark.session import read_table
 
 SHARDS = 16
@@ -44,3 +44,14 @@ def score_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
 def identify_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The main language of every document."""
     return language.identify_languages(read_table(spark, tables_dir, "documents"))
+
+
+def nearest_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 5 nearest vectors of every 50th vector."""
+    vectors = read_table(spark, tables_dir, "embeddings")
+    return neighbours.nearest_neighbours(vectors, F.col("vec_id") % 50 == 0)
+
+
+def fingerprint_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Similarity digests of all documents and of edited copies."""
+    return fingerprints.fingerprint_documents(read_table(spark, tables_dir, "documents"))
