@@ -3,6 +3,8 @@ every sequence close to a target mixture of sources."""
 
 from __future__ import annotations
 
+import itertools
+import os
 import zlib
 from collections import deque
 from collections.abc import Iterator
@@ -17,7 +19,7 @@ from tidemark.session import stored
 LENGTH = 2048
 END_ID = 1
 BUFFER_WINDOWS = 64
-CACHE_ENTRIES = 400_000
+CACHE_ENTRIES = 300_000
 #: Partitions whose tails meet in one group.
 TAILS = 256
 #: Sources with a target of their own, the largest first; smaller ones fill up.
@@ -31,24 +33,48 @@ class WordTokenizer:
     """Token ids of whole texts as little-endian 32-bit integers.
 
     For vocabularies whose pre-tokens never hold a space: words between spaces
-    are then encoded alone, each once, and kept in a bounded cache.
+    are then encoded once each and kept in a bounded cache.  New words are
+    encoded many at a time, with a mark of known id between them.
     """
 
+    MARK = "|"
+
     def __init__(self, path: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on each core
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
+        (self.mark,) = self._ids([self.MARK])[0]
         self.known: dict[str, bytes] = {}
 
+    def _ids(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(e.ids, "<u4") for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _learn(self, words: list[str]) -> None:
+        if len(self.known) + len(words) > CACHE_ENTRIES:
+            self.known.clear()
+        plain = [w for w in words if self.MARK not in w]
+        groups = [plain[at : at + 100] for at in range(0, len(plain), 100)]
+        for group, ids in zip(groups, self._ids([f" {self.MARK} ".join(g) for g in groups]), strict=True):
+            coded, at = ids.tobytes(), 0
+            for word, end in zip(group, [*(4 * np.flatnonzero(ids == self.mark)).tolist(), len(coded)], strict=True):
+                self.known[word] = coded[at:end]
+                at = end + 4
+        marked = [w for w in words if self.MARK in w]
+        self.known.update(zip(marked, (ids.tobytes() for ids in self._ids(marked)), strict=True))
+
     def encode(self, texts: list[str]) -> list[bytes]:
-        words = [t.replace("\n", " ").split(" ") for t in texts]
-        new = set().union(*words) - self.known.keys()
-        if new and len(self.known) + len(new) > CACHE_ENTRIES:
-            self.known, new = {}, set().union(*words)
-        fresh = list(new)
-        for word, coded in zip(fresh, self.tokenizer.encode_batch_fast(fresh, add_special_tokens=False), strict=True):
-            self.known[word] = np.array(coded.ids, "<u4").tobytes()
-        return [b"".join(map(self.known.__getitem__, w)) for w in words]
+        words: list[str] = []
+        ends = [0]
+        for text in texts:
+            words += text.replace("\n", " ").split(" ")
+            ends.append(len(words))
+        coded = list(map(self.known.get, words))
+        missing = [i for i, ids in enumerate(coded) if ids is None]
+        self._learn(list({words[i] for i in missing}))
+        for i in missing:
+            coded[i] = self.known[words[i]]
+        return [b"".join(coded[a:b]) for a, b in itertools.pairwise(ends)]
 
 
 class MixturePacker:
