@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions import envelopes as E
 from tidemark.operators import reconstruct as R
-from tidemark.operators.lineage import connected_components
+from tidemark.operators.components import connected_components
 from tidemark.plans import changelog
 from tidemark.session import read_table
 from tidemark.sinks.tables import BatchLedger, create_database, create_table
@@ -103,11 +103,18 @@ def test_connected_components_match_union_find(spark):
     edges += [(rnd.randint(1, 60), rnd.randint(1, 60)) for _ in range(50)]
     edges += [(7, 7), (500, 501), (501, 500)]
     df = spark.createDataFrame(edges, "src BIGINT, dst BIGINT")
-    got = {r["vertex"]: r["root"] for r in connected_components(df, "src", "dst").collect()}
+    got = {r["node"]: r["root"] for r in connected_components(df, "src", "dst").collect()}
     expected = _union_find([(a, b) for a, b in edges if a != b])
     assert got == expected
 
 
+def test_long_shuffled_chain_has_one_root(spark):
+    edges = [(i, i + 1) for i in range(2, 1000)] + [(1000, 1)]
+    df = spark.createDataFrame(edges, "src BIGINT, dst BIGINT")
+    got = connected_components(df, "src", "dst").collect()
+    assert len(got) == 1000 and {r["root"] for r in got} == {1}
+
+
 def test_dedupe_and_hourly_counts_across_batches(spark, data_dir):
     folder, schema = _split_feed(spark, data_dir, 4, seed=3)
     # Redeliver a slice of the feed in a later file, as a broker would.

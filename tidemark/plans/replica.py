@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from tidemark.functions import envelopes as E
 from tidemark.functions import jsonval as J
 from tidemark.functions.timeutil import seconds_between, utc_date, utc_instant
+from tidemark.operators.components import connected_components
 from tidemark.operators import history as H
-from tidemark.operators import lineage as LN
 from tidemark.operators import replicate as RP
 from tidemark.operators import shaping as SH
 from tidemark.session import new_work_dir, read_table, spread
@@ -224,9 +224,9 @@ def key_change_lineage(spark: SparkSession, tables_dir: str) -> DataFrame:
     edges = d.filter(F.col("_tm_old").isNotNull() & F.col("_tm_new").isNotNull()
                      & (F.col("_tm_old") != F.col("_tm_new"))).select(
         F.col("_tm_old").alias("src"), F.col("_tm_new").alias("dst"))
-    comp = LN.connected_components(edges, "src", "dst")
+    comp = connected_components(edges, "src", "dst")
     sizes = comp.groupBy("root").agg(F.count(F.lit(1)).alias("chain_size"))
-    return comp.join(sizes, "root").select(F.col("vertex").alias("address_key"),
+    return comp.join(sizes, "root").select(F.col("node").alias("address_key"),
                                            F.col("root").alias("root_key"), "chain_size")
 
 
