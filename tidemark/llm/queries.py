@@ -8,7 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import fingerprints, language, mixing, neighbours, packing, sharding, toxicity
+from tidemark.llm import fingerprints, language, mixing, neighbours, packing, sharding, shingles, toxicity
 from tidemark.session import read_table
 
 SHARDS = 16
@@ -55,3 +55,8 @@ def nearest_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
 def fingerprint_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Similarity digests of all documents and of edited copies."""
     return fingerprints.fingerprint_documents(read_table(spark, tables_dir, "documents"))
+
+
+def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents whose 5-word shingles agree to 75%."""
+    return shingles.near_duplicates(read_table(spark, tables_dir, "documents"))
