@@ -59,10 +59,10 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     return df.repartition(target)
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
+def stored(df: DataFrame, name: str, **options: str) -> DataFrame:
     """Write a DataFrame to a fresh table in the shared work folder and read
     it back: what follows neither recomputes it nor depends on the executors
     that made it."""
     path = f"{new_work_dir(df.sparkSession, name)}/table"
-    df.write.parquet(path)
+    df.write.options(**options).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
