@@ -71,31 +71,37 @@ def text_slices(column: pa.Array, size: int = SLICE_BYTES) -> Iterator[tuple[int
 BLOCK_SCHEMA = "fragment int, ids binary, counts binary, keys binary, extra binary"
 
 
+def ranges(keys: np.ndarray, fragments: int) -> np.ndarray:
+    """Which of ``fragments`` equal ranges of the hash space each key is in."""
+    place = (keys >> np.uint64(32)) * np.uint64(fragments) >> np.uint64(32)
+    return place.astype(np.uint16 if fragments < 65536 else np.int32)
+
+
 def blocks(ids: np.ndarray, owner: np.ndarray, keys: np.ndarray, fragments: int,
-           extra: np.ndarray | None = None) -> Iterator[dict]:
+           extra: np.ndarray | None = None, values: np.ndarray | None = None) -> Iterator[dict]:
     """Deal keys (``owner`` is the index of each key's document, ascending) to
     ``fragments`` equal ranges of the hash space.  A row holds the documents'
-    ids, how many of the keys each has, and the keys.  ``extra`` travels once,
-    with the range that the first id picks."""
+    ids, how many of the keys each has, and the keys, or the ``values`` that
+    belong to them.  ``extra`` travels once, with the range that the first id
+    picks."""
     home = int(ids[0]) % fragments
-    # The top 32 bits choose the range; the quotient keeps ranges in order.
-    place = ((keys >> np.uint64(32)) * np.uint64(fragments) >> np.uint64(32)).astype(np.int32)
-    order = np.argsort(place.astype(np.uint16) if fragments < 65536 else place, kind="stable")
+    place = ranges(keys, fragments)
+    order = np.argsort(place, kind="stable")
     cuts = np.searchsorted(place[order], np.arange(fragments + 1))
     for f in range(fragments):
         own = order[cuts[f] : cuts[f + 1]]
         if len(own) or (extra is not None and f == home):
             yield {"fragment": f, "ids": ids.tobytes(),
                    "counts": np.bincount(owner[own], minlength=len(ids)).astype(np.uint32).tobytes(),
-                   "keys": keys[own].tobytes(),
+                   "keys": (keys if values is None else values)[own].tobytes(),
                    "extra": extra.tobytes() if extra is not None and f == home else None}
 
 
-def unblock(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """Document ids and keys of all blocks of one range."""
+def unblock(table: pa.Table, kind: np.dtype | type = np.uint64) -> tuple[np.ndarray, np.ndarray]:
+    """Document ids and keys, or values of a kind, of all blocks of one range."""
     ids = [np.repeat(np.frombuffer(i, np.int64), np.frombuffer(c, np.uint32))
            for i, c in zip(table["ids"].to_pylist(), table["counts"].to_pylist(), strict=True)]
-    return np.concatenate(ids), np.concatenate([np.frombuffer(k, np.uint64) for k in table["keys"].to_pylist()])
+    return np.concatenate(ids), np.concatenate([np.frombuffer(k, kind) for k in table["keys"].to_pylist()])
 
 
 def batches(rows: Iterator[dict], schema: pa.Schema, size: int = 32 << 20) -> Iterator[pa.RecordBatch]:

@@ -99,12 +99,11 @@ def round_parts(rows: DataFrame, group_rows: int = GROUP_ROWS) -> DataFrame:
 
 
 def mix_sources(docs: DataFrame, weights: list[float], share: float = 1.5, most: int = 2,
-                key: str = "doc_id", source: str = "source", text: str = "text",
-                keep: list[str] | None = None) -> DataFrame:
+                key: str = "doc_id", source: str = "source", text: str = "text") -> DataFrame:
     """Choose how often the mix repeats each document.
 
     Returns key, ``source``, ``size`` (words), ``source_size``, ``target`` and
-    ``taken`` (words taken, repeats counted), plus the columns in ``keep``.
+    ``taken`` (words taken, repeats counted).
     All documents of a source have the same expected number of copies, target
     over source_size; its whole part is certain and the fraction is rounded by
     :func:`round_parts`.  Draws depend on key, source and size only, so reruns
@@ -113,8 +112,7 @@ def mix_sources(docs: DataFrame, weights: list[float], share: float = 1.5, most:
     """
     sized = stored(docs.select(
         F.monotonically_increasing_id().alias("id"), F.col(key).alias("doc"), F.col(source).alias("source"),
-        F.coalesce(F.regexp_count(F.col(text), F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
-        *[F.col(c).alias(f"keep_{c}") for c in keep or []]), "mixing")
+        F.coalesce(F.regexp_count(F.col(text), F.lit(WORD)), F.lit(0)).cast("long").alias("size")), "mixing")
     targets = source_targets(sized, weights, share, most).withColumnRenamed("source", "of")
     rated = stored(sized.join(targets, F.col("source").eqNullSafe(F.col("of"))).drop("of")
                    .withColumn("copies", F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size"))
@@ -127,5 +125,4 @@ def mix_sources(docs: DataFrame, weights: list[float], share: float = 1.5, most:
     whole = F.when(F.col("picked").isNull(), F.round("copies")).otherwise(F.floor("copies") + F.col("picked").cast("int"))
     return (rated.join(picked, F.col("id") == F.col("row"), "left")
             .select(F.col("doc").alias(key), F.col("source"), "size", "source_size", "target",
-                    (whole * F.col("size")).cast("long").alias("taken"),
-                    *[F.col(f"keep_{c}").alias(c) for c in keep or []]))
+                    (whole * F.col("size")).cast("long").alias("taken")))

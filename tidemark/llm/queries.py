@@ -8,7 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import fingerprints, language, mixing, neighbours, packing, sharding, shingles, toxicity
+from tidemark.llm import fingerprints, language, mixing, neighbours, packing, repeats, sharding, shingles, toxicity
 from tidemark.session import read_table
 
 SHARDS = 16
@@ -60,3 +60,11 @@ def fingerprint_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents whose 5-word shingles agree to 75%."""
     return shingles.near_duplicates(read_table(spark, tables_dir, "documents"))
+
+
+def remove_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of each document without passages of 100 bytes or more
+    that came before."""
+    found = repeats.remove_repeats(read_table(spark, tables_dir, "documents"))
+    return found.select("doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+                        F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
