@@ -18,7 +18,9 @@ PERCENT = 75
 #: Vertical fragments in which the n-grams of candidate pairs are compared.
 FRAGMENTS = 8
 #: Extra n-grams in a prefix, in percent of the set: so many more must agree.
-EXTRA = 15
+EXTRA = 30
+#: N-grams of a document by which it looks for a centre.
+SKETCH = 8
 
 _BLANK = np.isin(np.arange(256), np.frombuffer(b" \t\n\x0b\x0c\r", np.uint8))
 _LOWER = np.arange(256, dtype=np.uint8)
@@ -59,22 +61,20 @@ def least_common(size: int) -> int:
     return -(-PERCENT * size // 100)
 
 
-def prefix_terms(size: int) -> tuple[int, int]:
-    """How many of its first n-grams a document shows, and how many of them a
-    linked document must show as well.
+def prefix_terms(size: int) -> int:
+    """How many of its first n-grams a document shows.
 
-    Two linked sets share at least ``least_common`` n-grams, so prefixes that
-    are k longer than the rest share k + 1.  A linked set may be smaller and
-    then has a shorter prefix, which lowers the bound.
+    If sets of a and b n-grams share c, the first ``shown(a) - (a - c)`` of the
+    common ones are in the first prefix, and likewise for b.  So prefixes that
+    are longer than the least, ``a - least_common(a) + 1``, share more than one.
     """
-    extra = EXTRA * size // 100
-    smallest = least_common(size)
-    return size - smallest + max(extra, 1), max(EXTRA * smallest // 100, 1)
+    return size - least_common(size) + max(EXTRA * size // 100, 1)
 
 
 def _shown(docs: DataFrame, fragments: int) -> DataFrame:
-    """Blocks of the first n-grams of all documents; size and a digest of each
-    whole set travel along."""
+    """Blocks of the first n-grams of all documents.  A digest of the whole set
+    stands for the document, so equal sets count as one; keys and sizes travel
+    along."""
     def show(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def rows() -> Iterator[dict]:
             for part in parts:
@@ -82,38 +82,41 @@ def _shown(docs: DataFrame, fragments: int) -> DataFrame:
                 for first, data, offsets in text_slices(part["text"]):
                     sets = list(shingle_sets(data, offsets))
                     own = ids[first : first + len(sets)]
-                    shown = [s[: prefix_terms(len(s))[0]] for s in sets]
-                    facts = np.array([[len(s), mix(s + np.uint64(7)).sum(dtype=np.uint64).view(np.int64)] for s in sets],
-                                     np.int64)
+                    shown = [s[: prefix_terms(len(s))] for s in sets]
+                    digests = np.array([mix(s + np.uint64(len(s))).sum(dtype=np.uint64) for s in sets], np.uint64)
+                    digests = digests.view(np.int64)
+                    facts = np.stack([own, [len(s) for s in sets], digests], 1)
                     owner = np.repeat(np.arange(len(sets)), [len(s) for s in shown])
-                    # Low bits pick the range: a prefix holds low hashes only.
-                    yield from blocks(own, owner, mix(np.concatenate(shown)), fragments, facts)
+                    # Low hashes alone make a prefix; mixed again, they spread.
+                    yield from blocks(digests, owner, mix(np.concatenate(shown)), fragments, facts)
         yield from batches(rows(), BLOCK_ARROW)
 
     return docs.mapInArrow(show, BLOCK_SCHEMA)
 
 
 def _repeated(table: pa.Table) -> pa.Table:
-    """N-grams of one range that several documents show, with how many do."""
-    ids, keys = unblock(table)
-    order = np.argsort(keys, kind="stable")
-    ids, keys = ids[order], keys[order]
-    first = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]]) if len(keys) else np.zeros(0, np.int64)
+    """N-grams of one range that several sets show, with how many do; and the
+    facts that came along."""
+    sets, keys = unblock(table)
+    order = np.lexsort((sets, keys))
+    sets, keys = sets[order], keys[order]
+    new = np.ones(len(keys), bool)
+    new[1:] = (keys[1:] != keys[:-1]) | (sets[1:] != sets[:-1])
+    sets, keys = sets[new], keys[new]
+    first = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]][: len(keys)])
     count = np.diff(np.r_[first, len(keys)])
     many = np.repeat(count, count)
     keep = many > 1
-    facts = [(np.frombuffer(i, np.int64), np.frombuffer(e, np.int64).reshape(-1, 2))
-             for i, e in zip(table["ids"].to_pylist(), table["extra"].to_pylist(), strict=True) if e is not None]
-    fact_ids = np.concatenate([i for i, _ in facts]) if facts else np.zeros(0, np.int64)
-    fact = np.concatenate([f for _, f in facts]) if facts else np.zeros((0, 2), np.int64)
-    none = lambda n, kind: pa.nulls(n, kind)
-    n, m = int(keep.sum()), len(fact_ids)
-    return pa.Table.from_arrays([
-        pa.chunked_array([pa.array(ids[keep]), pa.array(fact_ids)]),
-        pa.chunked_array([pa.array(keys[keep].view(np.int64)), none(m, pa.int64())]),
-        pa.chunked_array([pa.array(many[keep].astype(np.int32)), none(m, pa.int32())]),
-        pa.chunked_array([none(n, pa.int64()), pa.array(fact[:, 0])]),
-        pa.chunked_array([none(n, pa.int64()), pa.array(fact[:, 1])])], ["id", "gram", "shown", "size", "digest"])
+    facts = np.concatenate([np.zeros((0, 3), np.int64), *(np.frombuffer(e, np.int64).reshape(-1, 3)
+                                                          for e in table["extra"].to_pylist() if e is not None)])
+    columns = [(sets[keep], facts[:, 2]), (keys[keep].view(np.int64), None), (many[keep].astype(np.int32), None),
+               (None, facts[:, 0]), (None, facts[:, 1])]
+    kinds = [pa.int64(), pa.int64(), pa.int32(), pa.int64(), pa.int64()]
+    sizes = int(keep.sum()), len(facts)
+    return pa.Table.from_arrays(
+        [pa.chunked_array([pa.nulls(n, kind) if part is None else pa.array(part, kind)
+                           for part, n in zip(pair, sizes, strict=True)]) for pair, kind in zip(columns, kinds, strict=True)],
+        ["digest", "gram", "shown", "id", "size"])
 
 
 def _segments(docs: DataFrame) -> DataFrame:
@@ -177,56 +180,64 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     spark = docs.sparkSession
     fragments = int(spark.conf.get("spark.sql.shuffle.partitions"))
     plain = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text")).filter("id is not null")
-    found = _shown(plain, fragments).groupBy("fragment").applyInArrow(
-        _repeated, "id long, gram long, shown int, size long, digest long")
-    need = F.floor(F.lit(EXTRA) * F.ceil(F.col("size") * PERCENT / 100) / 100)
-    kept = F.size("grams") - F.greatest(need, F.lit(1)) + 1
-    facts = stored(found.groupBy("id").agg(
-        F.max("size").alias("size"), F.max("digest").alias("digest"),
-        F.sort_array(F.collect_list(F.when(F.col("gram").isNotNull(), F.struct("shown", "gram")))).alias("grams"))
-        .select("id", "size", "digest", F.when(kept > 0, F.slice("grams", F.lit(1), F.greatest(kept, F.lit(1)).cast("int")))
-                .getField("gram").alias("grams")), "shingles")
-    same = facts.filter("size > 0").groupBy("size", "digest").agg(F.min("id").alias("head"))
-    members = facts.join(same, ["size", "digest"]).select("id", "head")
-    terms = (facts.filter("grams is not null").join(same.select(F.col("head").alias("id")), "id")
-             .select("id", "size", F.explode("grams").alias("gram")).distinct())
-    shared = terms.groupBy("gram").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("gram")
-    terms = stored(terms.join(shared, "gram"), "shingles")
-    heads = terms.select("id", "size").distinct()
+    found = stored(_shown(plain, fragments).groupBy("fragment").applyInArrow(
+        _repeated, "digest long, gram long, shown int, id long, size long"), "shingles")
+    facts = found.filter("id is not null").select("id", "size", "digest")
+    same = facts.filter("size > 0").groupBy("digest").agg(F.min("id").alias("head"), F.max("size").alias("size"))
+    extra = F.greatest(F.floor(F.lit(EXTRA) * F.col("size") / 100), F.lit(1))
+    # What any linked set shares with the prefix; rounding may take one.
+    need = F.greatest(extra - 1, F.lit(1))
+    grams = F.sort_array(F.collect_list(F.struct("shown", "gram"))).alias("grams")
+    sets = stored(found.filter("gram is not null").groupBy("digest").agg(grams).join(same, "digest")
+                  .filter(F.size("grams") >= need)
+                  .select(F.col("head").alias("id"), "size", F.size("grams").alias("shared"),
+                          (extra - F.ceil(F.col("size") * PERCENT / 100)).alias("slack"),
+                          F.slice("grams", F.lit(1), (F.size("grams") - need + 1).cast("int")).getField("gram").alias("grams")),
+                  "shingles")
+    heads = sets.select("id", "size")
     segments = stored(_segments(plain.join(heads.select("id"), "id")), "shingles")
 
-    groups = heads.select("id", F.col("id").alias("root"))
-    links = None
-    for smallest in (True, False):
-        held = terms.join(groups, "id")
-        centre = (F.min if smallest else F.max)(F.struct("root", "id", "size"))
-        centres = held.groupBy("gram").agg(centre.alias("centre"))
-        votes = (held.join(centres, "gram").filter((F.col("centre.root") != F.col("root")) & _close(F.col("centre.size"), F.col("size")))
+    groups, links = heads.select("id", F.col("id").alias("root")), None
+    sketch = sets.select("id", "size", F.explode(F.slice(F.array_sort("grams"), 1, SKETCH)).alias("gram"))
+    for centre in (F.min, F.max):
+        held = sketch.join(groups, "id")
+        centres = held.groupBy("gram").agg(centre(F.struct("root", "id", "size")).alias("centre"))
+        votes = (held.join(centres, "gram")
+                 .filter((F.col("centre.root") != F.col("root")) & _close(F.col("centre.size"), F.col("size")))
                  .groupBy(F.col("id").alias("a"), F.col("centre.id").alias("b")).count())
         pairs = votes.groupBy("a").agg(F.max(F.struct("count", "b")).alias("best")).select("a", "best.b")
-        fresh = stored(_linked(pairs, segments, heads), "shingles")
-        links = fresh if links is None else links.unionByName(fresh)
-        groups = _grouped(heads, links)
-
-    held = terms.join(groups, "id")
-    main = (held.groupBy("gram", "root").count().groupBy("gram")
-            .agg(F.max(F.struct("count", "root")).alias("main"), F.count(F.lit(1)).alias("roots")).filter("roots > 1"))
-    held = held.join(main.select("gram", F.col("main.root").alias("main")), "gram")
+        groups, links = _grouped(heads, groups, links, _linked(pairs, segments, heads))
+
+    # With each n-gram, how many shared ones the prefix has from there on.
+    held = (sets.join(groups, "id").select("id", "size", "slack", "root", "shared", F.posexplode("grams").alias("at", "gram"))
+            .withColumn("left", F.col("shared") - F.col("at")).drop("shared", "at"))
+    meeting = held.groupBy("gram").agg(F.min("root").alias("low"), F.max("root").alias("high")).filter("low != high")
+    held = stored(held.join(meeting.select("gram"), "gram"), "shingles")
+    main = held.groupBy("gram", "root").count().groupBy("gram").agg(F.max(F.struct("count", "root")).alias("main"))
     # Two groups that meet at an n-gram can't both be its largest.
-    outside = held.filter("root != main").select("gram", F.col("id").alias("a"), F.col("root").alias("root_a"), F.col("size").alias("size_a"))
-    rest = (outside.join(held, "gram").filter((F.col("root_a") != F.col("root")) & _close(F.col("size_a"), F.col("size")))
-            .select(F.greatest("a", "id").alias("b"), F.least("a", "id").alias("a")).distinct())
-    links = links.unionByName(stored(_linked(rest, segments, heads), "shingles"))
-    groups = _grouped(heads, links)
-    named = (members.join(groups.withColumnRenamed("id", "head"), "head", "left")
-             .select("id", F.coalesce("root", "head").alias("component")))
-    sizes = facts.join(named, "id", "left").select(F.col("id").alias("of"), F.coalesce("size", F.lit(0)).alias("n_shingles"),
-                                                   F.coalesce("component", "id").alias("component_id"))
-    return docs.select(F.col(key)).join(sizes, F.col(key) == F.col("of"), "left").drop("of")
-
-
-def _grouped(heads: DataFrame, links: DataFrame) -> DataFrame:
-    """The smallest document of each document's group: (id, root)."""
+    outside = held.join(main, "gram").filter(F.col("root") != F.col("main.root")).drop("main")
+    a, b = outside.alias("a"), held.alias("b")
+    common = F.ceil(PERCENT * (F.col("a.size") + F.col("b.size")) / (100 + PERCENT))
+    # At the first common n-gram, enough must be left for the common ones.
+    enough = F.least("a.left", "b.left") >= common + F.least("a.slack", "b.slack")
+    rest = (a.join(b, (F.col("a.gram") == F.col("b.gram")) & (F.col("a.root") != F.col("b.root"))
+                   & _close(F.col("a.size"), F.col("b.size")) & enough)
+            .select(F.least("a.id", "b.id").alias("a"), F.greatest("a.id", "b.id").alias("b")).distinct())
+    groups, _ = _grouped(heads, groups, links, _linked(rest, segments, heads))
+
+    named = (facts.join(same.select("digest", "head"), "digest", "left")
+             .join(groups.withColumnRenamed("id", "head"), "head", "left")
+             .groupBy("id").agg(F.max("size").alias("n_shingles"), F.min(F.coalesce("root", "head", "id")).alias("component_id"))
+             .withColumnRenamed("id", "of"))
+    return docs.select(F.col(key)).join(named, F.col(key) == F.col("of"), "left").drop("of")
+
+
+def _grouped(heads: DataFrame, groups: DataFrame, links: DataFrame | None, fresh: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+    """Groups (id, root) after new links, and all links so far."""
+    fresh = stored(fresh, "shingles")
+    if fresh.isEmpty():
+        return groups, links
+    links = fresh if links is None else links.unionByName(fresh)
     roots = connected_components(links, "a", "b")
     return stored(heads.select("id").join(roots.withColumnRenamed("node", "id"), "id", "left")
-                  .select("id", F.coalesce("root", "id").alias("root")), "shingles")
+                  .select("id", F.coalesce("root", "id").alias("root")), "shingles"), links
