@@ -3,6 +3,7 @@ every sequence close to a target mixture of sources."""
 
 from __future__ import annotations
 
+import functools
 import itertools
 import os
 import zlib
@@ -19,7 +20,7 @@ from tidemark.session import stored
 LENGTH = 2048
 END_ID = 1
 BUFFER_WINDOWS = 64
-CACHE_ENTRIES = 300_000
+CACHE_ENTRIES = 800_000
 #: Partitions whose tails meet in one group.
 TAILS = 256
 #: Sources with a target of their own, the largest first; smaller ones fill up.
@@ -29,6 +30,12 @@ PIECES = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long
           "sequence_id long, offset long, source string")
 
 
+@functools.cache
+def word_tokenizer(path: str) -> WordTokenizer:
+    """The tokenizer of this process; tasks that follow find its words known."""
+    return WordTokenizer(path)
+
+
 class WordTokenizer:
     """Token ids of whole texts as little-endian 32-bit integers.
 
@@ -189,7 +196,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, length: int = LENGTH,
         from pyspark import TaskContext
 
         part = TaskContext.get().partitionId()
-        tokens = WordTokenizer(tokenizer_path)
+        tokens = word_tokenizer(tokenizer_path)
         packer = MixturePacker(shares, length, part << 32)
         end = np.array([END_ID], "<u4").tobytes()
 
