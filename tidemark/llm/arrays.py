@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 
 BASE = 0x9E3779B97F4A7C15
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 
 _powers = {1: np.ones(1, np.uint64), -1: np.ones(1, np.uint64)}
 
