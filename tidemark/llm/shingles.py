@@ -15,12 +15,9 @@ from tidemark.session import stored
 
 WORDS = 5
 PERCENT = 75
-#: Vertical fragments in which the n-grams of candidate pairs are compared.
-FRAGMENTS = 8
-#: Extra n-grams in a prefix, in percent of the set: so many more must agree.
-EXTRA = 30
 #: N-grams of a document by which it looks for a centre.
 SKETCH = 8
+ROUNDS = 2
 
 _BLANK = np.isin(np.arange(256), np.frombuffer(b" \t\n\x0b\x0c\r", np.uint8))
 _LOWER = np.arange(256, dtype=np.uint8)
@@ -56,23 +53,8 @@ def shingle_sets(data: np.ndarray, offsets: np.ndarray, n: int = WORDS) -> Itera
             yield words[:0]
 
 
-def least_common(size: int) -> int:
-    """N-grams that any document linked with one of ``size`` must share with it."""
-    return -(-PERCENT * size // 100)
-
-
-def prefix_terms(size: int) -> int:
-    """How many of its first n-grams a document shows.
-
-    If sets of a and b n-grams share c, the first ``shown(a) - (a - c)`` of the
-    common ones are in the first prefix, and likewise for b.  So prefixes that
-    are longer than the least, ``a - least_common(a) + 1``, share more than one.
-    """
-    return size - least_common(size) + max(EXTRA * size // 100, 1)
-
-
 def _shown(docs: DataFrame, fragments: int) -> DataFrame:
-    """Blocks of the first n-grams of all documents.  A digest of the whole set
+    """Blocks of the n-grams of all documents.  A digest of the whole set
     stands for the document, so equal sets count as one; keys and sizes travel
     along."""
     def show(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -82,20 +64,18 @@ def _shown(docs: DataFrame, fragments: int) -> DataFrame:
                 for first, data, offsets in text_slices(part["text"]):
                     sets = list(shingle_sets(data, offsets))
                     own = ids[first : first + len(sets)]
-                    shown = [s[: prefix_terms(len(s))] for s in sets]
                     digests = np.array([mix(s + np.uint64(len(s))).sum(dtype=np.uint64) for s in sets], np.uint64)
                     digests = digests.view(np.int64)
                     facts = np.stack([own, [len(s) for s in sets], digests], 1)
-                    owner = np.repeat(np.arange(len(sets)), [len(s) for s in shown])
-                    # Low hashes alone make a prefix; mixed again, they spread.
-                    yield from blocks(digests, owner, mix(np.concatenate(shown)), fragments, facts)
+                    owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+                    yield from blocks(digests, owner, np.concatenate(sets), fragments, facts)
         yield from batches(rows(), BLOCK_ARROW)
 
     return docs.mapInArrow(show, BLOCK_SCHEMA)
 
 
 def _repeated(table: pa.Table) -> pa.Table:
-    """N-grams of one range that several sets show, with how many do; and the
+    """N-grams of one range that several sets have, with how many do; and the
     facts that came along."""
     sets, keys = unblock(table)
     order = np.lexsort((sets, keys))
@@ -119,25 +99,6 @@ def _repeated(table: pa.Table) -> pa.Table:
         ["digest", "gram", "shown", "id", "size"])
 
 
-def _segments(docs: DataFrame) -> DataFrame:
-    """Whole sets, cut by the global order: (id, fragment, grams)."""
-    def cut(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in parts:
-            ids = part["id"].to_pylist()
-            for first, data, offsets in text_slices(part["text"]):
-                out: list[list] = [[], [], []]
-                for i, grams in enumerate(shingle_sets(data, offsets)):
-                    at = np.searchsorted(grams >> np.uint64(61), np.arange(FRAGMENTS + 1))
-                    for f in np.flatnonzero(np.diff(at)):
-                        out[0].append(ids[first + i]), out[1].append(int(f))
-                        out[2].append(grams[at[f] : at[f + 1]].view(np.int64))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(out[0], pa.int64()), pa.array(out[1], pa.int32()), pa.array(out[2], pa.list_(pa.int64()))],
-                    ["id", "fragment", "grams"])
-
-    return docs.mapInArrow(cut, "id long, fragment int, grams array<long>")
-
-
 def _linked(pairs: DataFrame, segments: DataFrame, sizes: DataFrame) -> DataFrame:
     """Of pairs (a, b), those at or above the threshold: overlaps are counted
     in each fragment and summed for each pair."""
@@ -145,9 +106,7 @@ def _linked(pairs: DataFrame, segments: DataFrame, sizes: DataFrame) -> DataFram
     right = segments.select(F.col("id").alias("b"), "fragment", F.col("grams").alias("grams_b"))
     part = F.size(F.array_intersect("grams_a", "grams_b"))
     total = (pairs.join(left, "a").join(right, ["b", "fragment"])
-             # A repeated row brings its segments twice; they count once.
-             .groupBy("a", "b", "fragment").agg(F.max(part).alias("common"))
-             .groupBy("a", "b").agg(F.sum("common").alias("common")))
+             .groupBy("a", "b").agg(F.sum(part).alias("common")))
     total = (total.join(sizes.select(F.col("id").alias("a"), F.col("size").alias("size_a")), "a")
              .join(sizes.select(F.col("id").alias("b"), F.col("size").alias("size_b")), "b"))
     return total.filter(100 * F.col("common") >= PERCENT * (F.col("size_a") + F.col("size_b") - F.col("common"))).select("a", "b")
@@ -168,14 +127,14 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     key of the group.  Rows that repeat a key are all returned with the result
     of one of them; rows without a key have null results.
 
-    1. Each document shows a prefix of its n-grams in a global order.  Ranges of
-       that order are handled apart: which of the n-grams do others show?
-    2. Documents with too few shared n-grams can't have a link.  The others
-       keep their rarest shared ones, of which linked documents have one in
-       common, and one document stands for all with the same set.
+    1. The global order of n-grams is cut into ranges, which are handled apart:
+       which n-grams do several sets have?  Equal sets count as one.
+    2. Only sets of which enough is shared can have a link.  Their rarest shared
+       n-grams are kept, of which linked sets have one in common.
     3. Each document is compared with a likely centre, which settles most
        groups; then all pairs that share a kept n-gram and lie in different
        groups are compared.  So large groups don't expand into all pairs.
+       Overlaps are counted in fragments of the order and summed for each pair.
     """
     spark = docs.sparkSession
     fragments = int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -184,32 +143,36 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
         _repeated, "digest long, gram long, shown int, id long, size long"), "shingles")
     facts = found.filter("id is not null").select("id", "size", "digest")
     same = facts.filter("size > 0").groupBy("digest").agg(F.min("id").alias("head"), F.max("size").alias("size"))
-    extra = F.greatest(F.floor(F.lit(EXTRA) * F.col("size") / 100), F.lit(1))
-    # What any linked set shares with the prefix; rounding may take one.
-    need = F.greatest(extra - 1, F.lit(1))
+    need = F.ceil(F.col("size") * PERCENT / 100)
     grams = F.sort_array(F.collect_list(F.struct("shown", "gram"))).alias("grams")
     sets = stored(found.filter("gram is not null").groupBy("digest").agg(grams).join(same, "digest")
                   .filter(F.size("grams") >= need)
-                  .select(F.col("head").alias("id"), "size", F.size("grams").alias("shared"),
-                          (extra - F.ceil(F.col("size") * PERCENT / 100)).alias("slack"),
+                  .select(F.col("head").alias("id"), "size", "digest", F.size("grams").alias("shared"),
+                          (F.aggregate("grams", F.lit(0).cast("long"), lambda n, g: n + g["shown"]) / F.col("size")).alias("typical"),
                           F.slice("grams", F.lit(1), (F.size("grams") - need + 1).cast("int")).getField("gram").alias("grams")),
                   "shingles")
     heads = sets.select("id", "size")
-    segments = stored(_segments(plain.join(heads.select("id"), "id")), "shingles")
+    part = F.shiftrightunsigned("gram", 63).alias("fragment")  # two halves of the order
+    segments = stored(found.filter("gram is not null").select("digest", "gram").join(sets.select("id", "digest"), "digest")
+                      .groupBy("id", part).agg(F.collect_list("gram").alias("grams")), "shingles")
 
+    # A text and its edited copies may be alike only through the text itself,
+    # whose n-grams are the most common.  What it leaves looks for the next.
     groups, links = heads.select("id", F.col("id").alias("root")), None
-    sketch = sets.select("id", "size", F.explode(F.slice(F.array_sort("grams"), 1, SKETCH)).alias("gram"))
-    for centre in (F.min, F.max):
-        held = sketch.join(groups, "id")
-        centres = held.groupBy("gram").agg(centre(F.struct("root", "id", "size")).alias("centre"))
+    sketch = sets.select("id", "size", "typical", F.explode(F.slice(F.array_sort("grams"), 1, SKETCH)).alias("gram"))
+    for _ in range(ROUNDS):
+        grouped = groups.filter("id != root")
+        alone = groups.join(grouped.select(F.col("id")).union(grouped.select("root")), "id", "left_anti").select("id")
+        held = sketch.join(alone, "id")
+        centres = held.groupBy("gram").agg(F.max(F.struct("typical", "id", "size")).alias("centre"))
         votes = (held.join(centres, "gram")
-                 .filter((F.col("centre.root") != F.col("root")) & _close(F.col("centre.size"), F.col("size")))
+                 .filter((F.col("centre.id") != F.col("id")) & _close(F.col("centre.size"), F.col("size")))
                  .groupBy(F.col("id").alias("a"), F.col("centre.id").alias("b")).count())
         pairs = votes.groupBy("a").agg(F.max(F.struct("count", "b")).alias("best")).select("a", "best.b")
         groups, links = _grouped(heads, groups, links, _linked(pairs, segments, heads))
 
-    # With each n-gram, how many shared ones the prefix has from there on.
-    held = (sets.join(groups, "id").select("id", "size", "slack", "root", "shared", F.posexplode("grams").alias("at", "gram"))
+    # With each n-gram, how many shared ones the set has from there on.
+    held = (sets.join(groups, "id").select("id", "size", "root", "shared", F.posexplode("grams").alias("at", "gram"))
             .withColumn("left", F.col("shared") - F.col("at")).drop("shared", "at"))
     meeting = held.groupBy("gram").agg(F.min("root").alias("low"), F.max("root").alias("high")).filter("low != high")
     held = stored(held.join(meeting.select("gram"), "gram"), "shingles")
@@ -219,7 +182,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     a, b = outside.alias("a"), held.alias("b")
     common = F.ceil(PERCENT * (F.col("a.size") + F.col("b.size")) / (100 + PERCENT))
     # At the first common n-gram, enough must be left for the common ones.
-    enough = F.least("a.left", "b.left") >= common + F.least("a.slack", "b.slack")
+    enough = F.least("a.left", "b.left") >= common
     rest = (a.join(b, (F.col("a.gram") == F.col("b.gram")) & (F.col("a.root") != F.col("b.root"))
                    & _close(F.col("a.size"), F.col("b.size")) & enough)
             .select(F.least("a.id", "b.id").alias("a"), F.greatest("a.id", "b.id").alias("b")).distinct())
