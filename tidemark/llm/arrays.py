@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 
 BASE = 0x9E3779B97F4A7C15
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 18
 
 _powers = {1: np.ones(1, np.uint64), -1: np.ones(1, np.uint64)}
 
@@ -80,8 +80,8 @@ def ranges(keys: np.ndarray, fragments: int) -> np.ndarray:
 def blocks(ids: np.ndarray, owner: np.ndarray, keys: np.ndarray, fragments: int,
            extra: np.ndarray | None = None, values: np.ndarray | None = None) -> Iterator[dict]:
     """Deal keys (``owner`` is the index of each key's document, ascending) to
-    ``fragments`` equal ranges of the hash space.  A row holds the documents'
-    ids, how many of the keys each has, and the keys, or the ``values`` that
+    ``fragments`` equal ranges of the hash space.  A row holds the ids of
+    documents with such keys, how many each has, and the keys, or the ``values`` that
     belong to them.  ``extra`` travels once, with the range that the first id
     picks."""
     home = int(ids[0]) % fragments
@@ -91,8 +91,9 @@ def blocks(ids: np.ndarray, owner: np.ndarray, keys: np.ndarray, fragments: int,
     for f in range(fragments):
         own = order[cuts[f] : cuts[f + 1]]
         if len(own) or (extra is not None and f == home):
-            yield {"fragment": f, "ids": ids.tobytes(),
-                   "counts": np.bincount(owner[own], minlength=len(ids)).astype(np.uint32).tobytes(),
+            counts = np.bincount(owner[own], minlength=len(ids))
+            yield {"fragment": f, "ids": ids[counts > 0].tobytes(),
+                   "counts": counts[counts > 0].astype(np.uint32).tobytes(),
                    "keys": (keys if values is None else values)[own].tobytes(),
                    "extra": extra.tobytes() if extra is not None and f == home else None}
 
@@ -104,7 +105,7 @@ def unblock(table: pa.Table, kind: np.dtype | type = np.uint64) -> tuple[np.ndar
     return np.concatenate(ids), np.concatenate([np.frombuffer(k, kind) for k in table["keys"].to_pylist()])
 
 
-def batches(rows: Iterator[dict], schema: pa.Schema, size: int = 32 << 20) -> Iterator[pa.RecordBatch]:
+def batches(rows: Iterator[dict], schema: pa.Schema, size: int = 8 << 20) -> Iterator[pa.RecordBatch]:
     """Collect rows into record batches of about ``size`` bytes."""
     held, total = [], 0
     for row in rows:
