@@ -9,19 +9,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.llm.arrays import BLOCK_ARROW, BLOCK_SCHEMA, batches, blocks, mix, prefix_hash, ranges, span_hash, text_slices, unblock
+from tidemark.llm.arrays import BLOCK_ARROW, BLOCK_SCHEMA, batches, blocks, mix, pieces, prefix_hash, ranges, span_hash, text_slices, unblock
 from tidemark.session import stored
 
 LENGTH = 100
 #: Bytes by which sampled suffixes are chosen and first compared.
-GRAM = 60
+GRAM = 56
 SIDE = LENGTH - GRAM
 LEVEL_ROWS = 1 << 16
 
 SEEN, OPEN = 1, 2
-#: A sampled suffix on its way: the hash of its surroundings and half of the
-#: hash of its start, which is enough within one range.
-SAMPLE = np.dtype([("context", "<u8"), ("gram", "<u4")])
 
 
 class LevelledIndex:
@@ -62,7 +59,7 @@ class LevelledIndex:
 
 class Suffixes:
     """Sampled suffixes of texts: in every 100 bytes of a text, that with the
-    smallest hash of its first 60 bytes, the leftmost if equal.  Equal passages
+    smallest hash of its first 56 bytes, the leftmost if equal.  Equal passages
     have their samples at equal places."""
 
     def __init__(self, data: np.ndarray, offsets: np.ndarray):
@@ -94,10 +91,13 @@ class Suffixes:
                 np.minimum(self.at + LENGTH, self.offsets[self.row + 1]))
 
     def keys(self) -> tuple[np.ndarray, np.ndarray]:
-        """Hashes of the first 60 bytes and of the context of each sample."""
+        """The hash of the first 56 bytes of each sample, which picks its range;
+        and the half of it that tells samples of a range apart, followed by half
+        of the hash of the context."""
         start, stop = self.contexts()
         shape = ((self.at - start) * 128 + stop - self.at).astype(np.uint64)
-        return self.grams[self.at], span_hash(self.prefix, start, stop) + mix(shape)
+        grams, contexts = self.grams[self.at], span_hash(self.prefix, start, stop) + mix(shape)
+        return grams, grams << np.uint64(32) | contexts >> np.uint64(32)
 
     def window_keys(self, samples: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Starts and hashes of the windows that belong to some samples."""
@@ -158,7 +158,7 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text",
     fragments = int(spark.conf.get("spark.sql.shuffle.partitions"))
     plain = docs.select(F.col(key).cast("long").alias("id"), F.coalesce(F.col(text), F.lit("")).alias("text"),
                         F.struct(F.lit(0).alias("none"), *[F.col(c).alias(f"c{i}") for i, c in enumerate(keep or [])]).alias("rest"))
-    rest = f"rest {plain.schema['rest'].dataType.simpleString()}"
+    carried = f"rest {plain.schema['rest'].dataType.simpleString()}"
 
     def sample(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def rows() -> Iterator[dict]:
@@ -167,19 +167,17 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text",
                 for first, data, offsets in text_slices(part["text"]):
                     found = Suffixes(data, offsets)
                     if len(found.at):
-                        grams, contexts = found.keys()
+                        grams, suffixes = found.keys()
                         own = ids[first : first + len(offsets) - 1]
-                        values = np.empty(len(grams), SAMPLE)
-                        values["context"], values["gram"] = contexts, grams.astype(np.uint32)
-                        yield from blocks(own, found.row, grams, fragments, values=values)
+                        yield from blocks(own, found.row, grams, fragments, values=suffixes)
         yield from batches(rows(), BLOCK_ARROW)
 
     def settle(table: pa.Table) -> pa.Table:
-        ids, samples = unblock(table, SAMPLE)
+        ids, samples = unblock(table)
         order = np.argsort(ids, kind="stable")
         ids, samples = ids[order], samples[order]
-        seen = LevelledIndex().scan(samples["context"])
-        _, which, count = np.unique(samples["gram"][~seen], return_inverse=True, return_counts=True)
+        seen = LevelledIndex().scan(samples)
+        _, which, count = np.unique(samples[~seen] >> np.uint64(32), return_inverse=True, return_counts=True)
         marks = np.full(len(ids), SEEN, np.uint8)
         marks[~seen] = np.where(count[which] > 1, OPEN, 0)
         return _marks(ids, marks, table["fragment"][0].as_py())
@@ -189,7 +187,7 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text",
                        .groupBy("fragment").applyInArrow(settle, answer), "marks")
 
     def cover(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in parts:
+        for part in pieces(parts):
             spans, left, marks = [None] * part.num_rows, [None] * part.num_rows, part["marks"]
             for i in np.flatnonzero(marks.is_valid().to_numpy(zero_copy_only=False)):
                 (_, data, offsets), = text_slices(part["text"].slice(i, 1))
@@ -204,7 +202,7 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text",
                  pa.array(left, pa.list_(pa.int64()))], ["id", "text", "rest", "spans", "open"])
 
     first = stored(plain.join(marked, "id", "left").mapInArrow(
-        cover, f"id long, text string, {rest}, spans array<long>, open array<long>"), "repeats", compression="zstd")
+        cover, f"id long, text string, {carried}, spans array<long>, open array<long>"), "repeats", compression="zstd")
     pending = first.filter("open is not null")
 
     def edges(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -230,7 +228,7 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text",
     windows = _returned(pending.select("id", "text", "open").mapInArrow(edges, BLOCK_SCHEMA).groupBy("fragment").applyInArrow(repeated, answer), "marks")
 
     def finish(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in parts:
+        for part in pieces(parts):
             spans, kept = [], []
             for i in range(part.num_rows):
                 raw = part["text"][i].as_buffer().to_pybytes()
@@ -242,11 +240,11 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text",
                     start = start[_spread(part["marks"][i].as_py(), keys, fragments) > 0]
                     runs = np.concatenate([runs, np.stack([start, start + LENGTH], 1)])
                 runs = _joined(runs, np.frombuffer(raw, np.uint8), whole_characters)
-                at, pieces = 0, []
+                at, rest = 0, []
                 for a, b in runs:
-                    pieces.append(raw[at:a])
+                    rest.append(raw[at:a])
                     at = b
-                kept.append(b"".join([*pieces, raw[at:]]))
+                kept.append(b"".join([*rest, raw[at:]]))
                 spans.append([{"start": a, "stop": b} for a, b in runs])
             yield pa.RecordBatch.from_arrays(
                 [part["id"], part["rest"],
@@ -257,7 +255,7 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text",
     columns = ["id", "text", "rest", "spans", "open"]
     ready = first.filter("open is null").select(*columns, none).unionByName(
         pending.join(windows, "id", "left").select(*columns, "marks"))
-    done = ready.mapInArrow(finish, f"id long, {rest}, spans array<struct<start:bigint,stop:bigint>>, kept binary")
+    done = ready.mapInArrow(finish, f"id long, {carried}, spans array<struct<start:bigint,stop:bigint>>, kept binary")
     removed = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["stop"] - s["start"])
     return done.select(F.col("id").alias(key), (F.octet_length("kept") + removed).alias("n_bytes"), "spans", "kept",
                        *[F.col(f"rest.c{i}").alias(c) for i, c in enumerate(keep or [])])
