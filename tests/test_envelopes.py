@@ -72,12 +72,12 @@ ADDRESS = TableSpec("customer_address", "retail.customer_address", ("ca_address_
     ("ca_address_sk", "BIGINT"), ("ca_city", "STRING"), ("ca_gmt_offset", "DOUBLE"),
     ("ca_location_type", "STRING")))
 
-# A sample insert event, made up for the test, with a quoted offset and a multi-word location type.
+# An insert made up for the test: a quoted offset and a location type of two words.
 SAMPLE = {
-    "metadata": {"TableName": "retail.customer_address", "TxnID": "1:2:3:4", "OperationName": "INSERT",
-                 "TimeStamp": "2020-03-04T13:23:57.000Z"},
-    "data": {"CA_ADDRESS_SK": 1007, "CA_CITY": "Springfield", "CA_GMT_OFFSET": "-6.00",
-             "CA_LOCATION_TYPE": "single family"},
+    "metadata": {"TableName": "retail.customer_address", "TxnID": "77.5.1902", "OperationName": "INSERT",
+                 "TimeStamp": "2024-02-11T07:45:12.250Z"},
+    "data": {"CA_ADDRESS_SK": 48213, "CA_CITY": "Lindenau", "CA_GMT_OFFSET": "3.50",
+             "CA_LOCATION_TYPE": "garden flat"},
     "before": None, "userdata": None,
 }
 
@@ -92,10 +92,10 @@ def test_sample_event_replicates_with_metadata(spark):
     c = RP.classify_events(E.decode_metadata_envelope(msgs), {"customer_address": ADDRESS}, "retail")
     row = RP.rows_for(c, ADDRESS, metadata_field="md").collect()[0]
     assert row["md"]["OperationName"] == "INSERT"
-    assert row["ca_location_type"] == "single family"
+    assert row["ca_location_type"] == "garden flat"
     assert row["md"]["TableName"] == "retail.customer_address"
-    assert row["ca_gmt_offset"] == -6.0
-    assert row["md"]["TimeStamp"].isoformat() == "2020-03-04T13:23:57"
+    assert row["ca_gmt_offset"] == 3.5
+    assert row["md"]["TimeStamp"].isoformat() == "2024-02-11T07:45:12.250000"
 
 
 def test_replication_status_of_made_up_messages(spark):

@@ -8,6 +8,8 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+import pytest
+
 from tidemark.functions import envelopes as E
 from tidemark.operators import reconstruct as R
 from tidemark.operators.components import connected_components
@@ -146,3 +148,43 @@ def test_dedupe_and_hourly_counts_across_batches(spark, data_dir):
     want = {(r["table"], r["op_type"], r["h"]): r["n"] for r in both.groupBy(
         "table", "op_type", F.window("op_ts", "1 hour").start.alias("h")).agg(F.count(F.lit(1)).alias("n")).collect()}
     assert got == want
+
+
+class _Stopped(Exception):
+    pass
+
+
+@pytest.mark.parametrize("stop_at", ["_move_into", "mark"])
+def test_batch_replayed_after_a_stop_adds_its_rows_once(spark, monkeypatch, stop_at):
+    work = tempfile.mkdtemp(prefix="run-replay-")
+    table = f"{create_database(spark, work + '/warehouse')}.t"
+    create_table(spark, table, "a INT, p STRING", work + "/t", partition_by=["p"])
+    rows = spark.range(20).selectExpr("cast(id as int) a", "cast(id % 3 as string) p").repartition(3)
+    ledger = BatchLedger(spark, work + "/ledger")
+
+    def stop(*args, **kwargs):
+        raise _Stopped
+
+    with monkeypatch.context() as patch:
+        patch.setattr(BatchLedger, stop_at, stop)
+        with pytest.raises(_Stopped):
+            ledger.append_once(rows, table, 0)
+    assert ledger.append_once(rows, table, 0)
+    assert not ledger.append_once(rows, table, 0)
+    assert sorted(r["a"] for r in spark.table(table).collect()) == list(range(20))
+
+
+def test_stream_reads_a_table_of_one_file_or_many(spark, data_dir):
+    feed = read_table(spark, str(data_dir / "sf0.001"), "image_feed")
+    folder = tempfile.mkdtemp(prefix="run-parts-")
+    feed.repartition(3).write.parquet(f"{folder}/image_feed.parquet")
+    counts = []
+    for tables in (str(data_dir / "sf0.001"), folder):
+        seen = []
+        stream = jobs.read_table_stream(spark, tables, "image_feed", feed.schema, max_files_per_trigger=1)
+        query = (stream.writeStream.option("checkpointLocation", tempfile.mkdtemp(prefix="run-cp-"))
+                 .trigger(availableNow=True).foreachBatch(lambda df, _, seen=seen: seen.append(df.count())).start())
+        jobs.await_all([query])
+        counts.append(seen)
+    assert [sum(c) for c in counts] == [feed.count()] * 2
+    assert [len(c) for c in counts] == [1, 3]

@@ -56,6 +56,11 @@ def append_table(df: DataFrame, name: str) -> None:
     The table must exist; its schema is not relaxed.  Missing columns are
     an error, extra columns are dropped.
     """
+    aligned(df, name).write.insertInto(name)
+
+
+def aligned(df: DataFrame, name: str) -> DataFrame:
+    """The columns of an existing table, in its order and types."""
     spark = df.sparkSession
     if not spark.catalog.tableExists(name):
         raise ValueError(f"table {name} does not exist; create it before appending")
@@ -64,17 +69,16 @@ def append_table(df: DataFrame, name: str) -> None:
     missing = [f.name for f in target.fields if f.name.lower() not in have]
     if missing:
         raise ValueError(f"columns {missing} missing for table {name}")
-    ordered = df.select(*[F.col(f"`{have[f.name.lower()]}`").cast(f.dataType).alias(f.name)
-                          for f in target.fields])
-    ordered.write.insertInto(name)
+    return df.select(*[F.col(f"`{have[f.name.lower()]}`").cast(f.dataType).alias(f.name)
+                       for f in target.fields])
 
 
 class BatchLedger:
     """Per-output record of the micro-batches already written.
 
     ``foreachBatch`` may replay a batch after a failure.  Each output writes
-    a marker after its append; a replayed batch skips outputs whose marker
-    exists, so a replay adds no rows.  Markers live in the query's checkpoint
+    a marker when it is done, and a replayed batch skips it.  Appends to tables
+    are exact at any stop; see :meth:`append_once`.  Markers live in the query's checkpoint
     folder, next to Spark's own offset and commit logs.
     """
 
@@ -82,7 +86,7 @@ class BatchLedger:
         self._spark = spark
         self._folder = folder.rstrip("/")
 
-    def _path(self, output: str, batch_id: int):
+    def _path(self, output: str, batch_id: int | str):
         jvm = self._spark.sparkContext._jvm
         return jvm.org.apache.hadoop.fs.Path(f"{self._folder}/{output}/{batch_id}")
 
@@ -95,11 +99,53 @@ class BatchLedger:
         return self._fs(path).exists(path)
 
     def mark(self, output: str, batch_id: int, info: dict | None = None) -> None:
-        path = self._path(output, batch_id)
+        self._write(self._path(output, batch_id), json.dumps(info or {}))
+
+    def _write(self, path, text: str) -> None:
         stream = self._fs(path).create(path, True)
-        stream.write(bytearray(json.dumps(info or {}).encode()))
+        stream.write(bytearray(text.encode()))
         stream.close()
 
+    def _read(self, path) -> str:
+        return self._spark.read.text(path.toString(), wholetext=True).first()["value"]
+
+    def append_once(self, df: DataFrame, table: str, batch_id: int) -> bool:
+        """Append a batch to a table exactly once, wherever a run stops.
+
+        The rows are first written to a folder of their own.  Once they are
+        complete, a note names that folder, and the files move into the table
+        one by one; a replay goes on with those not moved yet.
+        """
+        if self.done(table, batch_id):
+            return False
+        note = self._path(table, f"{batch_id}.staged")
+        fs = self._fs(note)
+        parts = [c.name for c in self._spark.catalog.listColumns(table) if c.isPartition]
+        if not fs.exists(note):
+            name = f"{batch_id}-{uuid.uuid4().hex[:8]}.rows"
+            aligned(df, table).write.partitionBy(*parts).parquet(self._path(table, name).toString())
+            self._write(note, name)
+        self._move_into(table, self._path(table, self._read(note)), parts)
+        self.mark(table, batch_id)
+        return True
+
+    def _move_into(self, table: str, staged, parts: list[str]) -> None:
+        where = self._spark.sql(f"DESCRIBE TABLE EXTENDED {table}").filter("col_name = 'Location'").first()["data_type"]
+        path, fs = self._spark.sparkContext._jvm.org.apache.hadoop.fs.Path, self._fs(staged)
+        root = fs.makeQualified(staged).toString()
+        files = fs.listFiles(staged, True)
+        while files.hasNext():
+            file = files.next().getPath()
+            if file.getName().startswith("part-"):
+                inner = file.getParent().toString()[len(root):].strip("/")
+                folder = path(f"{where}/{inner}" if inner else where)
+                fs.mkdirs(folder)
+                if not fs.rename(file, path(folder, file.getName())):
+                    raise OSError(f"cannot move {file.toString()} into {where}")
+        self._spark.catalog.refreshTable(table)
+        if parts:
+            self._spark.catalog.recoverPartitions(table)
+
     def write_once(self, output: str, batch_id: int, write) -> bool:
         """Run ``write()`` unless this batch already wrote ``output``."""
         if self.done(output, batch_id):
@@ -128,14 +174,10 @@ def route_to_tables(df: DataFrame, dest_col: str, targets: dict[str, str],
     """
     for dest, table in targets.items():
         rows = df.filter(F.col(dest_col) == F.lit(dest)).select(*columns[dest])
-
-        def write(rows=rows, table=table):
-            append_table(rows, table)
-
         if ledger is not None and batch_id is not None:
-            ledger.write_once(table, batch_id, write)
+            ledger.append_once(rows, table, batch_id)
         else:
-            write()
+            append_table(rows, table)
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

@@ -18,19 +18,21 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tidemark.functions import envelopes as E
 from tidemark.session import spread
-from tidemark.sinks.tables import BatchLedger, append_table
+from tidemark.sinks.tables import BatchLedger
 
 DEFAULT_INTERVAL = "10 seconds"
 
 
 def read_table_stream(spark: SparkSession, folder: str, name: str, schema,
                       max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the Parquet file ``<folder>/<name>.parquet`` (and any later
-    files of that name pattern) as they appear."""
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
+    """Stream the table ``<folder>/<name>.parquet``, one file or a folder of
+    part files, and any files that are added to it.  A limit on files delays
+    the rest to later batches."""
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    # A plain path must be a folder; a pattern may match a file as well.
+    return reader.parquet(f"{folder.rstrip('/')}/{name}.parque[t]")
 
 
 def read_keyed_stream(spark: SparkSession, fmt: str, options: dict[str, str],
@@ -89,7 +91,7 @@ def run_micro_batches(stream: DataFrame, sink: Callable[[DataFrame, int], None]
 
         def sink(batch: DataFrame, batch_id: int) -> None:
             ledger = BatchLedger(batch.sparkSession, checkpoint + "/ledger")
-            ledger.write_once(table, batch_id, lambda: append_table(batch, table))
+            ledger.append_once(batch, table, batch_id)
 
     return writer.foreachBatch(sink).start()
 
@@ -109,10 +111,8 @@ def land_change_log(stream: DataFrame, log_table: str, rejects_table: str, check
         ledger = BatchLedger(spark, checkpoint + "/ledger")
         decoded = E.decode_image_envelope(spread(batch)).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            ledger.write_once(log_table, batch_id,
-                              lambda: append_table(E.change_log_rows(decoded, extra), log_table))
-            ledger.write_once(rejects_table, batch_id,
-                              lambda: append_table(E.change_log_rejects(decoded, extra=extra), rejects_table))
+            ledger.append_once(E.change_log_rows(decoded, extra), log_table, batch_id)
+            ledger.append_once(E.change_log_rejects(decoded, extra=extra), rejects_table, batch_id)
         finally:
             decoded.unpersist()
 
