@@ -12,7 +12,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.llm.arrays import mix, prefix_hash, sentences, span_hash, text_slices
+from tidemark.llm.arrays import mix, pieces, prefix_hash, sentences, span_hash, text_slices
 
 BUCKETS = 1 << 16
 #: Documents of each language that the model is fitted on, at most.
@@ -154,7 +154,7 @@ def identify_languages(docs: DataFrame, key: str = "doc_id", text: str = "text",
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tagger = model.value
-        for batch in batches:
+        for batch in pieces(batches):
             column = batch.column("crf_text")
             labels, scores, shares = [], [], []
             has_letter = pc.fill_null(pc.match_substring_regex(column, r"\p{L}"), False).to_pylist()

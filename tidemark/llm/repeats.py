@@ -107,9 +107,20 @@ class Suffixes:
         return start, span_hash(self.prefix, start, start + LENGTH)
 
 
-def _returned(found: DataFrame, name: str) -> DataFrame:
-    """The marks of each document, one array for each range."""
-    return found.groupBy("id").agg(F.collect_list(F.struct("fragment", "marks")).alias(name))
+def _returned(found: DataFrame) -> DataFrame:
+    """The marks of each document, one array for each range: (id, marks)."""
+    def gather(table: pa.Table) -> pa.Table:
+        marks: dict[int, list] = {}
+        for row in table.to_pylist():
+            ids, counts = np.frombuffer(row["ids"], np.int64).tolist(), np.frombuffer(row["counts"], np.uint32).tolist()
+            fragment, at = int.from_bytes(row["extra"], "little"), 0
+            for i, n in zip(ids, counts, strict=True):
+                marks.setdefault(i, []).append({"fragment": fragment, "marks": row["keys"][at : at + n]})
+                at += n
+        kind = pa.list_(pa.struct([("fragment", pa.int32()), ("marks", pa.binary())]))
+        return pa.table({"id": pa.array(list(marks), pa.int64()), "marks": pa.array(list(marks.values()), kind)})
+
+    return found.groupBy("fragment").applyInArrow(gather, "id long, marks array<struct<fragment:int,marks:binary>>")
 
 
 def _spread(marks: list | None, keys: np.ndarray, fragments: int) -> np.ndarray:
@@ -124,15 +135,16 @@ def _spread(marks: list | None, keys: np.ndarray, fragments: int) -> np.ndarray:
     return out
 
 
-def _marks(ids: np.ndarray, marks: np.ndarray, fragment: int) -> pa.Table:
-    """A row for each document with a mark; ids are sorted."""
-    first = np.flatnonzero(np.r_[True, ids[1:] != ids[:-1]]) if len(ids) else np.zeros(0, np.int64)
-    last = np.r_[first[1:], len(ids)]
-    some = np.add.reduceat(marks, first, dtype=np.int64) > 0 if len(first) else np.zeros(0, bool)
-    rows = [(int(ids[a]), marks[a:b].tobytes()) for a, b in zip(first[some], last[some], strict=True)]
-    return pa.table({"id": pa.array([r[0] for r in rows], pa.int64()),
-                     "fragment": pa.array([fragment] * len(rows), pa.int32()),
-                     "marks": pa.array([r[1] for r in rows], pa.binary())})
+def _marks(ids: np.ndarray, marks: np.ndarray, fragment: int, fragments: int) -> pa.Table:
+    """Blocks of the marks of documents that have any, dealt by document; ids
+    are sorted."""
+    own, first, owner = np.unique(ids, return_index=True, return_inverse=True)
+    some = np.add.reduceat(marks, first, dtype=np.int64) > 0 if len(ids) else np.zeros(0, bool)
+    keep = some[owner]
+    if not keep.any():
+        return BLOCK_ARROW.empty_table()
+    rows = blocks(own, owner[keep], mix(ids[keep].view(np.uint64)), fragments, values=marks[keep])
+    return pa.Table.from_pylist([row | {"extra": fragment.to_bytes(4, "little")} for row in rows], BLOCK_ARROW)
 
 
 def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text",
@@ -162,7 +174,7 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text",
 
     def sample(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def rows() -> Iterator[dict]:
-            for part in parts:
+            for part in pieces(parts):
                 ids = part["id"].to_numpy()
                 for first, data, offsets in text_slices(part["text"]):
                     found = Suffixes(data, offsets)
@@ -180,11 +192,10 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text",
         _, which, count = np.unique(samples[~seen] >> np.uint64(32), return_inverse=True, return_counts=True)
         marks = np.full(len(ids), SEEN, np.uint8)
         marks[~seen] = np.where(count[which] > 1, OPEN, 0)
-        return _marks(ids, marks, table["fragment"][0].as_py())
+        return _marks(ids, marks, table["fragment"][0].as_py(), fragments)
 
-    answer = "id long, fragment int, marks binary"
     marked = _returned(plain.filter("id is not null").select("id", "text").mapInArrow(sample, BLOCK_SCHEMA)
-                       .groupBy("fragment").applyInArrow(settle, answer), "marks")
+                       .groupBy("fragment").applyInArrow(settle, BLOCK_SCHEMA))
 
     def cover(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in pieces(parts):
@@ -207,7 +218,7 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text",
 
     def edges(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def rows() -> Iterator[dict]:
-            for part in parts:
+            for part in pieces(parts):
                 ids, owner, keys, size = [], [], [], 0
                 for i, doc in enumerate(part["id"].to_pylist()):
                     (_, data, offsets), = text_slices(part["text"].slice(i, 1))
@@ -223,9 +234,9 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text",
     def repeated(table: pa.Table) -> pa.Table:
         ids, keys = unblock(table)
         order = np.argsort(ids, kind="stable")
-        return _marks(ids[order], LevelledIndex().scan(keys[order]).astype(np.uint8), table["fragment"][0].as_py())
+        return _marks(ids[order], LevelledIndex().scan(keys[order]).astype(np.uint8), table["fragment"][0].as_py(), fragments)
 
-    windows = _returned(pending.select("id", "text", "open").mapInArrow(edges, BLOCK_SCHEMA).groupBy("fragment").applyInArrow(repeated, answer), "marks")
+    windows = _returned(pending.select("id", "text", "open").mapInArrow(edges, BLOCK_SCHEMA).groupBy("fragment").applyInArrow(repeated, BLOCK_SCHEMA))
 
     def finish(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in pieces(parts):

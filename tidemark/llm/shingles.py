@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.llm.arrays import BLOCK_ARROW, BLOCK_SCHEMA, batches, blocks, mix, prefix_hash, span_hash, text_slices, unblock
+from tidemark.llm.arrays import BLOCK_ARROW, BLOCK_SCHEMA, batches, blocks, mix, pieces, prefix_hash, span_hash, text_slices, unblock
 from tidemark.operators.components import connected_components
 from tidemark.session import stored
 
@@ -59,7 +59,7 @@ def _shown(docs: DataFrame, fragments: int) -> DataFrame:
     along."""
     def show(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def rows() -> Iterator[dict]:
-            for part in parts:
+            for part in pieces(parts):
                 ids = part["id"].to_numpy()
                 for first, data, offsets in text_slices(part["text"]):
                     sets = list(shingle_sets(data, offsets))

@@ -12,7 +12,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.llm.arrays import prefix_hash, sentences, span_hash, text_slices
+from tidemark.llm.arrays import pieces, prefix_hash, sentences, span_hash, text_slices
 from tidemark.llm.language import held_out, training_rows
 
 BUCKETS = 1 << 18
@@ -128,7 +128,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         scorer = model.value
-        for batch in batches:
+        for batch in pieces(batches):
             column = batch.column("mil_text")
             score, worst, found = [], [], []
             for _, data, offsets in text_slices(pc.utf8_lower(column)):
