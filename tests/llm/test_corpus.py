@@ -12,7 +12,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tidemark.llm import fingerprints, language, mixing, neighbours, packing, repeats, sharding, shingles, toxicity
+from tidemark.llm import fingerprints, language, mixing, neighbours, packing, quality, repeats, sharding, shingles, toxicity
 from tidemark.llm.queries import tokenizer_path
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, size int, shard string, score string"
@@ -200,3 +200,20 @@ def test_pipeline_stages_keep_columns(spark, docs):
     for _, stage in corpus_pipeline.STAGES[:-1]:
         columns = stage(spark, columns, "")
         assert columns.columns == corpus_pipeline.COLUMNS and columns.count() > 0
+
+
+def test_quality_separates_junk_and_shrinks_small_sites(spark):
+    rnd, made = random.Random(8), []
+    for i in range(400):
+        good = int(i % 4 > 0)
+        words = [_word(rnd) for _ in range(60)] if good else ["$$$", "BUY!!"] * 30  # made-up junk
+        made.append((i, " ".join(words), ["a", "b", None][i % 3] if i else "tiny", "p", good))
+    made.append((400, None, None, None, None))
+    df = spark.createDataFrame(made, "doc_id long, text string, host string, path string, quality int")
+    found = {r.doc_id: r for r in quality.score_quality(df.drop("quality"), df.select("doc_id", "quality"), ["host", "path"]).collect()}
+    assert len(found) == 401
+    assert all(found[i].keep == g for i, _, _, _, g in made[:400])
+    # One bad document hardly moves its site from the mean of all.
+    assert found[0].site_score > 0.3
+    none = df.filter("doc_id < 0")
+    assert quality.score_quality(none, none.select("doc_id", "quality"), ["host"]).count() == 0

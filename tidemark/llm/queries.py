@@ -8,7 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import fingerprints, language, mixing, neighbours, packing, repeats, sharding, shingles, toxicity
+from tidemark.llm import fingerprints, language, mixing, neighbours, packing, quality, repeats, sharding, shingles, toxicity
 from tidemark.session import read_table
 
 SHARDS = 16
@@ -68,3 +68,9 @@ def remove_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
     found = repeats.remove_repeats(read_table(spark, tables_dir, "documents"))
     return found.select("doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
                         F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def score_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality of every document; sources are hosts, their languages paths."""
+    return quality.score_quality(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels"),
+                                 ["source", "lang"])
