@@ -93,10 +93,11 @@ class Suffixes:
     def keys(self) -> tuple[np.ndarray, np.ndarray]:
         """The hash of the first 56 bytes of each sample, which picks its range;
         and the half of it that tells samples of a range apart, followed by half
-        of the hash of the context."""
+        of the hash of the context.  Samples have the smallest hashes around, so
+        these are mixed again to spread over all ranges."""
         start, stop = self.contexts()
         shape = ((self.at - start) * 128 + stop - self.at).astype(np.uint64)
-        grams, contexts = self.grams[self.at], span_hash(self.prefix, start, stop) + mix(shape)
+        grams, contexts = mix(self.grams[self.at]), span_hash(self.prefix, start, stop) + mix(shape)
         return grams, grams << np.uint64(32) | contexts >> np.uint64(32)
 
     def window_keys(self, samples: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
