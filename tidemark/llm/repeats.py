@@ -19,6 +19,7 @@ SIDE = LENGTH - GRAM
 LEVEL_ROWS = 1 << 16
 
 SEEN, OPEN = 1, 2
+MARKS = "struct<fragments:binary,marks:binary>"
 
 
 class LevelledIndex:
@@ -109,30 +110,37 @@ class Suffixes:
 
 
 def _returned(found: DataFrame) -> DataFrame:
-    """The marks of each document, one array for each range: (id, marks)."""
+    """The marks of each document: (id, marks), with the ranges that have any
+    and their marks, range after range."""
     def gather(table: pa.Table) -> pa.Table:
-        marks: dict[int, list] = {}
-        for row in table.to_pylist():
-            ids, counts = np.frombuffer(row["ids"], np.int64).tolist(), np.frombuffer(row["counts"], np.uint32).tolist()
-            fragment, at = int.from_bytes(row["extra"], "little"), 0
-            for i, n in zip(ids, counts, strict=True):
-                marks.setdefault(i, []).append({"fragment": fragment, "marks": row["keys"][at : at + n]})
-                at += n
-        kind = pa.list_(pa.struct([("fragment", pa.int32()), ("marks", pa.binary())]))
-        return pa.table({"id": pa.array(list(marks), pa.int64()), "marks": pa.array(list(marks.values()), kind)})
-
-    return found.groupBy("fragment").applyInArrow(gather, "id long, marks array<struct<fragment:int,marks:binary>>")
-
-
-def _spread(marks: list | None, keys: np.ndarray, fragments: int) -> np.ndarray:
+        owners = [np.frombuffer(x, np.int64) for x in table["ids"].to_pylist()]
+        ids = np.concatenate(owners)
+        counts = np.frombuffer(b"".join(table["counts"].to_pylist()), np.uint32)
+        marks = np.frombuffer(b"".join(table["keys"].to_pylist()), np.uint8)
+        fragment = np.repeat(np.frombuffer(b"".join(table["extra"].to_pylist()), np.int32), [len(x) for x in owners])
+        order = np.lexsort((fragment, ids))
+        place = np.empty(len(order), np.int64)
+        place[order] = np.arange(len(order))
+        marks = marks[np.argsort(np.repeat(place, counts), kind="stable")]
+        ids, fragment, ends = ids[order], fragment[order], np.r_[0, np.cumsum(counts[order], dtype=np.int64)]
+        first = np.flatnonzero(np.r_[True, ids[1:] != ids[:-1]])
+        runs = list(zip(first, np.r_[first[1:], len(ids)], strict=True))
+        packed = pa.StructArray.from_arrays([pa.array([fragment[a:b].tobytes() for a, b in runs], pa.binary()),
+                                             pa.array([marks[ends[a] : ends[b]].tobytes() for a, b in runs], pa.binary())],
+                                            ["fragments", "marks"])
+        return pa.table({"id": ids[first], "marks": packed})
+
+    return found.groupBy("fragment").applyInArrow(gather, f"id long, marks {MARKS}")
+
+
+def _spread(marks: dict | None, keys: np.ndarray, fragments: int) -> np.ndarray:
     """Marks back in the order of the keys they were made for."""
-    place = ranges(keys, fragments)
-    order = np.argsort(place, kind="stable")
     out = np.zeros(len(keys), np.uint8)
-    for mark in marks or []:
-        found = np.frombuffer(mark["marks"], np.uint8)
-        first = np.searchsorted(place, mark["fragment"], sorter=order)
-        out[order[first : first + len(found)]] = found
+    if marks:
+        place = ranges(keys, fragments)
+        order = np.argsort(place, kind="stable")
+        marked = np.isin(place[order], np.frombuffer(marks["fragments"], np.int32))
+        out[order[marked]] = np.frombuffer(marks["marks"], np.uint8)
     return out
 
 
@@ -263,7 +271,7 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text",
                  pa.array(spans, pa.list_(pa.struct([("start", pa.int64()), ("stop", pa.int64())]))),
                  pa.array(kept, pa.binary())], ["id", "rest", "spans", "kept"])
 
-    none = F.lit(None).cast("array<struct<fragment:int,marks:binary>>").alias("marks")
+    none = F.lit(None).cast(MARKS).alias("marks")
     columns = ["id", "text", "rest", "spans", "open"]
     ready = first.filter("open is null").select(*columns, none).unionByName(
         pending.join(windows, "id", "left").select(*columns, "marks"))
