@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from tidemark.operators import reconstruct as R
-from tidemark.plans import audits, changelog, replica
+from tidemark.plans import audits, capture, changelog, replica
 
 
 def _plan(df) -> str:
@@ -48,3 +48,21 @@ def test_key_filter_and_pruning_reach_the_baseline_scan(spark, data_dir):
     plan = _plan(merged.filter(F.col("SS_ITEM_SK") == 7).select("SS_TICKET_NUMBER"))
     assert "EqualTo(ss_item_sk,7)" in plan
     assert "ReadSchema: struct<ss_item_sk:bigint,ss_ticket_number:bigint>" in plan
+
+
+def test_snapshot_capture_does_not_shuffle_on_the_instant(spark, data_dir):
+    plan = _plan(capture.capture_changes(spark, str(data_dir / "sf0.01")))
+    assert plan.count("BroadcastHashJoin") == 2
+    assert "hashpartitioning(taken_at" not in plan
+
+
+def test_ordered_history_splits_the_baseline(spark, data_dir):
+    name = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "false")
+    try:
+        rows = changelog.order_history(spark, str(data_dir / "sf0.01")).select("MD_op_ts", F.spark_partition_id()).collect()
+    finally:
+        spark.conf.set(name, before)
+    baseline = min(r[0] for r in rows)
+    assert len({r[1] for r in rows if r[0] == baseline}) > 1

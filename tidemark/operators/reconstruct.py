@@ -88,9 +88,10 @@ def version_tiebreak(pos: str = "MD_pos") -> list[Column]:
 
 
 def history(merged: DataFrame, spec: TableSpec, mode: str = "exact",
-            split_rows: int | None = H.DEFAULT_SPLIT_ROWS) -> DataFrame:
-    """History of the merged layer; rows with a NULL key are left out."""
-    placeable = merged.filter(~key_missing(spec.keys))
+            split_rows: int | None = H.DEFAULT_SPLIT_ROWS, null_keys: bool = False) -> DataFrame:
+    """History of the merged layer; rows with a NULL key are left out, or with
+    ``null_keys`` count as versions of one row."""
+    placeable = merged if null_keys else merged.filter(~key_missing(spec.keys))
     return H.build_history(placeable, spec.keys, "MD_op_ts", version_tiebreak(),
                            F.col("MD_op_type"), mode=mode, split_rows=split_rows)
 

@@ -130,8 +130,11 @@ def store_sales_snapshot_lagged_as_of(spark: SparkSession, tables_dir: str,
 
 
 def order_history(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """History in non-decreasing operation-time order (a final global sort)."""
-    return store_sales_history(spark, tables_dir).orderBy("MD_op_ts")
+    """History in non-decreasing operation-time order (a final global sort).
+    Rows of one time, such as the whole baseline, are ordered by key and
+    position, so that the sort can split them."""
+    hist = store_sales_history(spark, tables_dir)
+    return hist.orderBy("MD_op_ts", *spec(spark, tables_dir, "store_sales").keys, "MD_pos")
 
 
 def prune_history_before(spark: SparkSession, tables_dir: str, horizon: str = PRUNE_HORIZON) -> DataFrame:

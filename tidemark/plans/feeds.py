@@ -33,7 +33,8 @@ def land_and_merge(messages: DataFrame, baseline: DataFrame, spec: TableSpec) ->
 
 
 def history(merged: DataFrame, spec: TableSpec, mode: str = "exact") -> DataFrame:
-    return R.history(merged, spec, mode=mode)
+    """Every version in the merged layer; those without a key count as one row's."""
+    return R.history(merged, spec, mode=mode, null_keys=True)
 
 
 def snapshot(merged: DataFrame, spec: TableSpec, at: Column) -> DataFrame:
