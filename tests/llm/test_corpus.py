@@ -87,6 +87,16 @@ def test_repeats_match_brute_force(docs, rows, whole):
             assert kept == bytes(np.frombuffer(data, np.uint8)[~gone])
 
 
+def test_surroundings_are_told_apart_by_their_whole_hash(spark):
+    """Made-up texts that share 56 bytes and, in their surroundings, the upper
+    half of a 64-bit hash; no 100 bytes of them are equal."""
+    shared = "gayqpqbpeeiageqhuarslylxprzqdpocwucjsoslqjpetuvruifllozn"
+    texts = ["dlpphgnzjgupkkxerwyerxmgligyazyldejoxdtihptw" + shared + "louxhwjnyhdvjsuwrqslvrzmvemswptcztfyshdlseyh",
+             "hlqsdpnjalfbuyjmabmllpdekjnusrrbgiwyeztodwgj" + shared + "gfrirwsutnvjrpyxhktikntahimogsututhxmfigtxyt"]
+    found = repeats.remove_repeats(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r.doc_id: bytes(r.kept).decode() for r in found} == dict(enumerate(texts))
+
+
 def test_levelled_index_knows_what_came_before():
     keys = np.random.default_rng(1).integers(0, 5000, 20_000).astype(np.uint64)
     index, seen, expected = repeats.LevelledIndex(), [], set()

@@ -105,11 +105,12 @@ def blocks(ids: np.ndarray, owner: np.ndarray, keys: np.ndarray, fragments: int,
                    "extra": extra.tobytes() if extra is not None and f == home else None}
 
 
-def unblock(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """Document ids and keys of all blocks of one range."""
+def unblock(table: pa.Table, kind: np.dtype | type = np.uint64) -> tuple[np.ndarray, np.ndarray]:
+    """Document ids and keys, or values of another ``kind``, of all blocks of
+    one range."""
     ids = [np.repeat(np.frombuffer(i, np.int64), np.frombuffer(c, np.uint32))
            for i, c in zip(table["ids"].to_pylist(), table["counts"].to_pylist(), strict=True)]
-    return np.concatenate(ids), np.concatenate([np.frombuffer(k, np.uint64) for k in table["keys"].to_pylist()])
+    return np.concatenate(ids), np.concatenate([np.frombuffer(k, kind) for k in table["keys"].to_pylist()])
 
 
 def batches(rows: Iterator[dict], schema: pa.Schema, size: int = 8 << 20) -> Iterator[pa.RecordBatch]:

@@ -19,6 +19,10 @@ SIDE = LENGTH - GRAM
 LEVEL_ROWS = 1 << 16
 
 SEEN, OPEN = 1, 2
+#: A sampled suffix on its way.  Whole surroundings are removed on the word of
+#: their hash, so it travels in full; half of the hash of the start is enough
+#: within one range, where equal halves only cost a closer look.
+SAMPLE = np.dtype([("context", "<u8"), ("gram", "<u4")])
 MARKS = "struct<fragments:binary,marks:binary>"
 
 
@@ -93,13 +97,14 @@ class Suffixes:
 
     def keys(self) -> tuple[np.ndarray, np.ndarray]:
         """The hash of the first 56 bytes of each sample, which picks its range;
-        and the half of it that tells samples of a range apart, followed by half
-        of the hash of the context.  Samples have the smallest hashes around, so
+        and what travels there.  Samples have the smallest hashes around, so
         these are mixed again to spread over all ranges."""
         start, stop = self.contexts()
         shape = ((self.at - start) * 128 + stop - self.at).astype(np.uint64)
-        grams, contexts = mix(self.grams[self.at]), span_hash(self.prefix, start, stop) + mix(shape)
-        return grams, grams << np.uint64(32) | contexts >> np.uint64(32)
+        grams, samples = mix(self.grams[self.at]), np.empty(len(self.at), SAMPLE)
+        samples["context"] = span_hash(self.prefix, start, stop) + mix(shape)
+        samples["gram"] = grams.astype(np.uint32)
+        return grams, samples
 
     def window_keys(self, samples: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Starts and hashes of the windows that belong to some samples."""
@@ -194,11 +199,11 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text",
         yield from batches(rows(), BLOCK_ARROW)
 
     def settle(table: pa.Table) -> pa.Table:
-        ids, samples = unblock(table)
+        ids, samples = unblock(table, SAMPLE)
         order = np.argsort(ids, kind="stable")
         ids, samples = ids[order], samples[order]
-        seen = LevelledIndex().scan(samples)
-        _, which, count = np.unique(samples[~seen] >> np.uint64(32), return_inverse=True, return_counts=True)
+        seen = LevelledIndex().scan(samples["context"])
+        _, which, count = np.unique(samples["gram"][~seen], return_inverse=True, return_counts=True)
         marks = np.full(len(ids), SEEN, np.uint8)
         marks[~seen] = np.where(count[which] > 1, OPEN, 0)
         return _marks(ids, marks, table["fragment"][0].as_py(), fragments)
