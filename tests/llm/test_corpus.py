@@ -97,6 +97,17 @@ def test_surroundings_are_told_apart_by_their_whole_hash(spark):
     assert {r.doc_id: bytes(r.kept).decode() for r in found} == dict(enumerate(texts))
 
 
+def test_repeats_among_rows_that_share_a_key(spark):
+    rnd = random.Random(4)
+    a, b, c = (" ".join(_word(rnd) for _ in range(60)) for _ in range(3))
+    made = [(5, a), (5, a), (5, b), (7, b), (7, "short"), (7, "short"), (2, c), (9, c + a), (None, a), (None, a)]
+    df = spark.createDataFrame(made, "doc_id long, text string").repartition(3)
+    found = [(r.doc_id, r.n_bytes, bytes(r.kept).decode()) for r in repeats.remove_repeats(df).collect()]
+    left = [(5, a, a), (5, a, ""), (5, b, b), (7, b, ""), (7, "short", "short"), (7, "short", "short"),
+            (2, c, c), (9, c + a, ""), (None, a, a), (None, a, a)]
+    assert sorted(found, key=str) == sorted(((i, len(t), kept) for i, t, kept in left), key=str)
+
+
 def test_levelled_index_knows_what_came_before():
     keys = np.random.default_rng(1).integers(0, 5000, 20_000).astype(np.uint64)
     index, seen, expected = repeats.LevelledIndex(), [], set()

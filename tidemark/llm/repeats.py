@@ -161,6 +161,15 @@ def _marks(ids: np.ndarray, marks: np.ndarray, fragment: int, fragments: int) ->
     return pa.Table.from_pylist([row | {"extra": fragment.to_bytes(4, "little")} for row in rows], BLOCK_ARROW)
 
 
+def _numbered(rows: DataFrame, partitions: int) -> DataFrame:
+    """Rows with ids that no two share, in the order of those they had."""
+    order = ["id", "hash", "turn"]
+    placed = (rows.withColumn("hash", F.xxhash64("text")).withColumn("turn", F.monotonically_increasing_id())
+              .repartitionByRange(partitions, *order).sortWithinPartitions(*order))
+    own = F.when(F.col("id").isNotNull(), F.monotonically_increasing_id())
+    return stored(placed.select(own.alias("id"), "text", "rest"), "repeats", compression="zstd")
+
+
 def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text",
                    whole_characters: bool = False, keep: list[str] | None = None) -> DataFrame:
     """Remove every byte covered by a 100-byte string that also starts earlier.
@@ -169,8 +178,9 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text",
     overlaps count and strings are judged on the input.  Returns key,
     ``n_bytes``, ``spans`` (start and stop of each removed run) and ``kept``
     (the other bytes).  With ``whole_characters``, a character goes only if all
-    of its bytes do, and ``kept`` is valid UTF-8.  A null text is empty.  Keys
-    must be unique; rows without one are left as they are.  Columns in ``keep``
+    of its bytes do, and ``kept`` is valid UTF-8.  A null text is empty.  Rows
+    that share a key count as documents of their own, in an order that their
+    texts decide; rows without one are left as they are.  Columns in ``keep``
     come along.
 
     1. Each text gives sampled suffixes.  Those in one range of hashes are
@@ -183,7 +193,9 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text",
     spark = docs.sparkSession
     fragments = int(spark.conf.get("spark.sql.shuffle.partitions"))
     plain = docs.select(F.col(key).cast("long").alias("id"), F.coalesce(F.col(text), F.lit("")).alias("text"),
-                        F.struct(F.lit(0).alias("none"), *[F.col(c).alias(f"c{i}") for i, c in enumerate(keep or [])]).alias("rest"))
+                        F.struct(F.col(key).cast("long").alias("key"), *[F.col(c).alias(f"c{i}") for i, c in enumerate(keep or [])]).alias("rest"))
+    if plain.filter("id is not null").groupBy("id").count().filter("count > 1").head(1):
+        plain = _numbered(plain, fragments)
     carried = f"rest {plain.schema['rest'].dataType.simpleString()}"
 
     def sample(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -282,7 +294,7 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text",
         pending.join(windows, "id", "left").select(*columns, "marks"))
     done = ready.mapInArrow(finish, f"id long, {carried}, spans array<struct<start:bigint,stop:bigint>>, kept binary")
     removed = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["stop"] - s["start"])
-    return done.select(F.col("id").alias(key), (F.octet_length("kept") + removed).alias("n_bytes"), "spans", "kept",
+    return done.select(F.col("rest.key").alias(key), (F.octet_length("kept") + removed).alias("n_bytes"), "spans", "kept",
                        *[F.col(f"rest.c{i}").alias(c) for i, c in enumerate(keep or [])])
 
 
