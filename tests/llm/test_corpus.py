@@ -9,6 +9,7 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -177,6 +178,15 @@ def test_neighbours_match_brute_force(spark):
         assert [r.vec_id for r in sorted(found, key=lambda r: r["rank"]) if r.query_id == q] == best
 
 
+def test_neighbours_in_a_larger_table_are_complete(spark):
+    vectors = np.random.default_rng(6).normal(size=(16_000, 64))
+    table = pa.table({"vec_id": np.arange(16_000), "embedding": vectors.tolist()})
+    found = neighbours.nearest_neighbours(spark.createDataFrame(table), F.col("vec_id") % 100 == 0).collect()
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    best = {(q, i) for q in range(0, 16_000, 100) for i in np.argsort(-(unit @ unit[q]))[1:6].tolist()}
+    assert {(r.query_id, r.vec_id) for r in found} == best
+
+
 def _labelled(spark, n=600):
     """Made-up texts in two alphabets; some hold made-up bad words."""
     rnd, out = random.Random(5), []

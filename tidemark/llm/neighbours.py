@@ -1,58 +1,16 @@
-"""Approximate nearest neighbours by cosine with cross-polytope hashing."""
+"""Exact nearest neighbours by cosine, searched in pieces."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-TABLES = 16
-PROBES = 8
-#: Vectors of a bucket that are scored in one task; larger buckets are split.
-BUCKET_ROWS = 16_384
-#: Inputs of up to so many rows are searched in full.
-SMALL_ROWS = 1_000
-
-
-def hadamard(x: np.ndarray) -> np.ndarray:
-    """Fast Walsh-Hadamard transform of rows whose length is a power of two."""
-    n, half = x.shape[1], 1
-    while half < n:
-        x = x.reshape(len(x), -1, 2, half)
-        x = np.concatenate([x[:, :, :1] + x[:, :, 1:], x[:, :, :1] - x[:, :, 1:]], 2).reshape(len(x), n)
-        half *= 2
-    return x / np.sqrt(n)
-
-
-def axes(vectors: np.ndarray, rotation: int, most: int) -> np.ndarray:
-    """The ``most`` nearest signed axes of each row after a pseudo-rotation,
-    nearest first: three rounds of random signs and a Hadamard transform."""
-    width = 1 << max(vectors.shape[1] - 1, 0).bit_length()
-    x = np.zeros((len(vectors), width))
-    x[:, : vectors.shape[1]] = vectors
-    signs = np.random.default_rng(rotation).choice([-1.0, 1.0], (3, width))
-    for s in signs:
-        x = hadamard(x * s)
-    both = np.concatenate([x, -x], 1)
-    if most == 1:
-        return both.argmax(1)[:, None]
-    return np.argsort(-both, 1, kind="stable")[:, :most]
-
-
-def bucket_ids(vectors: np.ndarray, tables: int, depth: int, probes: int) -> np.ndarray:
-    """Buckets of each row in every table.  A bucket is a tuple of ``depth``
-    axes; with ``probes``, the combinations of that many nearest axes."""
-    found = []
-    for table in range(tables):
-        code = np.full((len(vectors), 1), table, np.int64)
-        for d in range(depth):
-            near = axes(vectors, table * 64 + d, probes)
-            code = (code[:, :, None] * (2 << 16) + near[:, None, :]).reshape(len(vectors), -1)
-        found.append(code)
-    return np.concatenate(found, 1)
+#: Pieces into which the vectors are dealt at least.
+PIECES = 128
+#: Vectors, and queries, that meet in one group; more make more pieces.
+GROUP_ROWS = 16_384
 
 
 def _matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -61,29 +19,14 @@ def _matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return column.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(column), -1)
 
 
-def _with_buckets(df: DataFrame, depth: int, probes: int) -> DataFrame:
-    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if batch.num_rows:
-                codes = bucket_ids(_matrix(batch.column("vector")), TABLES, depth, probes)
-                ends = np.arange(len(codes) + 1, dtype=np.int32) * codes.shape[1]
-                yield pa.RecordBatch.from_arrays(
-                    [*batch.columns, pa.ListArray.from_arrays(ends, pa.array(codes.ravel()))],
-                    [*batch.schema.names, "buckets"])
-
-    return (df.mapInArrow(add, "id long, vector array<double>, buckets array<long>")
-            .select("id", "vector", F.explode("buckets").alias("bucket")))
-
-
 def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 5, key: str = "vec_id",
                        vector: str = "embedding") -> DataFrame:
-    """The k nearest other rows of each query row by cosine, as far as found.
+    """The k nearest other rows of each query row by cosine.
 
     Returns ``query_id``, ``rank`` from 1, key and ``score``; ties go to the
-    smaller key.  Each of ``TABLES`` hash tables puts a vector in the bucket of
-    its nearest signed axis; a query looks into the ``PROBES`` nearest buckets
-    of each, and all vectors there are scored exactly.  Larger inputs hash by
-    more axes, which keeps buckets small.
+    smaller key.  Every query is compared with all vectors, whatever the size
+    of the table: a hash deals vectors to pieces and queries to rounds, and each
+    pair of a piece and a round is one group.
 
     Rows whose key is null, or whose vector is null, zero, holds a null or
     non-finite component or hasn't the most common length, take no part.
@@ -94,27 +37,22 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 5, key: st
     given = vectors.select(F.col(key).cast("long").alias("id"), F.col(vector).cast("array<double>").alias("vector"),
                            F.coalesce(is_query, F.lit(False)).alias("is_query"))
     usable = given.filter(F.col("id").isNotNull() & finite & F.exists("vector", lambda v: v != 0))
-    widths = usable.groupBy(F.size("vector").alias("width")).count().orderBy(F.desc("count"), "width").first()
-    width, rows = (widths["width"], widths["count"]) if widths else (1, 0)
+    widths = (usable.groupBy(F.size("vector").alias("width"))
+              .agg(F.count(F.lit(1)).alias("rows"), F.count_if("is_query").alias("queries"))
+              .orderBy(F.desc("rows"), "width").first())
+    width, rows, asking = widths or (1, 0, 0)
     usable = usable.filter(F.size("vector") == width)
-    depth, axes_count = 1, 2 << max(width - 1, 0).bit_length()
-    while rows > BUCKET_ROWS * axes_count**depth:
-        depth += 1
+    pieces, rounds = max(PIECES, -(-rows // GROUP_ROWS)), max(1, -(-asking // GROUP_ROWS))
 
     order = Window.partitionBy("vector").orderBy("id")
     small = (usable.select("id", "vector").distinct().withColumn("n", F.row_number().over(order))
              .filter(F.col("n") <= k + 1))
     groups = small.groupBy("vector").agg(F.min("id").alias("id"), F.sort_array(F.collect_list("id")).alias("members"))
-    index = _with_buckets(groups.select("id", "vector"), depth, 1)
-    # Small inputs afford more buckets, up to all of them.
-    probes = min(axes_count, max(PROBES, axes_count * SMALL_ROWS // max(rows, 1)))
-    queries = _with_buckets(usable.filter("is_query").select("id", "vector").distinct(), depth, probes)
-    large = (index.groupBy("bucket").count().filter(F.col("count") > BUCKET_ROWS)
-             .select("bucket", F.ceil(F.col("count") / BUCKET_ROWS).alias("pieces")))
-    pieces = F.coalesce("pieces", F.lit(1))
-    index = index.join(large, "bucket", "left").withColumn("piece", F.pmod(F.xxhash64("id"), pieces)).drop("pieces")
-    queries = (queries.join(large, "bucket", "left")
-               .withColumn("piece", F.explode(F.sequence(F.lit(0).cast("long"), pieces - 1))).drop("pieces"))
+    dealt = lambda n: F.pmod(F.xxhash64("id"), F.lit(n)).cast("int")
+    each = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
+    index = groups.select("id", "vector", dealt(pieces).alias("piece"), each(rounds).alias("round"))
+    queries = (usable.filter("is_query").select("id", "vector").distinct()
+               .select("id", "vector", each(pieces).alias("piece"), dealt(rounds).alias("round")))
 
     schema = pa.schema([("query_id", pa.int64()), ("id", pa.int64()), ("score", pa.float64())])
 
@@ -130,16 +68,15 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 5, key: st
             top = np.argpartition(-rough, most - 1, 1)[:, :most]
             row = np.repeat(np.arange(at, at + len(rough)), most)
             top = top.ravel()
-            # Row by row, so that a pair has the same score in every bucket.
+            # Row by row, so that equal pairs have equal scores in every group.
             exact = (q[row] * x[top]).sum(1) / (q_norm[row] * x_norm[top])
             out.append((q_ids[row], x_ids[top], exact))
         return pa.Table.from_arrays([pa.array(np.concatenate(c)) for c in zip(*out, strict=True)], schema=schema)
 
-    found = (queries.groupBy("bucket", "piece").cogroup(index.groupBy("bucket", "piece"))
+    found = (queries.groupBy("piece", "round").cogroup(index.groupBy("piece", "round"))
              .applyInArrow(score, "query_id long, id long, score double"))
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
-    pairs = (found.groupBy("query_id", "id").agg(F.max("score").alias("score"))
-             .withColumn("n", F.row_number().over(best)).filter(F.col("n") <= k + 1).drop("n"))
+    pairs = found.withColumn("n", F.row_number().over(best)).filter(F.col("n") <= k + 1).drop("n")
     ranked = Window.partitionBy("query_id").orderBy(F.desc("score"), "other")
     return (pairs.join(groups.select("id", "members"), "id")
             .select("query_id", F.explode("members").alias("other"), "score")
