@@ -152,6 +152,19 @@ def test_packing_keeps_every_token_once(docs, rows):
         assert at <= 256 and at & (at - 1) == 0
 
 
+def test_windows_mix_sources_of_a_table_stored_by_source(spark):
+    rnd = random.Random(7)
+    made = [(i, " ".join(_word(rnd) for _ in range(40)), "a" if i < 1500 else "b") for i in range(2000)]
+    made.append((2000, " ".join(_word(rnd) for _ in range(20_000)), "b"))
+    df = spark.createDataFrame(made, "doc_id long, text string, source string").coalesce(1)
+    mixed = {}
+    for r in packing.pack_documents(df, tokenizer_path(), length=256, shares={"a": 0.6, "b": 0.4}).collect():
+        mixed.setdefault(r.sequence_id, {"a": 0, "b": 0})[r.source] += r.length
+    parts = np.array([m["a"] / 256 for m in mixed.values() if sum(m.values()) == 256])
+    assert len(parts) > 300
+    assert np.mean(abs(parts - 0.6) < 0.05) > 0.95
+
+
 def test_digests_follow_the_text(docs, rows):
     found = {r.doc_id: r for r in fingerprints.fingerprint_documents(docs).collect()}
     texts = dict(rows)

@@ -174,8 +174,11 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, length: int = LENGTH,
     tokens; left out, each source's share of all text is taken.  Every
     document ends with id 1, so a null or empty text gives one token.
 
-    A task packs the rows of one partition as they arrive and holds at most
-    ``BUFFER_WINDOWS`` windows of waiting tokens and one batch of documents.
+    Documents are first cut into pieces of at most ``length`` tokens, which a
+    hash deals over all partitions and puts in order there.  So every task
+    meets all sources throughout, however the table is stored and however long
+    a document is.  A task packs its pieces as they arrive and holds at most
+    ``BUFFER_WINDOWS`` windows of waiting tokens and one batch of pieces.
     What waits when its rows end goes on, with the deficits, to a second round
     in which tails of many partitions meet.  Only the tail of that round makes
     sequences shorter than ``length``; their lengths are powers of two.
@@ -192,21 +195,37 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, length: int = LENGTH,
     schema = pa.schema([(c.split()[0], kinds[c.split()[1]]) for c in PIECES.split(", ")]
                        + [("lane", pa.int32()), ("ids", pa.binary()), ("deficit", pa.float64())])
 
+    cut_schema = pa.schema([("doc_id", pa.int64()), ("source", pa.string()), ("start", pa.int64()),
+                            ("total", pa.int64()), ("ids", pa.binary())])
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tokens = word_tokenizer(tokenizer_path)
+        end = np.array([END_ID], "<u4").tobytes()
+        for batch in batches:
+            for at in range(0, batch.num_rows, 256):
+                rows, found = batch.slice(at, 256).to_pydict(), []
+                coded = tokens.encode([t or "" for t in rows["text"]])
+                for doc_id, ids, name in zip(rows["doc_id"], coded, rows["source"], strict=True):
+                    ids += end
+                    found += [(doc_id, name, start, len(ids) // 4, ids[4 * start : 4 * (start + length)])
+                              for start in range(0, len(ids) // 4, length)]
+                yield from _rows(iter(found), cut_schema)
+
+    dealt = (columns.mapInArrow(cut, "doc_id long, source string, start long, total long, ids binary")
+             .withColumn("turn", F.xxhash64("doc_id", "start", "ids")).repartition("turn").sortWithinPartitions("turn"))
+
     def lane(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
 
         part = TaskContext.get().partitionId()
-        tokens = word_tokenizer(tokenizer_path)
         packer = MixturePacker(shares, length, part << 32)
-        end = np.array([END_ID], "<u4").tobytes()
 
         def pieces() -> Iterator[tuple]:
             for batch in batches:
                 for at in range(0, batch.num_rows, 256):
                     rows = batch.slice(at, 256).to_pydict()
-                    coded = tokens.encode([t or "" for t in rows["text"]])
-                    for doc_id, ids, name in zip(rows["doc_id"], coded, rows["source"], strict=True):
-                        packer.add(name, doc_id, ids + end, 0, len(ids) // 4 + 1)
+                    for name, doc_id, ids, start, total in zip(*(rows[c] for c in ("source", "doc_id", "ids", "start", "total")), strict=True):
+                        packer.add(name, doc_id, ids, start, total)
                     yield from packer.full(BUFFER_WINDOWS * length)
             yield from packer.full(0)
 
@@ -216,7 +235,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, length: int = LENGTH,
         tail += [(None,) * 7 + (name, part, None, deficit) for name, deficit in packer.deficits.items()]
         yield from _rows(iter(tail), schema)
 
-    first = stored(columns.mapInArrow(lane, PIECES + ", lane int, ids binary, deficit double"), "packing")
+    first = stored(dealt.mapInArrow(lane, PIECES + ", lane int, ids binary, deficit double"), "packing")
 
     def meet(table: pa.Table) -> pa.Table:
         rows = table.sort_by([("lane", "ascending")]).to_pylist()
