@@ -8,7 +8,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import fingerprints, language, mixing, neighbours, packing, quality, repeats, sharding, shingles, toxicity
+from tidemark.llm import (audit, fingerprints, language, manifest, mixing, neighbours, packing, quality, repeats, sharding,
+                          shingles, toxicity, windows)
 from tidemark.session import read_table
 
 SHARDS = 16
@@ -74,3 +75,33 @@ def score_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quality of every document; sources are hosts, their languages paths."""
     return quality.score_quality(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels"),
                                  ["source", "lang"])
+
+
+def remove_repeated_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of each document without windows of 35 words that occur
+    more than once."""
+    found = windows.remove_repeated_windows(read_table(spark, tables_dir, "documents"))
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["last"] - s["first"] + 1)
+    return found.select("doc_id", "n_words", removed.alias("n_removed"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def audit_filters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What five filters remove from each source in every order."""
+    return audit.audit_documents(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels"))
+
+
+def verify_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A Merkle manifest of all documents, and what it says when one in seven
+    has another length than its row states."""
+    docs = read_table(spark, tables_dir, "documents")
+    def leaf(length):
+        return manifest.row_digest(F.col("doc_id"), F.col("source"), F.col("lang"), length, F.col("text"))
+
+    altered = F.crc32(F.col("doc_id").cast("string")) % 7 == 0
+    digests = docs.select("doc_id", "lang", leaf(F.col("n_chars")).alias("made"),
+                          F.when(altered, leaf(F.col("n_chars") + 1)).alias("altered"))
+    found = manifest.build_manifest(digests, F.col("made"), keep=["altered"])
+    folded = manifest.folded_root(F.coalesce("altered", "leaf"), F.col("siblings"))
+    return (found.withColumn("folded_root", folded)
+            .select("doc_id", "leaf", "subroot", "root", manifest.proof_digest(F.col("siblings")).alias("proof_sha256"),
+                    "folded_root", (F.col("folded_root") == F.col("root")).alias("verified")))
