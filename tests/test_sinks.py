@@ -7,7 +7,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from tidemark.operators.reconstruct import expand_struct
-from tidemark.sinks.tables import (BatchLedger, create_database, create_table, route_to_tables,
+from tidemark.sinks.tables import (BatchLedger, create_database, create_stream_table, route_to_tables,
                                    split_rejects)
 from tidemark.streaming import jobs
 
@@ -44,7 +44,7 @@ def test_route_to_tables_with_ledger(spark):
     work = tempfile.mkdtemp(prefix="run-route-")
     db = create_database(spark, work + "/warehouse")
     for t in ("a", "b"):
-        create_table(spark, f"{db}.{t}", "k BIGINT, v STRING", f"{work}/{t}")
+        create_stream_table(spark, f"{db}.{t}", "k BIGINT, v STRING", f"{work}/{t}")
     df = spark.createDataFrame([("a", 1, "x"), ("b", 2, "y"), ("a", 3, "z"), ("c", 4, "w")],
                                "dest STRING, k BIGINT, v STRING")
     ledger = BatchLedger(spark, work + "/ledger")

@@ -15,7 +15,7 @@ from tidemark.operators import reconstruct as R
 from tidemark.operators.components import connected_components
 from tidemark.plans import changelog
 from tidemark.session import read_table
-from tidemark.sinks.tables import BatchLedger, create_database, create_table
+from tidemark.sinks.tables import BatchLedger, create_database, create_stream_table
 from tidemark.spec import specs_from_registry
 from tidemark.streaming import jobs
 from tidemark.streaming import materialize as M
@@ -38,8 +38,8 @@ def test_landing_restart_adds_no_rows(spark, data_dir):
     work = tempfile.mkdtemp(prefix="run-land-")
     db = create_database(spark, work + "/warehouse")
     log, rejects = f"{db}.log", f"{db}.rejects"
-    create_table(spark, log, E.LOG_DDL, work + "/log", partition_by=["table"])
-    create_table(spark, rejects, "key STRING, value STRING, error STRING", work + "/rejects")
+    create_stream_table(spark, log, E.LOG_DDL, work + "/log", partition_by=["table"])
+    create_stream_table(spark, rejects, "key STRING, value STRING, error STRING", work + "/rejects")
     stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(folder + "/*")
     for _ in range(2):
         jobs.await_all([jobs.land_change_log(stream, log, rejects, work + "/cp", available_now=True)])
@@ -125,7 +125,7 @@ def test_dedupe_and_hourly_counts_across_batches(spark, data_dir):
     work = tempfile.mkdtemp(prefix="run-dedupe-")
     db = create_database(spark, work + "/warehouse")
     log = f"{db}.log"
-    create_table(spark, log, E.LOG_DDL + ", feed_partition INT, feed_offset BIGINT", work + "/log",
+    create_stream_table(spark, log, E.LOG_DDL + ", feed_partition INT, feed_offset BIGINT", work + "/log",
                  partition_by=["table"])
 
     def stream():
@@ -150,28 +150,30 @@ def test_dedupe_and_hourly_counts_across_batches(spark, data_dir):
     assert got == want
 
 
-class _Stopped(Exception):
-    pass
-
-
-@pytest.mark.parametrize("stop_at", ["_move_into", "mark"])
-def test_batch_replayed_after_a_stop_adds_its_rows_once(spark, monkeypatch, stop_at):
+def test_batch_replayed_after_a_stop_adds_its_rows_once(spark):
     work = tempfile.mkdtemp(prefix="run-replay-")
     table = f"{create_database(spark, work + '/warehouse')}.t"
-    create_table(spark, table, "a INT, p STRING", work + "/t", partition_by=["p"])
+    create_stream_table(spark, table, "p STRING, a INT", work + "/t", partition_by=["p"])
     rows = spark.range(20).selectExpr("cast(id as int) a", "cast(id % 3 as string) p").repartition(3)
-    ledger = BatchLedger(spark, work + "/ledger")
-
-    def stop(*args, **kwargs):
-        raise _Stopped
-
-    with monkeypatch.context() as patch:
-        patch.setattr(BatchLedger, stop_at, stop)
-        with pytest.raises(_Stopped):
-            ledger.append_once(rows, table, 0)
-    assert ledger.append_once(rows, table, 0)
-    assert not ledger.append_once(rows, table, 0)
-    assert sorted(r["a"] for r in spark.table(table).collect()) == list(range(20))
+    ledger, other = BatchLedger(spark, work + "/ledger"), BatchLedger(spark, work + "/other")
+    other.append_once(rows.limit(0), table, 0)
+    other.append_once(rows.filter("a < 5"), table, 1)
+
+    @F.udf("int")
+    def stops(a):
+        if a == 19:
+            raise RuntimeError("stopped")
+        return a
+
+    with pytest.raises(Exception, match="stopped"):
+        ledger.append_once(rows.withColumn("a", stops("a")), table, 1)
+    # What a run left behind before it stopped is replaced as well.
+    ledger.append_once(rows.filter("a > 7"), table, 1)
+    for _ in range(2):
+        ledger.append_once(rows, table, 1)
+    found = spark.table(table)
+    assert found.columns == ["p", "a"]
+    assert sorted(r["a"] for r in found.collect()) == sorted([*range(20), *range(5)])
 
 
 def test_stream_reads_a_table_of_one_file_or_many(spark, data_dir):

@@ -19,7 +19,7 @@ from tidemark.operators import history as H
 from tidemark.operators import replicate as RP
 from tidemark.operators import shaping as SH
 from tidemark.session import new_work_dir, read_table, spread
-from tidemark.sinks.tables import create_database, create_table
+from tidemark.sinks.tables import create_database, create_stream_table
 from tidemark.spec import TableSpec, specs_from_registry
 from tidemark.streaming import jobs
 from tidemark.streaming import materialize as M
@@ -105,9 +105,9 @@ def replicate_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     db = create_database(spark, work + "/warehouse")
     tables = {name: f"{db}.{name}" for name in specs}
     for name, s in specs.items():
-        create_table(spark, tables[name], s.ddl(), f"{work}/{name}")
+        create_stream_table(spark, tables[name], s.ddl(), f"{work}/{name}")
     rejects = f"{db}.replicate_rejects"
-    create_table(spark, rejects, RS.REJECTS_DDL, work + "/rejects")
+    create_stream_table(spark, rejects, RS.REJECTS_DDL, work + "/rejects")
     stream = jobs.read_table_stream(spark, tables_dir, "replica_messages", _messages(spark, tables_dir).schema)
     q = RS.replicate_stream(stream, tables, specs, rejects, work + "/checkpoint", SOURCE_SCHEMA,
                             available_now=True)
@@ -128,9 +128,9 @@ def shape_address_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     work = new_work_dir(spark, "shape_address_stream")
     db = create_database(spark, work + "/warehouse")
     table, errors = f"{db}.{ADDRESS}", f"{db}.{ADDRESS}_errors"
-    create_table(spark, table, s.ddl() + ", metadata_before STRING, metadata_userdata STRING, metadata "
+    create_stream_table(spark, table, s.ddl() + ", metadata_before STRING, metadata_userdata STRING, metadata "
                  + E.METADATA_DDL, work + "/table")
-    create_table(spark, errors, RS.REJECTS_DDL, work + "/errors")
+    create_stream_table(spark, errors, RS.REJECTS_DDL, work + "/errors")
     stream = jobs.read_table_stream(spark, tables_dir, "replica_messages", _messages(spark, tables_dir).schema)
     q = RS.shape_table_stream(stream, s, table, errors, work + "/checkpoint", available_now=True)
     jobs.await_all([q])

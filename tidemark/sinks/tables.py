@@ -7,12 +7,14 @@ create, truncate or relax a table they append to.
 
 from __future__ import annotations
 
+import hashlib
 import json
 import uuid
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def create_database(spark: SparkSession, location: str, prefix: str = "tm") -> str:
@@ -73,13 +75,43 @@ def aligned(df: DataFrame, name: str) -> DataFrame:
                        for f in target.fields])
 
 
+#: Names the micro-batch that brought a row; hidden by the view of a stream table.
+BATCH = "stream_batch"
+
+
+def create_stream_table(spark: SparkSession, name: str, ddl: str, location: str | None = None,
+                        partition_by: Sequence[str] = ()) -> bool:
+    """Create an empty table for streams to append to, if it is missing.
+
+    The rows lie in ``<name>_rows``, partitioned by the micro-batch that brought
+    them, so that a replayed batch replaces its own rows.  ``name`` is a view of the
+    declared columns.
+    """
+    created = create_table(spark, f"{name}_rows", f"{ddl}, {BATCH} STRING", location, [BATCH, *partition_by])
+    columns = ", ".join(f"`{c}`" for c in StructType.fromDDL(ddl).names)
+    if not spark.catalog.tableExists(name):
+        spark.sql(f"CREATE VIEW {name} AS SELECT {columns} FROM {name}_rows")
+    return created
+
+
+def append_batch(df: DataFrame, name: str, batch: str) -> None:
+    """Write a batch to a table of :func:`create_stream_table`.  Writing a batch of the same
+    name again replaces it, so that a replay adds nothing, wherever a run stopped."""
+    spark = df.sparkSession
+    split = [c.name for c in spark.catalog.listColumns(f"{name}_rows") if c.isPartition and c.name != BATCH]
+    inner = "".join(f", `{c}`" for c in split)
+    rows = aligned(df, name)
+    rows = rows.select(*[f"`{c}`" for c in rows.columns if c not in split], *[f"`{c}`" for c in split])
+    spark.sql(f"INSERT OVERWRITE TABLE {name}_rows PARTITION ({BATCH} = '{batch}'{inner}) SELECT * FROM {{rows}}", rows=rows)
+
+
 class BatchLedger:
-    """Per-output record of the micro-batches already written.
+    """Writes each micro-batch once per output, although ``foreachBatch`` may
+    replay it after a failure.
 
-    ``foreachBatch`` may replay a batch after a failure.  Each output writes
-    a marker when it is done, and a replayed batch skips it.  Appends to tables
-    are exact at any stop; see :meth:`append_once`.  Markers live in the query's checkpoint
-    folder, next to Spark's own offset and commit logs.
+    Stream tables replace a replayed batch (:func:`append_batch`).  Other outputs write a
+    marker into the query's checkpoint folder when they are done, and a
+    replayed batch skips them.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -99,52 +131,15 @@ class BatchLedger:
         return self._fs(path).exists(path)
 
     def mark(self, output: str, batch_id: int, info: dict | None = None) -> None:
-        self._write(self._path(output, batch_id), json.dumps(info or {}))
-
-    def _write(self, path, text: str) -> None:
+        path = self._path(output, batch_id)
         stream = self._fs(path).create(path, True)
-        stream.write(bytearray(text.encode()))
+        stream.write(bytearray(json.dumps(info or {}).encode()))
         stream.close()
 
-    def _read(self, path) -> str:
-        return self._spark.read.text(path.toString(), wholetext=True).first()["value"]
-
-    def append_once(self, df: DataFrame, table: str, batch_id: int) -> bool:
-        """Append a batch to a table exactly once, wherever a run stops.
-
-        The rows are first written to a folder of their own.  Once they are
-        complete, a note names that folder, and the files move into the table
-        one by one; a replay goes on with those not moved yet.
-        """
-        if self.done(table, batch_id):
-            return False
-        note = self._path(table, f"{batch_id}.staged")
-        fs = self._fs(note)
-        parts = [c.name for c in self._spark.catalog.listColumns(table) if c.isPartition]
-        if not fs.exists(note):
-            name = f"{batch_id}-{uuid.uuid4().hex[:8]}.rows"
-            aligned(df, table).write.partitionBy(*parts).parquet(self._path(table, name).toString())
-            self._write(note, name)
-        self._move_into(table, self._path(table, self._read(note)), parts)
-        self.mark(table, batch_id)
-        return True
-
-    def _move_into(self, table: str, staged, parts: list[str]) -> None:
-        where = self._spark.sql(f"DESCRIBE TABLE EXTENDED {table}").filter("col_name = 'Location'").first()["data_type"]
-        path, fs = self._spark.sparkContext._jvm.org.apache.hadoop.fs.Path, self._fs(staged)
-        root = fs.makeQualified(staged).toString()
-        files = fs.listFiles(staged, True)
-        while files.hasNext():
-            file = files.next().getPath()
-            if file.getName().startswith("part-"):
-                inner = file.getParent().toString()[len(root):].strip("/")
-                folder = path(f"{where}/{inner}" if inner else where)
-                fs.mkdirs(folder)
-                if not fs.rename(file, path(folder, file.getName())):
-                    raise OSError(f"cannot move {file.toString()} into {where}")
-        self._spark.catalog.refreshTable(table)
-        if parts:
-            self._spark.catalog.recoverPartitions(table)
+    def append_once(self, df: DataFrame, table: str, batch_id: int) -> None:
+        """Write a batch to a stream table; several streams may share one."""
+        stream = hashlib.sha256(self._folder.encode()).hexdigest()[:12]
+        append_batch(df, table, f"{stream}-{batch_id}")
 
     def write_once(self, output: str, batch_id: int, write) -> bool:
         """Run ``write()`` unless this batch already wrote ``output``."""
