@@ -66,6 +66,19 @@ def duckdb_rows(sql: str, tables_dir: Path, tables: list[str]):
     return cols, cur.fetchall()
 
 
+def assert_same_as_sql(spark_df, sql: str, frames: dict) -> None:
+    """Compare with DuckDB SQL over the results of other jobs, given by name."""
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for name, frame in frames.items():
+        con.register(name, frame.toArrow())
+    cur = con.execute(sql)
+    expected = bag([d[0] for d in cur.description], cur.fetchall(), spark_df.columns)
+    found = bag(spark_df.columns, [tuple(r) for r in spark_df.collect()], spark_df.columns)
+    assert found == expected, f"only found: {list(found - expected)[:2]}; missing: {list(expected - found)[:2]}"
+    assert found
+
+
 def bag(columns, rows, keep):
     index = {c: i for i, c in enumerate(columns)}
     return Counter(tuple(normalize(r[index[c]], c) for c in keep) for r in rows)

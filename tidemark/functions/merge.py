@@ -47,15 +47,10 @@ def record_type(columns: Sequence[tuple[str, str]]) -> str:
     return f"STRUCT<ERROR: STRING, {fields}>"
 
 
-def merge_columns(df: DataFrame, before: str, after: str,
-                  columns: Sequence[tuple[str, str]], keep: Sequence[str] | None = None) -> DataFrame:
-    """Add ``ERROR`` and one typed column per declared column.
-
-    ``keep`` lists the input columns carried through (default: all).
-    """
-    keep = list(df.columns) if keep is None else list(keep)
+def _parsed(df: DataFrame, before: str, after: str, keep: Sequence[str]) -> DataFrame:
+    """Both images as VARIANT, parsed once, and whether each is unreadable."""
     kept = [F.col(J.quote_ident(c)) for c in keep]
-    parsed = J.bind_once(df.select(
+    return J.bind_once(df.select(
         *kept,
         F.col(J.quote_ident(before)).alias("_tm_bt"),
         F.col(J.quote_ident(after)).alias("_tm_at"),
@@ -64,6 +59,16 @@ def merge_columns(df: DataFrame, before: str, after: str,
         F.expr(_bad_sql("_tm_bt", "_tm_bv")).alias("_tm_bbad"),
         F.expr(_bad_sql("_tm_at", "_tm_av")).alias("_tm_abad"),
     )
+
+
+def merge_columns(df: DataFrame, before: str, after: str,
+                  columns: Sequence[tuple[str, str]], keep: Sequence[str] | None = None) -> DataFrame:
+    """Add ``ERROR`` and one typed column per declared column.
+
+    ``keep`` lists the input columns carried through (default: all).
+    """
+    keep = list(df.columns) if keep is None else list(keep)
+    parsed = _parsed(df, before, after, keep)
     bad = "(_tm_bbad OR _tm_abad)"
     values = [
         F.expr(f"CASE WHEN {bad} THEN NULL ELSE {_value_sql('_tm_bv', '_tm_av', n, t)} END").alias(n)
@@ -76,6 +81,22 @@ def merge_columns(df: DataFrame, before: str, after: str,
     )
 
 
+def merge_with_before(df: DataFrame, before: str, after: str,
+                      columns: Sequence[tuple[str, str]], keep: Sequence[str]) -> DataFrame:
+    """The merge next to what it started from, for readable images.
+
+    Returns the merged columns, ``before_row`` (a record of the same columns, from the
+    before image alone), ``before_has`` (whether the before image has each
+    column's member, in order) and the kept columns.
+    """
+    parsed = _parsed(df, before, after, keep).filter("NOT (_tm_bbad OR _tm_abad)")
+    old = [F.expr(f"try_cast({J.member_text('_tm_bv', n)} AS {t})").alias(n) for n, t in columns]
+    held = [F.coalesce(F.expr(J.member_present("_tm_bv", n)), F.lit(False)) for n, _ in columns]
+    return parsed.select(*[F.expr(_value_sql("_tm_bv", "_tm_av", n, t)).alias(n) for n, t in columns],
+                         F.struct(*old).alias("before_row"), F.array(*held).alias("before_has"),
+                         *[F.col(J.quote_ident(c)) for c in keep])
+
+
 def merge_images_sql(before_sql: str, after_sql: str, columns: Sequence[tuple[str, str]]) -> str:
     """SQL expression of the merge record (a struct) for JSON text inputs."""
     fields = ", ".join(

@@ -19,7 +19,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.functions.merge import merge_columns
+from tidemark.functions.merge import merge_columns, merge_with_before
 from tidemark.operators import history as H
 from tidemark.spec import TableSpec
 
@@ -31,21 +31,31 @@ def filter_table(log: DataFrame, table: str, col: str = "table") -> DataFrame:
     return log.filter(F.col(col) == F.lit(table))
 
 
-def typed_changes(log: DataFrame, spec: TableSpec) -> DataFrame:
-    """``ERROR``, the declared columns and ``MD_*`` for the spec's log rows.
-
-    One row per log row, repeats kept.  ``ERROR`` is set only when an image
-    is not a JSON object; the record of a row with neither image is all NULL.
-    """
-    rows = filter_table(log, spec.source_name).select(
-        "before", "after",
+def table_images(log: DataFrame, spec: TableSpec, extra: Sequence[str] = ()) -> DataFrame:
+    """The images, ``MD_*`` and ``extra`` columns of the spec's log rows."""
+    return filter_table(log, spec.source_name).select(
+        "before", "after", *extra,
         F.col("key").alias("MD_key"),
         F.col("op_ts").alias("MD_op_ts"),
         F.col("current_ts").alias("MD_current_ts"),
         F.col("pos").alias("MD_pos"),
         F.col("op_type").alias("MD_op_type"),
     )
-    return merge_columns(rows, "before", "after", spec.columns, keep=MD_COLUMNS)
+
+
+def typed_changes(log: DataFrame, spec: TableSpec, extra: Sequence[str] = ()) -> DataFrame:
+    """``ERROR``, the declared columns, ``MD_*`` and ``extra`` for the spec's log rows.
+
+    One row per log row, repeats kept.  ``ERROR`` is set only when an image
+    is not a JSON object; the record of a row with neither image is all NULL.
+    """
+    return merge_columns(table_images(log, spec, extra), "before", "after", spec.columns, keep=[*MD_COLUMNS, *extra])
+
+
+def changes_with_before(log: DataFrame, spec: TableSpec, extra: Sequence[str] = ()) -> DataFrame:
+    """Readable typed changes with ``before_row`` and ``before_has``, what their
+    before image holds, repeats kept."""
+    return merge_with_before(table_images(log, spec, extra), "before", "after", spec.columns, keep=[*MD_COLUMNS, *extra])
 
 
 def expand_struct(df: DataFrame, col: str, fields: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions import envelopes as E
@@ -30,14 +30,15 @@ SERIES_LAST_DAY = "2024-03-31"
 TOP_ROWS = 10
 
 
-def _accepted(spark: SparkSession, tables_dir: str) -> DataFrame:
+def arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The change log with the message id and arrival time of each row."""
     decoded = E.decode_image_envelope(spread(read_table(spark, tables_dir, "image_feed")))
     return E.change_log_rows(decoded, extra=("feed_partition", "feed_offset", "arrival_ts"))
 
 
 def replication_latency_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Capture-to-landing delay percentiles per source table and UTC day."""
-    log = _accepted(spark, tables_dir)
+    log = arrivals(spark, tables_dir)
     ev = log.select("table", utc_date(F.col("op_ts")).alias("day"),
                     seconds_between(F.col("arrival_ts"), F.col("op_ts")).alias("delay"))
     return latency_quantiles(ev)
@@ -56,7 +57,7 @@ def duplicate_delivery_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Changes delivered more than once, as the same message or under a new
     offset.  Images in the log are canonical JSON text (sorted members,
     normalized numbers), so equal text means equal JSON values."""
-    log = _accepted(spark, tables_dir)
+    log = arrivals(spark, tables_dir)
     same = ["table", "pos", "op_ts", "op_type", "before", "after"]
     g = log.groupBy(*same).agg(
         F.count(F.lit(1)).alias("deliveries"),
@@ -67,7 +68,7 @@ def duplicate_delivery_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 def out_of_order_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sales changes that arrived after a newer change to the same row."""
     s = C.spec(spark, tables_dir, "store_sales")
-    log = _accepted(spark, tables_dir)
+    log = arrivals(spark, tables_dir)
     keyed = R.filter_table(log, s.source_name).select(
         "before", "after", F.col("key").alias("MD_key"), F.col("op_ts").alias("MD_op_ts"),
         F.col("current_ts").alias("MD_current_ts"), F.col("pos").alias("MD_pos"),
@@ -128,6 +129,10 @@ def changes_since(spark: SparkSession, tables_dir: str, start: str = SINCE_FROM,
     return ch.filter(F.col("ERROR").isNull() & (t > utc_instant(start)) & (t <= utc_instant(end))).drop("ERROR")
 
 
+def span_days(first: str, last: str) -> int:
+    return (_dt.date.fromisoformat(last) - _dt.date.fromisoformat(first)).days + 1
+
+
 def daily_live_sales(spark: SparkSession, tables_dir: str, first: str = SERIES_FIRST_DAY,
                      last: str = SERIES_LAST_DAY) -> DataFrame:
     """Live rows and net paid at the end of every UTC day of a span.
@@ -137,28 +142,34 @@ def daily_live_sales(spark: SparkSession, tables_dir: str, first: str = SERIES_F
     where it ends; a running sum over the days gives every snapshot in one
     pass instead of one snapshot per day.
     """
-    d0 = _dt.date.fromisoformat(first)
-    n_days = (_dt.date.fromisoformat(last) - d0).days + 1
-    first_instant = utc_instant(f"{d0 + _dt.timedelta(days=1)} 00:00:00")
-    day_us = 86_400_000_000
+    n_days = span_days(first, last)
     hist = C.store_sales_history(spark, tables_dir).filter(~F.col("deleted"))
+    start_i = closing_index(F.col("validity_start"), first, n_days)
+    end_i = F.coalesce(closing_index(F.col("validity_end"), first, n_days), F.lit(n_days))
+    return live_per_day(hist, start_i, end_i, first, n_days)
+
+
+def closing_index(ts: Column, first: str, n_days: int) -> Column:
+    """Index of the first day from ``first`` that ends at or after an instant, at
+    most ``n_days``; NULL for NULL."""
+    day_us = 86_400_000_000
+    first_end = utc_instant(f"{_dt.date.fromisoformat(first) + _dt.timedelta(days=1)} 00:00:00")
+    micros = F.unix_micros(ts) - F.unix_micros(first_end)
+    index = F.when(micros <= 0, F.lit(0)).otherwise(F.ceil(micros / F.lit(day_us)))
+    return F.when(ts.isNotNull(), F.least(index, F.lit(n_days)).cast("int"))
 
-    def index(ts):
-        # smallest day index whose end instant is at or after ts, clamped
-        micros = F.unix_micros(ts) - F.unix_micros(first_instant)
-        idx = F.when(micros <= 0, F.lit(0)).otherwise(F.ceil(micros / F.lit(day_us)))
-        return F.least(idx, F.lit(n_days)).cast("int")
 
-    start_i = index(F.col("validity_start"))
-    end_i = F.when(F.col("validity_end").isNull(), F.lit(n_days)).otherwise(index(F.col("validity_end")))
+def live_per_day(versions: DataFrame, start_i: Column, end_i: Column, first: str, n_days: int) -> DataFrame:
+    """``day``, ``live_rows`` and ``net_paid`` from versions that are live at the ends of
+    the days from index ``start_i`` up to, not including, ``end_i``."""
     net = F.col("SS_NET_PAID")
     has_net = F.when(net.isNotNull(), 1).otherwise(0)
-    events = hist.select(F.explode(F.array(
+    events = versions.select(F.explode(F.array(
         F.struct(start_i.alias("i"), F.lit(1).alias("n"), net.alias("paid"), has_net.alias("k")),
         F.struct(end_i.alias("i"), F.lit(-1).alias("n"), (-net).alias("paid"), (-has_net).alias("k")),
     )).alias("e")).select("e.*").filter((F.col("i") < n_days))
     deltas = events.groupBy("i").agg(F.sum("n").alias("dn"), F.sum("paid").alias("dp"), F.sum("k").alias("dk"))
-    days = spark.range(n_days).select(F.col("id").cast("int").alias("i"))
+    days = versions.sparkSession.range(n_days).select(F.col("id").cast("int").alias("i"))
     w = Window.orderBy("i").rowsBetween(Window.unboundedPreceding, 0)
     series = days.join(deltas, "i", "left").select(
         "i",
@@ -166,6 +177,6 @@ def daily_live_sales(spark: SparkSession, tables_dir: str, first: str = SERIES_F
         F.sum(F.coalesce("dp", F.lit(0))).over(w).alias("net_paid"),
         F.sum(F.coalesce("dk", F.lit(0))).over(w).alias("nn"))
     return series.select(
-        F.date_add(F.lit(d0), F.col("i")).alias("day"),
+        F.date_add(F.lit(_dt.date.fromisoformat(first)), F.col("i")).alias("day"),
         F.col("live_rows").cast("bigint").alias("live_rows"),
         F.when(F.col("nn") > 0, F.col("net_paid")).cast("decimal(38,9)").alias("net_paid"))

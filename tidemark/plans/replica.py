@@ -142,7 +142,8 @@ def shape_rows(messages: DataFrame, s: TableSpec) -> DataFrame:
     return RS.shape_rows(messages, s)
 
 
-def _address_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+def address_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Replicated address rows that have a key and an event time, with ``md``."""
     rows = replicate_with_metadata_field(spark, tables_dir)
     return rows.filter(F.col("ca_address_sk").isNotNull() & F.col("md.TimeStamp").isNotNull())
 
@@ -158,7 +159,7 @@ def replicated_history(spark: SparkSession, tables_dir: str, destination: str) -
         keep = keep & F.col(k).isNotNull()
     ev = rows.filter(keep).withColumn("op_time", F.col("md.TimeStamp")) \
         .withColumn("operation", F.col("md.OperationName"))
-    hist = H.build_history(ev, list(s.keys), "op_time", _address_order(), F.col("operation"),
+    hist = H.build_history(ev, list(s.keys), "op_time", event_tiebreak(), F.col("operation"),
                            delete_ops=("DELETE",))
     return hist.select(*s.column_names, "op_time", "operation", "validity_start", "validity_end", "deleted")
 
@@ -168,7 +169,8 @@ def warehouse_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return replicated_history(spark, tables_dir, "warehouse")
 
 
-def _address_order():
+def event_tiebreak():
+    """Order of events with one time: by their id string, as a number if it is one."""
     return [F.length(F.col("md.idstring")), F.col("md.idstring")]
 
 
@@ -180,8 +182,8 @@ def replica_address_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 def replica_address_snapshot_as_of(spark: SparkSession, tables_dir: str, at: str = SNAPSHOT_AT) -> DataFrame:
     """Replicated address table at an instant."""
     s = _specs(spark, tables_dir)[ADDRESS]
-    ev = _address_events(spark, tables_dir).withColumn("op_time", F.col("md.TimeStamp"))
-    return H.latest_versions(ev, ["ca_address_sk"], "op_time", _address_order(),
+    ev = address_events(spark, tables_dir).withColumn("op_time", F.col("md.TimeStamp"))
+    return H.latest_versions(ev, ["ca_address_sk"], "op_time", event_tiebreak(),
                              F.col("md.OperationName"), s.column_names, at=utc_instant(at),
                              delete_ops=("DELETE",))
 
