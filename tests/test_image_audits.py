@@ -108,13 +108,13 @@ def test_changes_with_address(spark, tables):
 
 def test_as_of_join_with_a_hot_key(spark):
     versions = spark.range(300).selectExpr("id % 3 k", "timestamp_seconds(id * 10) since", "id n", "id % 7 = 0 gone")
-    rows = spark.range(900).selectExpr("if(id % 5 = 0, null, id % 4) k", "timestamp_seconds(id * 4 - 50) at", "id")
+    rows = spark.range(900).selectExpr("if(id % 5 = 0, null, id % 4) k", "timestamp_seconds(id * 4 - 50) asked", "id")
     values = {"n": F.when(~F.col("gone"), F.col("n"))}
     for split in (20, 1000):
-        got = join_as_of(rows, F.col("k"), F.col("at"), versions, F.col("k"), F.col("since"), [F.col("n")], values, split)
+        got = join_as_of(rows, F.col("k"), F.col("asked"), versions, F.col("k"), F.col("since"), [F.col("n")], values, split)
         assert_same_as_sql(got, """
         SELECT r.*, struct_extract((SELECT arg_max(struct_pack(n := if(gone, NULL, v.n)), since) FROM versions v
-                                    WHERE v.k = r.k AND since <= at), 'n') AS n
+                                    WHERE v.k = r.k AND since <= asked), 'n') AS n
         FROM rows r""", {"rows": rows, "versions": versions})
 
 

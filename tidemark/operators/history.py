@@ -334,7 +334,30 @@ def snapshot_diff(old: DataFrame, new: DataFrame, keys: Sequence[str],
     values = [c for c in columns if c not in keys]
     o = old.select(*keys, F.struct(*[F.col(c) for c in columns]).alias("_tm_old"), F.lit(True).alias("_tm_in_old"))
     n = new.select(*keys, F.struct(*[F.col(c) for c in columns]).alias("_tm_new"), F.lit(True).alias("_tm_in_new"))
-    j = o.join(n, keys, "full_outer")
+    return _differences(o.join(n, keys, "full_outer"), keys, values)
+
+
+def changes_between(merged: DataFrame, keys: Sequence[str], ts: str, tiebreak: Sequence[Column], op: Column,
+                    columns: Sequence[str], old_at: Column, new_at: Column, delete_ops: Sequence[str] = ("D",)) -> DataFrame:
+    """:func:`snapshot_diff` of a table at two instants, from its versions.
+
+    One aggregate finds the last version of each key at both instants, so the versions
+    are read and shuffled once.
+    """
+    keys = list(keys)
+    order = F.struct(F.col(ts).alias("t"), *[c.alias(f"k{i}") for i, c in enumerate(tiebreak)])
+    # Of a delete only the fact is kept: the key is absent.
+    record = F.struct(F.when(~flag_deleted(op, delete_ops), F.struct(*columns)).alias("row"))
+    last = merged.filter(F.col(ts) <= F.greatest(old_at, new_at)).groupBy(*keys).agg(
+        F.max_by(record, F.when(F.col(ts) <= old_at, order)).alias("old"),
+        F.max_by(record, F.when(F.col(ts) <= new_at, order)).alias("new"))
+    both = last.select(*keys, F.col("old.row").alias("_tm_old"), F.col("new.row").alias("_tm_new"))
+    marks = [F.when(F.col(c).isNotNull(), True).alias(m) for c, m in (("_tm_old", "_tm_in_old"), ("_tm_new", "_tm_in_new"))]
+    present = both.select("*", *marks).filter("_tm_in_old OR _tm_in_new")
+    return _differences(present, keys, [c for c in columns if c not in keys])
+
+
+def _differences(j: DataFrame, keys: list[str], values: list[str]) -> DataFrame:
     in_old = F.col("_tm_in_old").isNotNull()
     in_new = F.col("_tm_in_new").isNotNull()
     diffs = [F.when(~F.col("_tm_old")[c].eqNullSafe(F.col("_tm_new")[c]), 1).otherwise(0) for c in values]

@@ -107,17 +107,38 @@ def json_to_columns(df: DataFrame, col: str, spec: TableSpec, keep: Sequence[str
                         error.alias("error"))
 
 
-def rows_for(classified: DataFrame, spec: TableSpec, metadata_field: str | None = None) -> DataFrame:
+def rows_for(classified: DataFrame, spec: TableSpec, metadata_field: str | None = None,
+             keep: Sequence[str] = ()) -> DataFrame:
     """Written rows of one destination in its declared columns; with
     ``metadata_field`` the event's metadata record rides along under that name
-    (replacing a same-named column)."""
+    (replacing a same-named column), and so do the columns in ``keep``."""
     rows = classified.filter((F.col("status") == "written") & (F.col("destination") == spec.name))
     texts = data_text(spec)
     cols = [CV.typed_value(texts[n], CV.Field(n, t)).alias(n) for n, t in spec.columns
             if metadata_field is None or n != metadata_field]
     if metadata_field:
         cols.append(F.col("metadata").alias(metadata_field))
-    return rows.select(*cols)
+    return rows.select(*cols, *keep)
+
+
+def changes_with_given_up_keys(classified: DataFrame, spec: TableSpec, metadata_field: str) -> DataFrame:
+    """Written events of a table with one key column, and a ``deleted`` row for every key
+    that an update gave up.
+
+    An update whose before image has another key than its data moves the row.  The old
+    key ends at the event's own place in the order of versions.
+    """
+    key, = spec.keys
+    rows = rows_for(classified, spec, metadata_field, keep=["before"]).filter(
+        F.col(key).isNotNull() & F.col(metadata_field)["TimeStamp"].isNotNull())
+    old = J.member_text("try_parse_json(before)", key.upper())
+    rows = J.bind_once(rows, {"_tm_old": F.expr(f"try_cast({old} AS {dict(spec.columns)[key]})")})
+    operation = F.col(metadata_field)["OperationName"]
+    own = F.struct(metadata_field, *spec.column_names, F.coalesce(operation == "DELETE", F.lit(False)).alias("deleted"))
+    ended = F.struct(metadata_field, *[(F.col("_tm_old") if n == key else F.lit(None).cast(t)).alias(n) for n, t in spec.columns],
+                     F.lit(True).alias("deleted"))
+    moved = (operation == "UPDATE") & (F.col("_tm_old") != F.col(key))
+    return rows.select(F.inline(F.array_compact(F.array(own, F.when(moved, ended)))))
 
 
 def flatten_envelope(df: DataFrame, metadata_names: Sequence[str], data_names: Sequence[str],

@@ -15,6 +15,7 @@ from tidemark.functions import envelopes as E
 from tidemark.functions.merge import register_merge_function as _register_merge
 from tidemark.functions.timeutil import utc_instant
 from tidemark.operators import history as H
+from tidemark.operators.capture import record_json
 from tidemark.operators import reconstruct as R
 from tidemark.session import new_work_dir, read_table, spread
 from tidemark.spec import TableSpec, specs_from_registry
@@ -159,15 +160,10 @@ def store_sales_snapshot_diff(spark: SparkSession, tables_dir: str,
                               old_at: str = DIFF_OLD_AT, new_at: str = DIFF_NEW_AT) -> DataFrame:
     """Rows inserted, changed or deleted between two instants, with images."""
     s, _, merged = _merged(spark, tables_dir)
-    cols = s.column_names
-    old = R.snapshot(merged, s, at=utc_instant(old_at))
-    new = R.snapshot(merged, s, at=utc_instant(new_at))
-    diff = H.snapshot_diff(old, new, s.keys, cols)
-
-    def as_json(c):
-        return F.when(F.col(c).isNotNull(), F.to_json(F.col(c), {"ignoreNullFields": "false"}))
-
-    return diff.select(*s.keys, "op_type", as_json("before").alias("before"), as_json("after").alias("after"))
+    diff = H.changes_between(merged.filter(~R.key_missing(s.keys)), s.keys, "MD_op_ts", R.version_tiebreak(),
+                             F.col("MD_op_type"), s.column_names, utc_instant(old_at), utc_instant(new_at))
+    return diff.select(*s.keys, "op_type", record_json(F.col("before")).alias("before"),
+                       record_json(F.col("after")).alias("after"))
 
 
 def register_cdc_views(spark: SparkSession, tables_dir: str, prefix: str = "store_sales") -> DataFrame:

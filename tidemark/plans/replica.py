@@ -7,8 +7,10 @@ publish_ts, attributes) and ``table_registry``.  Source tables live in the
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions import envelopes as E
@@ -16,6 +18,7 @@ from tidemark.functions import jsonval as J
 from tidemark.functions.timeutil import seconds_between, utc_date, utc_instant
 from tidemark.operators.components import connected_components
 from tidemark.operators import history as H
+from tidemark.operators.capture import record_json
 from tidemark.operators import replicate as RP
 from tidemark.operators import shaping as SH
 from tidemark.session import new_work_dir, read_table, spread
@@ -31,6 +34,9 @@ ADDRESS = "customer_address"
 ADDRESS_SOURCE = "retail.customer_address"
 METADATA_FIELD = "md"
 SNAPSHOT_AT = "2024-03-01 00:00:00"
+# When the first two full copies of the source table were taken.
+SEED_AT = "2024-01-31 23:00:00"
+DIFF_NEW_AT = "2024-02-29 23:00:00"
 
 
 def _specs(spark: SparkSession, tables_dir: str) -> dict[str, TableSpec]:
@@ -188,26 +194,23 @@ def replica_address_snapshot_as_of(spark: SparkSession, tables_dir: str, at: str
                              delete_ops=("DELETE",))
 
 
-def materialize_replica_addresses(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Apply address events from the stream to a stored current-state table."""
+def _maintain_addresses(spark: SparkSession, tables_dir: str, name: str, start: DataFrame, start_at: Column,
+                        changes: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Store ``start`` as the current addresses as of ``start_at``, and apply to it what
+    ``changes`` makes of each batch of classified messages: rows with ``md`` and ``deleted``."""
     specs = _specs(spark, tables_dir)
     s = specs[ADDRESS]
-    work = new_work_dir(spark, "materialize_replica_addresses")
+    keys, cols = list(s.keys), s.column_names
+    work = new_work_dir(spark, name)
     state = work + "/state"
-    cols = s.column_names
-    empty = spark.createDataFrame([], s.ddl())
-    version0 = [F.col("md.TimeStamp"), F.length("md.idstring"), F.col("md.idstring")]
-    schema = M.write_state(M.initial_state(empty.withColumn("md", F.lit(None).cast(E.METADATA_DDL)),
-                                  ["ca_address_sk"], cols, version0), state)
+    schema = M.write_state(M.initial_state(start.select(cols), keys, cols, [start_at, F.lit(0), F.lit("")]), state)
     stream = jobs.read_table_stream(spark, tables_dir, "replica_messages", _messages(spark, tables_dir).schema)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        c = RP.classify_events(E.decode_metadata_envelope(spread(batch)), specs, SOURCE_SCHEMA)
-        rows = RP.rows_for(c, s, metadata_field=METADATA_FIELD).filter(F.col("md.TimeStamp").isNotNull())
+        rows = changes(RP.classify_events(E.decode_metadata_envelope(spread(batch)), specs, SOURCE_SCHEMA))
         rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            M.apply_changes(spark, rows, state, schema, ["ca_address_sk"], cols, version0,
-                            F.coalesce(F.col("md.OperationName") == "DELETE", F.lit(False)))
+            M.apply_changes(spark, rows, state, schema, keys, cols, [F.col("md.TimeStamp"), *event_tiebreak()], F.col("deleted"))
         finally:
             rows.unpersist()
 
@@ -215,6 +218,62 @@ def materialize_replica_addresses(spark: SparkSession, tables_dir: str) -> DataF
     return M.current_rows(spark, state, schema, cols)
 
 
+def materialize_replica_addresses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Apply address events from the stream to a stored current-state table."""
+    s = _specs(spark, tables_dir)[ADDRESS]
+
+    def changes(classified: DataFrame) -> DataFrame:
+        rows = RP.rows_for(classified, s, metadata_field=METADATA_FIELD).filter(F.col("md.TimeStamp").isNotNull())
+        return rows.withColumn("deleted", F.coalesce(F.col("md.OperationName") == "DELETE", F.lit(False)))
+
+    return _maintain_addresses(spark, tables_dir, "materialize_replica_addresses", spark.createDataFrame([], s.ddl()),
+                               F.lit(None).cast("timestamp"), changes)
+
+
+def apply_key_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current addresses, none of them under a key that an update gave up."""
+    s = _specs(spark, tables_dir)[ADDRESS]
+    changes = RP.changes_with_given_up_keys(classified(spark, tables_dir), s, METADATA_FIELD)
+    return H.latest_versions(changes.withColumn("op_time", F.col("md.TimeStamp")), s.keys, "op_time", event_tiebreak(),
+                             F.when(F.col("deleted"), F.lit("D")), s.column_names)
+
+
+def source_copy(spark: SparkSession, tables_dir: str, at: str) -> DataFrame:
+    """The full copy of the source table taken at an instant, in the replica's types."""
+    s = _specs(spark, tables_dir)[ADDRESS]
+    copy = read_table(spark, tables_dir, "address_snapshots").filter(F.col("taken_at") == utc_instant(at))
+    return copy.select(*[F.col(n).cast(t).alias(n) for n, t in s.columns])
+
+
+def seed_address_replica(spark: SparkSession, tables_dir: str, at: str = SEED_AT) -> DataFrame:
+    """Start the current addresses from a full copy of the source table and apply the
+    later events to it, key changes included.
+
+    The copy holds the effect of every event up to its instant, so those are skipped; what
+    the stream delivers late or again is put in order by event time.
+    """
+    s = _specs(spark, tables_dir)[ADDRESS]
+
+    def changes(classified: DataFrame) -> DataFrame:
+        rows = RP.changes_with_given_up_keys(classified, s, METADATA_FIELD)
+        return rows.filter(F.col("md.TimeStamp") > utc_instant(at))
+
+    return _maintain_addresses(spark, tables_dir, "seed_address_replica", source_copy(spark, tables_dir, at),
+                               utc_instant(at), changes)
+
+
+def replica_address_snapshot_diff(spark: SparkSession, tables_dir: str, old_at: str = SEED_AT,
+                                  new_at: str = DIFF_NEW_AT) -> DataFrame:
+    """Addresses that differ between two instants of the replica, in the form of
+    captured changes."""
+    s = _specs(spark, tables_dir)[ADDRESS]
+    events = address_events(spark, tables_dir).withColumn("op_time", F.col("md.TimeStamp"))
+    diff = H.changes_between(events, s.keys, "op_time", event_tiebreak(), F.col("md.OperationName"), s.column_names,
+                             utc_instant(old_at), utc_instant(new_at), delete_ops=("DELETE",))
+    return diff.select(F.lit(s.source_name).alias("table"), "op_type", utc_instant(new_at).alias("op_ts"), *s.keys,
+                       record_json(F.col("before")).alias("before"), record_json(F.col("after")).alias("after"))
+
+
 def key_change_lineage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every address key in a key-changing update, mapped to the smallest key
     of its identity (connected component) and the identity's size."""
@@ -280,11 +339,8 @@ def replica_drift(spark: SparkSession, tables_dir: str, at: str = DRIFT_AT) -> D
     """
     s = _specs(spark, tables_dir)[ADDRESS]
     cols = s.column_names
-    types = dict(s.columns)
     replicated = replica_address_snapshot_as_of(spark, tables_dir, at=at)
-    source = read_table(spark, tables_dir, "address_snapshots").filter(F.col("taken_at") == utc_instant(at))
-    source = source.select(*[F.col(c).cast(types[c]).alias(c) for c in cols])
-    diff = H.snapshot_diff(source, replicated, ["ca_address_sk"], cols)
+    diff = H.snapshot_diff(source_copy(spark, tables_dir, at), replicated, ["ca_address_sk"], cols)
     status = F.when(F.col("op_type") == "I", F.lit("extra")).when(F.col("op_type") == "D", F.lit("missing")) \
         .otherwise(F.lit("differs"))
 
