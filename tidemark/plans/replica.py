@@ -26,6 +26,7 @@ from tidemark.sinks.tables import create_database, create_stream_table
 from tidemark.spec import TableSpec, specs_from_registry
 from tidemark.streaming import jobs
 from tidemark.streaming import materialize as M
+from tidemark.streaming import replay as RY
 from tidemark.streaming import replicate as RS
 
 SOURCE_SCHEMA = "retail"
@@ -106,8 +107,12 @@ def replicate_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     Destination tables are created first (as a deployment would); the stream
     only appends.  Rejects go to their own table.  Returns the address table.
     """
+    return spark.table(_replicated(spark, tables_dir, new_work_dir(spark, "replicate_tables"))[0][ADDRESS])
+
+
+def _replicated(spark: SparkSession, tables_dir: str, work: str) -> tuple[dict[str, str], str]:
+    """Run the replication below ``work``; its tables by destination, and its rejects."""
     specs = _specs(spark, tables_dir)
-    work = new_work_dir(spark, "replicate_tables")
     db = create_database(spark, work + "/warehouse")
     tables = {name: f"{db}.{name}" for name in specs}
     for name, s in specs.items():
@@ -118,7 +123,29 @@ def replicate_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     q = RS.replicate_stream(stream, tables, specs, rejects, work + "/checkpoint", SOURCE_SCHEMA,
                             available_now=True)
     jobs.await_all([q])
-    return spark.table(tables[ADDRESS])
+    return tables, rejects
+
+
+AUDIT_TRAIL = TableSpec("audit_trail", "retail.audit_trail", ("id",), (("id", "BIGINT"), ("note", "STRING")))
+
+
+def replay_rejects(spark: SparkSession, tables_dir: str, added: TableSpec = AUDIT_TRAIL) -> DataFrame:
+    """Replicate, register a table that was missing, and replay the stored rejects.
+
+    One row per reject with its ``message_id``, whether it was ``recovered``, and its
+    values in the new table."""
+    work = new_work_dir(spark, "replay_rejects")
+    tables, rejects = _replicated(spark, tables_dir, work)
+    db = rejects.split(".")[0]
+    tables[added.name], recovered = f"{db}.{added.name}", f"{db}.recovered_messages"
+    create_stream_table(spark, tables[added.name], added.ddl(), f"{work}/{added.name}")
+    create_stream_table(spark, recovered, RY.RECOVERED_DDL, work + "/recovered")
+    specs = _specs(spark, tables_dir) | {added.name: added}
+    found = RY.replay_rejects(spark, rejects, recovered, tables, specs, work + "/replays", SOURCE_SCHEMA)
+    values = RP.rows_for(found, added, keep=["message_id"]).withColumn("recovered", F.lit(True))
+    rest = found.filter((F.col("status") != "written") | (F.col("destination") != added.name)).select(
+        "message_id", F.lit(False).alias("recovered"))
+    return values.unionByName(rest, allowMissingColumns=True).select("message_id", "recovered", *added.column_names)
 
 
 def shape_address_stream(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -96,13 +96,20 @@ def create_stream_table(spark: SparkSession, name: str, ddl: str, location: str
 
 def append_batch(df: DataFrame, name: str, batch: str) -> None:
     """Write a batch to a table of :func:`create_stream_table`.  Writing a batch of the same
-    name again replaces it, so that a replay adds nothing, wherever a run stopped."""
-    spark = df.sparkSession
-    split = [c.name for c in spark.catalog.listColumns(f"{name}_rows") if c.isPartition and c.name != BATCH]
-    inner = "".join(f", `{c}`" for c in split)
-    rows = aligned(df, name)
-    rows = rows.select(*[f"`{c}`" for c in rows.columns if c not in split], *[f"`{c}`" for c in split])
-    spark.sql(f"INSERT OVERWRITE TABLE {name}_rows PARTITION ({BATCH} = '{batch}'{inner}) SELECT * FROM {{rows}}", rows=rows)
+    name again replaces it, so that a replay adds nothing, wherever a run stopped.
+
+    Only partitions that receive rows are replaced.  Spark prepares them aside, so several
+    streams can write to one table at a time.
+    """
+    conf, mode = df.sparkSession.conf, "spark.sql.sources.partitionOverwriteMode"
+    stored = df.sparkSession.table(f"{name}_rows").columns
+    rows = aligned(df, name).withColumn(BATCH, F.lit(batch)).select(*[f"`{c}`" for c in stored])
+    before = conf.get(mode)
+    conf.set(mode, "dynamic")
+    try:
+        rows.write.insertInto(f"{name}_rows", overwrite=True)
+    finally:
+        conf.set(mode, before)
 
 
 class BatchLedger:

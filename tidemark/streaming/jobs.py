@@ -23,6 +23,12 @@ from tidemark.sinks.tables import BatchLedger
 DEFAULT_INTERVAL = "10 seconds"
 
 
+def table_pattern(folder: str, name: str) -> str:
+    """The path of a table for a stream to read.  A plain path must be a folder; a
+    pattern may match a file as well."""
+    return f"{folder.rstrip('/')}/{name}.parque[t]"
+
+
 def read_table_stream(spark: SparkSession, folder: str, name: str, schema,
                       max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream the table ``<folder>/<name>.parquet``, one file or a folder of
@@ -31,8 +37,7 @@ def read_table_stream(spark: SparkSession, folder: str, name: str, schema,
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    # A plain path must be a folder; a pattern may match a file as well.
-    return reader.parquet(f"{folder.rstrip('/')}/{name}.parque[t]")
+    return reader.parquet(table_pattern(folder, name))
 
 
 def read_keyed_stream(spark: SparkSession, fmt: str, options: dict[str, str],
