@@ -14,6 +14,7 @@ from tidemark.functions.timeutil import utc_instant
 from tidemark.operators import history as H
 from tidemark.operators import reconstruct as R
 from tidemark.operators.asof import join_as_of
+from tidemark.operators.bitemporal import known_history
 from tidemark.plans import audits as A
 from tidemark.plans import changelog as C
 from tidemark.plans import replica
@@ -21,18 +22,27 @@ from tidemark.session import read_table, spread
 from tidemark.sources import files as S
 from tidemark.sources.tpcds import ALL_TABLES
 
+MESSAGE = ["feed_partition", "feed_offset"]
+
 
 def arrived_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """STORE_SALES versions with their ``arrival_ts`` and message id, each message
-    once; the baseline arrived at 1900-01-01, before all of them."""
+    """STORE_SALES versions with their ``arrival_ts`` and message id, repeats kept; the
+    baseline arrived at 1900-01-01, before all messages."""
     s = C.spec(spark, tables_dir, "store_sales")
-    message = ["feed_partition", "feed_offset"]
     log = A.arrivals(spark, tables_dir)
-    changes = R.typed_changes(log, s, extra=["arrival_ts", *message]).filter("ERROR IS NULL").drop("ERROR")
+    changes = R.typed_changes(log, s, extra=["arrival_ts", *MESSAGE]).filter("ERROR IS NULL").drop("ERROR")
     baseline = H.stamp_baseline(R.conform_baseline(read_table(spark, tables_dir, "store_sales"), s)).select(
-        "*", F.col("MD_op_ts").alias("arrival_ts"), *[F.lit(-1).alias(c) for c in message])
-    both = changes.unionByName(baseline).filter(~R.key_missing(s.keys))
-    return both.dropDuplicates([*s.keys, "MD_op_ts", "MD_pos", "arrival_ts", *message])
+        "*", F.col("MD_op_ts").alias("arrival_ts"), *[F.lit(-1).alias(c) for c in MESSAGE])
+    return changes.unionByName(baseline).filter(~R.key_missing(s.keys))
+
+
+def bitemporal_sales_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which version of a sales row was believed valid for which period, and when."""
+    s = C.spec(spark, tables_dir, "store_sales")
+    versions = arrived_versions(spark, tables_dir).drop(*MESSAGE)
+    known = known_history(versions, s.keys, "MD_op_ts", R.version_tiebreak(), "arrival_ts")
+    return known.select(*s.column_names, *R.MD_COLUMNS, F.col("MD_op_ts").alias("validity_start"), "validity_end",
+                        H.flag_deleted(F.col("MD_op_type")).alias("deleted"), "known_from", "known_to")
 
 
 def restated_daily_sales(spark: SparkSession, tables_dir: str, first: str = A.SERIES_FIRST_DAY,
@@ -48,8 +58,8 @@ def restated_daily_sales(spark: SparkSession, tables_dir: str, first: str = A.SE
     n_days = A.span_days(first, last)
     known = A.closing_index(F.greatest("MD_op_ts", "arrival_ts"), first, n_days)
     order = [F.col("MD_op_ts"), *R.version_tiebreak(), F.col("arrival_ts"), F.col("feed_partition"), F.col("feed_offset")]
-    versions = H.suffix_min(arrived_versions(spark, tables_dir).withColumn("known", known), s.keys, order,
-                            F.col("MD_op_ts"), F.col("known"))
+    once = arrived_versions(spark, tables_dir).dropDuplicates([*s.keys, "MD_op_ts", "MD_pos", "arrival_ts", *MESSAGE])
+    versions = H.suffix_min(once.withColumn("known", known), s.keys, order, F.col("MD_op_ts"), F.col("known"))
     live = versions.filter(~H.flag_deleted(F.col("MD_op_type")))
     until = F.greatest("known", F.coalesce("_tm_later_min", F.lit(n_days)))
     then = A.live_per_day(live, F.col("known"), until, first, n_days)
