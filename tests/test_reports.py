@@ -38,7 +38,7 @@ def _check_quantiles(result, delays):
 
 def test_replication_latency_ranks(spark, data_dir):
     tables = str(data_dir / "sf0.01")
-    log = audits._accepted(spark, tables)
+    log = audits.arrivals(spark, tables)
     delays = log.select("table", utc_date(F.col("op_ts")).alias("day"),
                         seconds_between(F.col("arrival_ts"), F.col("op_ts")).alias("delay")).collect()
     _check_quantiles(audits.replication_latency_quantiles(spark, tables), delays)
