@@ -99,7 +99,7 @@ def round_parts(rows: DataFrame, group_rows: int = GROUP_ROWS) -> DataFrame:
 
 
 def mix_sources(docs: DataFrame, weights: list[float], share: float = 1.5, most: int = 2,
-                key: str = "doc_id", source: str = "source", text: str = "text") -> DataFrame:
+                key: str = "doc_id", source: str = "source", text: str = "text", keep: list[str] | None = None) -> DataFrame:
     """Choose how often the mix repeats each document.
 
     Returns key, ``source``, ``size`` (words), ``source_size``, ``target`` and
@@ -108,9 +108,12 @@ def mix_sources(docs: DataFrame, weights: list[float], share: float = 1.5, most:
     over source_size; its whole part is certain and the fraction is rounded by
     :func:`round_parts`.  Draws depend on key, source and size only, so reruns
     agree.  A null text has no words and nothing is taken from it; null is a
-    source of its own; repeated rows are rounded one by one.
+    source of its own; repeated rows are rounded one by one.  Columns in ``keep``
+    come along.
     """
+    kept = {name: f"keep{i}" for i, name in enumerate(keep or [])}
     sized = stored(docs.select(
+        *[F.col(name).alias(held) for name, held in kept.items()],
         F.monotonically_increasing_id().alias("id"), F.col(key).alias("doc"), F.col(source).alias("source"),
         F.coalesce(F.regexp_count(F.col(text), F.lit(WORD)), F.lit(0)).cast("long").alias("size")), "mixing")
     targets = source_targets(sized, weights, share, most).withColumnRenamed("source", "of")
@@ -125,4 +128,5 @@ def mix_sources(docs: DataFrame, weights: list[float], share: float = 1.5, most:
     whole = F.when(F.col("picked").isNull(), F.round("copies")).otherwise(F.floor("copies") + F.col("picked").cast("int"))
     return (rated.join(picked, F.col("id") == F.col("row"), "left")
             .select(F.col("doc").alias(key), F.col("source"), "size", "source_size", "target",
-                    (whole * F.col("size")).cast("long").alias("taken")))
+                    (whole * F.col("size")).cast("long").alias("taken"),
+                    *[F.col(held).alias(name) for name, held in kept.items()]))
