@@ -200,6 +200,38 @@ def test_neighbours_in_a_larger_table_are_complete(spark):
     assert {(r.query_id, r.vec_id) for r in found} == best
 
 
+def test_hashed_neighbours_find_nearly_all_and_score_them_exactly(spark):
+    rng = np.random.default_rng(8)
+    vectors = rng.normal(size=(5_000, 64)).astype(np.float32)
+    vectors[2_000:4_000] = vectors[0] + 0.01 * rng.normal(size=(2_000, 64))  # one crowded bucket
+    table = spark.createDataFrame(pa.table({"vec_id": np.arange(5_000), "embedding": list(vectors)}))
+    is_query = F.col("vec_id") % 50 == 0
+    best = {(r.query_id, r.vec_id): r.score for r in neighbours.nearest_neighbours(table, is_query).collect()}
+    found = neighbours.hashed_neighbours(table, is_query).collect()
+    assert sorted((r.query_id, r["rank"]) for r in found) == [(q, n) for q in range(0, 5_000, 50) for n in range(1, 6)]
+    assert sum(best.get((r.query_id, r.vec_id)) == r.score for r in found) >= 0.95 * len(best)
+    unit = vectors.astype(float) / np.linalg.norm(vectors.astype(float), axis=1, keepdims=True)
+    assert all(r.score == pytest.approx(unit[r.query_id] @ unit[r.vec_id], abs=1e-12) for r in found)
+
+
+def test_hashed_neighbours_split_large_buckets_alike(spark, monkeypatch):
+    vectors = np.random.default_rng(9).normal(size=(600, 8))
+    table = spark.createDataFrame(pa.table({"vec_id": np.arange(600), "embedding": list(vectors)}))
+    whole = neighbours.hashed_neighbours(table, F.col("vec_id") % 3 == 0).collect()
+    monkeypatch.setattr(neighbours, "GROUP_ROWS", 16)
+    assert sorted(neighbours.hashed_neighbours(table, F.col("vec_id") % 3 == 0).collect()) == sorted(whole)
+
+
+def test_hashed_neighbours_in_a_tiny_table_are_all_others(spark):
+    made = [(1, [1.0, 0.0]), (2, [-1.0, 0.0]), (3, [0.0, 2.0]), (3, [0.0, 2.0]), (4, [0.0, 2.0]), (5, None), (6, [0.0, 0.0]),
+            (7, [None, 1.0]), (8, [float("inf"), 1.0]), (None, [1.0, 1.0])]
+    df = spark.createDataFrame(made, "vec_id long, embedding array<double>")
+    found = neighbours.hashed_neighbours(df, F.lit(True)).collect()
+    assert {q: [r.vec_id for r in sorted(found, key=lambda r: r["rank"]) if r.query_id == q] for q in range(1, 9)} == {
+        1: [3, 4, 2], 2: [3, 4, 1], 3: [4, 1, 2], 4: [3, 1, 2], 5: [], 6: [], 7: [], 8: []}
+    assert neighbours.hashed_neighbours(df.filter("false"), F.lit(True)).count() == 0
+
+
 def _labelled(spark, n=600):
     """Made-up texts in two alphabets; some hold made-up bad words."""
     rnd, out = random.Random(5), []

@@ -48,9 +48,9 @@ def identify_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def nearest_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The 5 nearest vectors of every 50th vector."""
+    """The 5 nearest vectors of every 50th vector, found by hashing."""
     vectors = read_table(spark, tables_dir, "embeddings")
-    return neighbours.nearest_neighbours(vectors, F.col("vec_id") % 50 == 0)
+    return neighbours.hashed_neighbours(vectors, F.col("vec_id") % 50 == 0)
 
 
 def fingerprint_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
