@@ -39,27 +39,48 @@ def word_tokenizer(path: str) -> WordTokenizer:
 class WordTokenizer:
     """Token ids of whole texts as little-endian 32-bit integers.
 
-    For vocabularies whose pre-tokens never hold a space: words between spaces
-    are then encoded once each and kept in a bounded cache.  New words are
-    encoded many at a time, with a mark of known id between them.
+    For vocabularies whose pre-tokens never hold a space and never mix letters
+    with signs: words between spaces are then encoded once each and kept in a
+    bounded cache.  New words are encoded many at a time.  Where each is one
+    run of letters, the tokens that end a run tell them apart; other words have
+    a mark of known id between them.
     """
 
     MARK = "|"
+    RUN_END = "</w>"
+    #: Signs that often follow a word; the word itself is then encoded without.
+    SIGNS = ",."
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on each core
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
+        vocabulary = self.tokenizer.get_vocab()
+        self.ends_run = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ends_run[[i for token, i in vocabulary.items() if token.endswith(self.RUN_END)]] = True
         (self.mark,) = self._ids([self.MARK])[0]
+        self.signs = {sign: self._ids([sign])[0].tobytes() for sign in self.SIGNS}
         self.known: dict[str, bytes] = {}
 
     def _ids(self, texts: list[str]) -> list[np.ndarray]:
         return [np.array(e.ids, "<u4") for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def _learn(self, words: list[str]) -> None:
-        if len(self.known) + len(words) > CACHE_ENTRIES:
-            self.known.clear()
+    def _learn_runs(self, words: list[str]) -> list[str]:
+        """Learn words of letters; returns those that turn out to be several
+        runs once normalised."""
+        left = []
+        groups = [words[at : at + 100] for at in range(0, len(words), 100)]
+        for group, ids in zip(groups, self._ids([" ".join(g) for g in groups]), strict=True):
+            ends = (4 * (np.flatnonzero(self.ends_run[ids]) + 1)).tolist()
+            if len(ends) == len(group):
+                coded = ids.tobytes()
+                self.known.update(zip(group, map(coded.__getitem__, map(slice, [0, *ends], ends))))
+            else:
+                left += group
+        return left
+
+    def _learn_marked(self, words: list[str]) -> None:
         plain = [w for w in words if self.MARK not in w]
         groups = [plain[at : at + 100] for at in range(0, len(plain), 100)]
         for group, ids in zip(groups, self._ids([f" {self.MARK} ".join(g) for g in groups]), strict=True):
@@ -70,6 +91,17 @@ class WordTokenizer:
         marked = [w for w in words if self.MARK in w]
         self.known.update(zip(marked, (ids.tobytes() for ids in self._ids(marked)), strict=True))
 
+    def _learn(self, words: list[str]) -> None:
+        if len(self.known) + len(words) > CACHE_ENTRIES:
+            self.known.clear()
+        # A letter beyond ASCII can end in a combining mark, which joins the sign.
+        signed = [w for w in words if w[-1:] in self.signs and w[:-1].isalpha() and w[-2].isascii()]
+        runs = {w for w in words if w.isalpha()}
+        runs.update(w for w in (w[:-1] for w in signed) if w not in self.known)
+        others = set(words).difference(runs, signed)
+        self._learn_marked([*others, *self._learn_runs(list(runs))])
+        self.known.update((w, self.known[w[:-1]] + self.signs[w[-1]]) for w in signed)
+
     def encode(self, texts: list[str]) -> list[bytes]:
         words: list[str] = []
         ends = [0]
