@@ -45,10 +45,12 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
 
 
 def mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Repeat or drop documents so that sources have their target weights."""
-    copies = (mix_sources(docs, SOURCE_WEIGHTS).filter("taken > 0")
-              .groupBy("doc_id").agg(F.max((F.col("taken") / F.col("size")).cast("int")).alias("copies")))
-    return (docs.join(copies, "doc_id").withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
+    """Repeat or drop documents so that sources have their target weights.  Rows
+    that share an id, or have none, are documents of their own."""
+    docs = stored(docs.withColumn("row", F.monotonically_increasing_id()), "numbered", compression="zstd")
+    copies = (mix_sources(docs, SOURCE_WEIGHTS, keep=["row"]).filter("taken > 0")
+              .select("row", (F.col("taken") / F.col("size")).cast("int").alias("copies")))
+    return (docs.join(copies, "row").withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
             .select(COLUMNS))
 
 
