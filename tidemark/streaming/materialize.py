@@ -16,9 +16,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.operators import reconstruct as R
+from tidemark.spec import TableSpec
+
 DEFAULT_BUCKETS = 64
 # Rows per hash bucket aimed at when sizing the table from its baseline.
 ROWS_PER_BUCKET = 2_000_000
@@ -98,3 +102,28 @@ def apply_changes(spark: SparkSession, changes: DataFrame, path: str, schema, ke
 def current_rows(spark: SparkSession, path: str, schema, columns: Sequence[str]) -> DataFrame:
     """The visible table: live rows of the stored state."""
     return read_state(spark, path, schema).filter(~F.col("_tm_deleted")).select(*columns)
+
+
+class MaintainedTable:
+    """The current rows of one declared table: its baseline, stored at ``path`` and
+    kept up to date from change-log rows."""
+
+    def __init__(self, spark: SparkSession, baseline: DataFrame, spec: TableSpec, path: str):
+        self._spark, self._spec, self._path = spark, spec, path
+        self._buckets = buckets_for(baseline.count())
+        version = [F.timestamp_micros(F.lit(-2208988800000000)), F.lit(0), F.lit("")]
+        first = initial_state(R.conform_baseline(baseline, spec), spec.keys, spec.column_names, version, self._buckets)
+        self._schema = write_state(first, path)
+
+    def apply(self, log: DataFrame) -> None:
+        """Apply change-log rows of any table; those of others and unreadable ones are skipped."""
+        changes = R.typed_changes(log, self._spec).filter(F.col("ERROR").isNull()).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            apply_changes(self._spark, changes, self._path, self._schema, self._spec.keys, self._spec.column_names,
+                          [F.col("MD_op_ts"), F.length("MD_pos"), F.col("MD_pos")],
+                          F.coalesce(F.col("MD_op_type") == "D", F.lit(False)), self._buckets)
+        finally:
+            changes.unpersist()
+
+    def rows(self) -> DataFrame:
+        return current_rows(self._spark, self._path, self._schema, self._spec.column_names)
