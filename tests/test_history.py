@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import time
 from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import functions as F
@@ -150,6 +151,24 @@ def test_split_hot_keys_give_same_suffix_min(spark):
         assert got == (min(later) if later else None)
 
 
+def test_later_minimum_of_a_busy_key_takes_time_in_proportion(spark):
+    n = 40_000
+    df = spark.range(n, numPartitions=4).select(
+        F.lit(7).alias("k"), F.timestamp_micros("id").alias("ts"), (F.col("id") * 7919 % n).alias("val"))
+    started = time.monotonic()
+    out = H.suffix_min(df, ["k"], [F.col("ts")], F.col("ts"), F.col("val"))
+    got = [r["_tm_later_min"] for r in out.orderBy("ts").select("_tm_later_min").collect()]
+    taken = time.monotonic() - started
+    expected, least = [], None
+    for i in reversed(range(n)):
+        expected.append(least)
+        value = i * 7919 % n
+        least = value if least is None else min(least, value)
+    assert got == expected[::-1]
+    # Comparing every pair of these changes takes minutes.
+    assert taken < 45
+
+
 def test_exact_intervals_never_overlap(spark):
     df = _random_versions(spark, seed=3)
     hist = H.build_history(df, ["k"], "ts", [F.length("pos"), F.col("pos")], F.col("op"), split_rows=5)

@@ -26,7 +26,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tidemark.functions.timeutil import utc_instant
@@ -214,6 +214,16 @@ def bucketize(df: DataFrame, keys: Sequence[str], ts: Column, split_rows: int,
     return (out, True) if with_flag else out
 
 
+def _later_rows(group: Sequence[str], order: Sequence[str]) -> WindowSpec:
+    """The rows of a group that come later in ``order``.
+
+    They are taken from the end, because a frame that grows from row to row is
+    aggregated as it goes, while one that shrinks is aggregated anew for every row.
+    """
+    backwards = [F.col(c).desc_nulls_last() for c in order]
+    return Window.partitionBy(*group).orderBy(*backwards).rowsBetween(Window.unboundedPreceding, -1)
+
+
 def suffix_min(df: DataFrame, keys: Sequence[str], order: Sequence[Column], ts: Column, value: Column,
                split_rows: int | None = DEFAULT_SPLIT_ROWS, materialize: bool = True) -> DataFrame:
     """Per row, the smallest ``value`` among rows of its key that come
@@ -234,13 +244,13 @@ def suffix_min(df: DataFrame, keys: Sequence[str], order: Sequence[Column], ts:
         groups, any_hot = bucketize(groups, keys, F.col("_tm_ts"), split_rows, with_flag=True)
     else:
         groups = groups.withColumn("_tm_bucket", F.lit(0)).withColumn("_tm_hot", F.lit(False))
-    w = Window.partitionBy(*keys, "_tm_bucket").orderBy(*onames).rowsBetween(1, Window.unboundedFollowing)
+    w = _later_rows([*keys, "_tm_bucket"], onames)
     inner = groups.select(*keys, *onames, "_tm_bucket", F.min("_tm_gmin").over(w).alias("_tm_in"))
     if not any_hot:
         combined = inner.select(*keys, *onames, F.col("_tm_in").alias("_tm_later_min"))
         return base.join(combined, [*keys, *onames]).drop(*onames, "_tm_ts", "_tm_val")
     per_bucket = groups.filter("_tm_hot").groupBy(*keys, "_tm_bucket").agg(F.min("_tm_gmin").alias("_tm_bmin"))
-    w2 = Window.partitionBy(*keys).orderBy("_tm_bucket").rowsBetween(1, Window.unboundedFollowing)
+    w2 = _later_rows(keys, ["_tm_bucket"])
     later = per_bucket.select(*keys, "_tm_bucket", F.min("_tm_bmin").over(w2).alias("_tm_later_b"))
     combined = inner.join(later, [*keys, "_tm_bucket"], "left").select(
         *keys, *onames, F.least("_tm_in", "_tm_later_b").alias("_tm_later_min"))
