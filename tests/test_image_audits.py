@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from compare import assert_same_as_sql
+from tidemark.functions import envelopes as E
 from tidemark.operators import reconstruct as R
 from tidemark.operators.asof import join_as_of
 from tidemark.plans import audits, changelog, quality, replica, reports
@@ -95,6 +96,13 @@ def test_restated_days(spark, tables):
         "versions": reports.arrived_versions(spark, tables), "final": audits.daily_live_sales(spark, tables)})
 
 
+def test_restated_days_decode_the_feed_once(spark, data_dir, monkeypatch):
+    decoded, decode = [], E.decode_image_envelope
+    monkeypatch.setattr(E, "decode_image_envelope", lambda df, *names: decoded.append(df) or decode(df, *names))
+    reports.restated_daily_sales(spark, str(data_dir / "sf0.001"))
+    assert len(decoded) == 1
+
+
 def test_changes_with_address(spark, tables):
     sql = """
     SELECT c.SS_ITEM_SK, c.SS_TICKET_NUMBER, c.SS_ADDR_SK, c.SS_NET_PAID, c.MD_op_ts, c.MD_pos, c.MD_op_type,

@@ -135,7 +135,12 @@ def span_days(first: str, last: str) -> int:
 
 def daily_live_sales(spark: SparkSession, tables_dir: str, first: str = SERIES_FIRST_DAY,
                      last: str = SERIES_LAST_DAY) -> DataFrame:
-    """Live rows and net paid at the end of every UTC day of a span.
+    """Live rows and net paid at the end of every UTC day of a span."""
+    return live_from_history(C.store_sales_history(spark, tables_dir), first, last)
+
+
+def live_from_history(history: DataFrame, first: str, last: str) -> DataFrame:
+    """Live rows and net paid of an exact sales history at the end of every UTC day.
 
     Each exact-history version is live on a contiguous run of day-end
     instants, so it adds +1 (and its net paid) where the run starts and -1
@@ -143,7 +148,7 @@ def daily_live_sales(spark: SparkSession, tables_dir: str, first: str = SERIES_F
     pass instead of one snapshot per day.
     """
     n_days = span_days(first, last)
-    hist = C.store_sales_history(spark, tables_dir).filter(~F.col("deleted"))
+    hist = history.filter(~F.col("deleted"))
     start_i = closing_index(F.col("validity_start"), first, n_days)
     end_i = F.coalesce(closing_index(F.col("validity_end"), first, n_days), F.lit(n_days))
     return live_per_day(hist, start_i, end_i, first, n_days)

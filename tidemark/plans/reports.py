@@ -52,18 +52,21 @@ def restated_daily_sales(spark: SparkSession, tables_dir: str, first: str = A.SE
     A version counts at a day's end once it has both happened and arrived, until
     a later version of its row has.  So the day from which it counts and the
     earliest such day among later versions give its run of days, and one pass
-    serves all days.
+    serves all days.  Both series come from the same versions, read from the feed
+    once and stored with only the columns that they need.
     """
     s = C.spec(spark, tables_dir, "store_sales")
     n_days = A.span_days(first, last)
     known = A.closing_index(F.greatest("MD_op_ts", "arrival_ts"), first, n_days)
     order = [F.col("MD_op_ts"), *R.version_tiebreak(), F.col("arrival_ts"), F.col("feed_partition"), F.col("feed_offset")]
-    once = arrived_versions(spark, tables_dir).dropDuplicates([*s.keys, "MD_op_ts", "MD_pos", "arrival_ts", *MESSAGE])
+    arrived = H.checkpointed(arrived_versions(spark, tables_dir).select(
+        *s.keys, "SS_NET_PAID", "MD_op_ts", "MD_pos", "MD_op_type", "arrival_ts", *MESSAGE))
+    once = arrived.dropDuplicates([*s.keys, "MD_op_ts", "MD_pos", "arrival_ts", *MESSAGE])
     versions = H.suffix_min(once.withColumn("known", known), s.keys, order, F.col("MD_op_ts"), F.col("known"))
     live = versions.filter(~H.flag_deleted(F.col("MD_op_type")))
     until = F.greatest("known", F.coalesce("_tm_later_min", F.lit(n_days)))
     then = A.live_per_day(live, F.col("known"), until, first, n_days)
-    now = A.daily_live_sales(spark, tables_dir, first, last)
+    now = A.live_from_history(R.history(arrived, s), first, last)
     return then.withColumnsRenamed({"live_rows": "first_live_rows", "net_paid": "first_net_paid"}).join(
         now.withColumnsRenamed({"live_rows": "final_live_rows", "net_paid": "final_net_paid"}), "day").select(
         "day", "first_live_rows", "final_live_rows", "first_net_paid", "final_net_paid")
