@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import time
 from collections import Counter
 
 import pytest
@@ -34,6 +35,22 @@ def test_every_belief_of_shuffled_arrivals(spark, split_rows):
     assert all(r.known_to is None or r.known_from < r.known_to for r in found)
 
 
+def test_beliefs_about_a_busy_row_take_time_in_proportion(spark):
+    """Every hundredth version arrives after the next one."""
+    n = 40_000
+    late = F.when(F.col("id") % 100 == 50, 15).otherwise(0)
+    df = spark.range(n, numPartitions=4).select(
+        F.lit(7).alias("k"), F.timestamp_micros(F.col("id") * 10).alias("op"),
+        F.timestamp_micros(F.col("id") * 10 + late).alias("arrived"))
+    started = time.monotonic()
+    beliefs = known_history(df, ["k"], "op", [], "arrived").groupBy("op").count().groupBy("count").agg(F.count("*"))
+    # The end of a version is unknown first, then the next one's start.  The version before a
+    # late one has both beliefs and a third; the late one and the last one have one.
+    assert {tuple(r) for r in beliefs.collect()} == {(1, n // 100 + 1), (2, n - n // 50 - 1), (3, n // 100)}
+    # Comparing every pair of these versions takes minutes.
+    assert time.monotonic() - started < 60
+
+
 def test_sales_beliefs(spark, data_dir):
     tables = str(data_dir / "sf0.001")
     found = reports.bitemporal_sales_history(spark, tables).cache()
