@@ -6,6 +6,7 @@ import hashlib
 import itertools
 import random
 import re
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -13,7 +14,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tidemark.llm import fingerprints, language, mixing, neighbours, packing, quality, repeats, sharding, shingles, toxicity
+from tidemark.llm import arrays, fingerprints, language, mixing, neighbours, packing, quality, repeats, sharding, shingles, toxicity
 from tidemark.llm.queries import tokenizer_path
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, size int, shard string, score string"
@@ -68,6 +69,23 @@ def test_near_duplicates_match_brute_force(docs, rows):
     assert found == {i: (len(s), root[i]) for i, s in sets.items()}
 
 
+def test_shared_n_grams_are_found_with_little_beside_them():
+    n, sets = 2_000_000, 1000
+    keys = arrays.mix(np.random.default_rng(1).integers(0, n, n).astype(np.uint64))
+    owner = np.repeat(np.arange(sets), n // sets)
+    blocks = pa.Table.from_pylist(list(arrays.blocks(np.arange(sets), owner, keys, 1)), schema=arrays.BLOCK_ARROW)
+    tracemalloc.start()
+    try:
+        found = shingles._repeated(blocks)
+        most = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    _, place, count = np.unique(np.unique(np.stack([keys, owner.astype(np.uint64)], 1), axis=0)[:, 0],
+                                return_inverse=True, return_counts=True)
+    assert sorted(found["shown"].to_pylist()) == sorted(count[place][count[place] > 1].tolist())
+    assert most < 6 * keys.nbytes
+
+
 @pytest.mark.parametrize("whole", [False, True])
 def test_repeats_match_brute_force(docs, rows, whole):
     found = {r.doc_id: r for r in repeats.remove_repeats(docs, whole_characters=whole, keep=["score"]).collect()}

@@ -18,6 +18,9 @@ PERCENT = 75
 #: N-grams of a document by which it looks for a centre.
 SKETCH = 8
 ROUNDS = 2
+#: N-grams that are sorted at a time, about.
+SORTED = 1 << 18
+REPEATED = pa.schema([("digest", pa.int64()), ("gram", pa.int64()), ("shown", pa.int32()), ("id", pa.int64()), ("size", pa.int64())])
 
 _BLANK = np.isin(np.arange(256), np.frombuffer(b" \t\n\x0b\x0c\r", np.uint8))
 _LOWER = np.arange(256, dtype=np.uint8)
@@ -76,8 +79,23 @@ def _shown(docs: DataFrame, fragments: int) -> DataFrame:
 
 def _repeated(table: pa.Table) -> pa.Table:
     """N-grams of one range that several sets have, with how many do; and the
-    facts that came along."""
+    facts that came along.  Part after part of the range is sorted, so that
+    little is held beside the n-grams themselves."""
     sets, keys = unblock(table)
+    parts = 1 + len(keys) // SORTED
+    place = (keys % np.uint64(parts)).astype(np.int32)
+    found = [_shared(sets[own], keys[own]) for own in (place == part for part in range(parts))]
+    del sets, keys, place
+    facts = np.concatenate([np.zeros((0, 3), np.int64), *(np.frombuffer(e, np.int64).reshape(-1, 3)
+                                                          for e in table["extra"].to_pylist() if e is not None)])
+    none = pa.nulls(len(facts))
+    return pa.concat_tables([*found, pa.Table.from_arrays(
+        [pa.array(facts[:, 2]), none.cast(pa.int64()), none.cast(pa.int32()), pa.array(facts[:, 0]), pa.array(facts[:, 1])],
+        schema=REPEATED)])
+
+
+def _shared(sets: np.ndarray, keys: np.ndarray) -> pa.Table:
+    """N-grams that several sets have, once for each set."""
     order = np.lexsort((sets, keys))
     sets, keys = sets[order], keys[order]
     new = np.ones(len(keys), bool)
@@ -87,16 +105,10 @@ def _repeated(table: pa.Table) -> pa.Table:
     count = np.diff(np.r_[first, len(keys)])
     many = np.repeat(count, count)
     keep = many > 1
-    facts = np.concatenate([np.zeros((0, 3), np.int64), *(np.frombuffer(e, np.int64).reshape(-1, 3)
-                                                          for e in table["extra"].to_pylist() if e is not None)])
-    columns = [(sets[keep], facts[:, 2]), (keys[keep].view(np.int64), None), (many[keep].astype(np.int32), None),
-               (None, facts[:, 0]), (None, facts[:, 1])]
-    kinds = [pa.int64(), pa.int64(), pa.int32(), pa.int64(), pa.int64()]
-    sizes = int(keep.sum()), len(facts)
+    none = pa.nulls(int(keep.sum()), pa.int64())
     return pa.Table.from_arrays(
-        [pa.chunked_array([pa.nulls(n, kind) if part is None else pa.array(part, kind)
-                           for part, n in zip(pair, sizes, strict=True)]) for pair, kind in zip(columns, kinds, strict=True)],
-        ["digest", "gram", "shown", "id", "size"])
+        [pa.array(sets[keep]), pa.array(keys[keep].view(np.int64)), pa.array(many[keep].astype(np.int32)), none, none],
+        schema=REPEATED)
 
 
 def _linked(pairs: DataFrame, segments: DataFrame, sizes: DataFrame) -> DataFrame:
