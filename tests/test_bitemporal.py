@@ -35,6 +35,17 @@ def test_every_belief_of_shuffled_arrivals(spark, split_rows):
     assert all(r.known_to is None or r.known_from < r.known_to for r in found)
 
 
+@pytest.mark.parametrize("split_rows", [2, 1000])
+def test_versions_without_a_tiebreak_are_kept(spark, split_rows):
+    """Made-up versions, the second of which arrives last."""
+    df = spark.createDataFrame([(1, 10, None, 10), (1, 20, None, 40), (1, 30, 5, 30)], "k INT, op INT, pos INT, arrived INT").select(
+        "k", F.timestamp_seconds("op").alias("op"), "pos", F.timestamp_seconds("arrived").alias("arrived"))
+    found = known_history(df, ["k"], "op", [F.col("pos")], "arrived", split_rows).select(
+        *[F.unix_seconds(c) for c in ("op", "validity_end", "known_from", "known_to")]).collect()
+    assert Counter(map(tuple, found)) == Counter([
+        (10, None, 10, 30), (10, 30, 30, 40), (10, 20, 40, None), (20, 30, 40, None), (30, None, 30, None)])
+
+
 def test_beliefs_about_a_busy_row_take_time_in_proportion(spark):
     """Every hundredth version arrives after the next one."""
     n = 40_000

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.operators import history as H
+from tidemark.session import stored
 
 
 def _neighbours_on_arrival(rows: DataFrame, keys: Sequence[str], order: Sequence[Column], ts: Column,
@@ -31,7 +32,7 @@ def _neighbours_on_arrival(rows: DataFrame, keys: Sequence[str], order: Sequence
     left = rows.select("*", F.struct(nothing.alias("seq")).alias("gap"), nothing.alias("edge"))
     group, settled = [*keys, "gap"], []
     while True:
-        seen = H.checkpointed(H.suffix_min(left, group, order, ts, F.col("seq"), split_rows, materialize=False))
+        seen = H.checkpointed(H.suffix_min(left, group, order, ts, F.col("seq"), split_rows, materialize=False, unique=True))
         overtaken = F.coalesce(F.col("_tm_later_min") < F.col("seq"), F.lit(False))
         found = H.with_neighbors(seen.filter(~overtaken), group, order, ts, prev={"before": F.col("seq")},
                                  split_rows=split_rows, materialize=False)
@@ -55,7 +56,8 @@ def known_history(versions: DataFrame, keys: Sequence[str], ts: str, tiebreak: S
     that instant are the exact history of the versions that had arrived by then.  Versions equal
     in ``ts`` and ``tiebreak`` are ordered by arrival; repeated ones are all kept.
     """
-    rows = H.checkpointed(versions.withColumn("_tm_turn", F.monotonically_increasing_id()))
+    # Wide rows are stored by column: all but the last step read only a few of them.
+    rows = stored(versions.withColumn("_tm_turn", F.monotonically_increasing_id()), "versions")
     names = [f"_tm_t{i}" for i in range(len(tiebreak))]
     seq = F.struct(F.col(arrived).alias("at"), F.col("_tm_turn").alias("turn"), F.col(ts).alias("ts"))
     placed = rows.select(*keys, seq.alias("seq"), *[c.alias(n) for c, n in zip(tiebreak, names, strict=True)])
@@ -65,7 +67,7 @@ def known_history(versions: DataFrame, keys: Sequence[str], ts: str, tiebreak: S
     own = met.select(F.col("seq.turn").alias("_tm_turn"), F.col("seq.at").alias("known_from"), "seq", "next_ts")
     cut = met.filter("previous IS NOT NULL").select(
         F.col("previous.turn").alias("_tm_turn"), F.col("seq.at").alias("known_from"), "seq", F.col("seq.ts").alias("next_ts"))
-    beliefs = own.unionByName(cut).groupBy("_tm_turn", "known_from").agg(
+    beliefs = own.unionByName(cut).repartition("_tm_turn").groupBy("_tm_turn", "known_from").agg(
         F.max_by(F.struct("next_ts"), "seq")["next_ts"].alias("validity_end"))
     version = Window.partitionBy("_tm_turn").orderBy("known_from")
     before = F.lag(F.struct("validity_end")).over(version)

@@ -225,11 +225,12 @@ def _later_rows(group: Sequence[str], order: Sequence[str]) -> WindowSpec:
 
 
 def suffix_min(df: DataFrame, keys: Sequence[str], order: Sequence[Column], ts: Column, value: Column,
-               split_rows: int | None = DEFAULT_SPLIT_ROWS, materialize: bool = True) -> DataFrame:
+               split_rows: int | None = DEFAULT_SPLIT_ROWS, materialize: bool = True, unique: bool = False) -> DataFrame:
     """Per row, the smallest ``value`` among rows of its key that come
     strictly later in ``order`` (NULL when none), as ``_tm_later_min``.
 
-    Rows equal in ``order`` are grouped first, so ties never count as later.
+    Rows equal in ``order`` are grouped first, so ties never count as later.  With
+    ``unique`` a key has no such rows, and they are neither grouped nor joined again.
     Hot keys are split into time buckets; the minimum over later buckets
     comes from a small per-bucket summary.
     """
@@ -238,23 +239,27 @@ def suffix_min(df: DataFrame, keys: Sequence[str], order: Sequence[Column], ts:
     base = df.select("*", *[c.alias(n) for c, n in zip(order, onames)], ts.alias("_tm_ts"), value.alias("_tm_val"))
     if materialize and split_rows:
         base = checkpointed(base)
-    groups = base.groupBy(*keys, *onames).agg(F.min("_tm_ts").alias("_tm_ts"), F.min("_tm_val").alias("_tm_gmin"))
+    if unique:
+        groups = base.withColumnRenamed("_tm_val", "_tm_gmin")
+    else:
+        groups = base.groupBy(*keys, *onames).agg(F.min("_tm_ts").alias("_tm_ts"), F.min("_tm_val").alias("_tm_gmin"))
     any_hot = False
     if split_rows:
         groups, any_hot = bucketize(groups, keys, F.col("_tm_ts"), split_rows, with_flag=True)
     else:
         groups = groups.withColumn("_tm_bucket", F.lit(0)).withColumn("_tm_hot", F.lit(False))
     w = _later_rows([*keys, "_tm_bucket"], onames)
-    inner = groups.select(*keys, *onames, "_tm_bucket", F.min("_tm_gmin").over(w).alias("_tm_in"))
+    kept = df.columns if unique else [*keys, *onames]
+    inner = groups.select(*kept, "_tm_bucket", F.min("_tm_gmin").over(w).alias("_tm_in"))
     if not any_hot:
-        combined = inner.select(*keys, *onames, F.col("_tm_in").alias("_tm_later_min"))
-        return base.join(combined, [*keys, *onames]).drop(*onames, "_tm_ts", "_tm_val")
+        combined = inner.select(*kept, F.col("_tm_in").alias("_tm_later_min"))
+        return combined if unique else base.join(combined, [*keys, *onames]).drop(*onames, "_tm_ts", "_tm_val")
     per_bucket = groups.filter("_tm_hot").groupBy(*keys, "_tm_bucket").agg(F.min("_tm_gmin").alias("_tm_bmin"))
     w2 = _later_rows(keys, ["_tm_bucket"])
     later = per_bucket.select(*keys, "_tm_bucket", F.min("_tm_bmin").over(w2).alias("_tm_later_b"))
     combined = inner.join(later, [*keys, "_tm_bucket"], "left").select(
-        *keys, *onames, F.least("_tm_in", "_tm_later_b").alias("_tm_later_min"))
-    return base.join(combined, [*keys, *onames]).drop(*onames, "_tm_ts", "_tm_val")
+        *kept, F.least("_tm_in", "_tm_later_b").alias("_tm_later_min"))
+    return combined if unique else base.join(combined, [*keys, *onames]).drop(*onames, "_tm_ts", "_tm_val")
 
 
 def flag_deleted(op: Column, delete_ops: Sequence[str] = ("D",)) -> Column:
