@@ -8,6 +8,9 @@ several micro-batches.
 
 from __future__ import annotations
 
+import datetime as dt
+from concurrent.futures import Future, ThreadPoolExecutor
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -56,25 +59,39 @@ def catch_up(spark: SparkSession, backlog: str, log_table: str, rejects_table: s
     stored = spark.read.parquet(backlog)
     schema = stored.drop(DAY).schema
     finished = spark.table(live_table).select(DAY)
-    for (day,) in stored.select(DAY).distinct().join(finished, DAY, "left_anti").sort(DAY).collect():
-        checkpoint = f"{folder}/{DAY}={day}"
-        ledger = BatchLedger(spark, checkpoint)
-
-        def sink(batch: DataFrame, batch_id: int, ledger: BatchLedger = ledger) -> None:
-            decoded = E.decode_image_envelope(spread(batch)).persist(StorageLevel.MEMORY_AND_DISK)
-            try:
-                ledger.append_once(E.change_log_rows(decoded, [ARRIVAL]), log_table, batch_id)
-                ledger.append_once(E.change_log_rejects(decoded, extra=[ARRIVAL]), rejects_table, batch_id)
-                state.apply(E.change_log_rows(decoded))
-            finally:
-                decoded.unpersist()
-
-        stream = (spark.readStream.schema(schema).option("maxFilesPerTrigger", batch_files)
-                  .parquet(f"{backlog}/{DAY}={day}"))
-        await_all([run_micro_batches(stream, sink, checkpoint, available_now=True)])
-        live = state.rows().agg(F.count(F.lit(1)).alias("live_rows")).withColumn(DAY, F.lit(day))
+    days = [day for (day,) in stored.select(DAY).distinct().join(finished, DAY, "left_anti").sort(DAY).collect()]
+
+    def store_live(day: dt.date, ledger: BatchLedger) -> None:
+        live = spark.range(1).select(F.lit(day).alias(DAY), F.lit(state.live_rows()).alias("live_rows"))
         ledger.append_once(live, live_table, "live")
 
+    # One thread keeps the state, in order, while this one starts streams and lands messages.
+    with ThreadPoolExecutor(1) as keeper:
+        counted = keeper.submit(lambda: None)
+        for day in days:
+            checkpoint = f"{folder}/{DAY}={day}"
+            ledger = BatchLedger(spark, checkpoint)
+
+            def sink(batch: DataFrame, batch_id: int, ledger: BatchLedger = ledger, counted: Future = counted) -> None:
+                decoded = E.decode_image_envelope(spread(batch)).persist(StorageLevel.MEMORY_AND_DISK)
+                try:
+                    counted.result()  # a day lands nothing before the figure of the day before it is stored
+                    applied = keeper.submit(state.apply, E.change_log_rows(decoded))
+                    try:
+                        ledger.append_once(E.change_log_rows(decoded, [ARRIVAL]), log_table, batch_id)
+                        ledger.append_once(E.change_log_rejects(decoded, extra=[ARRIVAL]), rejects_table, batch_id)
+                    finally:
+                        applied.result()
+                finally:
+                    decoded.unpersist()
+
+            stream = (spark.readStream.schema(schema).option("maxFilesPerTrigger", batch_files)
+                      .parquet(f"{backlog}/{DAY}={day}"))
+            await_all([run_micro_batches(stream, sink, checkpoint, available_now=True)])
+            counted = keeper.submit(store_live, day, ledger)
+        counted.result()
+    state.merge()
+
 
 def _see_replaced_files(spark: SparkSession, *tables: str) -> None:
     """Streams write in sessions of their own; this one may remember files that a replay replaced."""
