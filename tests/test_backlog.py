@@ -15,6 +15,7 @@ from tidemark.plans.changelog import spec
 from tidemark.session import new_work_dir, read_table
 from tidemark.sinks.tables import create_database, create_stream_table
 from tidemark.streaming import backlog as B
+from tidemark.streaming import materialize as M
 from tidemark.streaming.materialize import MaintainedTable
 
 
@@ -36,31 +37,50 @@ def _expected(feed, sales, s):
     return {(day, n["messages"], n["accepted"], n["rejected"], n["late"], n["live"]) for day, n in days.items()}
 
 
-def test_a_stopped_run_goes_on_without_changing_figures(spark, data_dir, monkeypatch):
+def _backlog(spark, data_dir, until, file_rows):
+    """A stored backlog of the days before ``until``, and what :func:`_expected` needs of it."""
     tables = str(data_dir / "sf0.01")
-    feed = read_table(spark, tables, "image_feed").filter(F.col("arrival_ts") < utc_instant("2024-01-04 00:00:00"))
+    feed = read_table(spark, tables, "image_feed").filter(F.col("arrival_ts") < utc_instant(f"{until} 00:00:00"))
     sales, s = read_table(spark, tables, "store_sales"), spec(spark, tables, "store_sales")
     work = new_work_dir(spark, "backlog")
     db = create_database(spark, work + "/warehouse")
     names = [f"{db}.{n}" for n in ("log", "rejects", "live")]
     for name, ddl in zip(names, (B.LOG_DDL, B.REJECTS_DDL, B.LIVE_DDL), strict=True):
         create_stream_table(spark, name, ddl, f"{work}/{name}")
-    B.store_by_day(feed, work + "/backlog", file_rows=12)
+    B.store_by_day(feed, work + "/backlog", file_rows=file_rows)
+    return work, names, feed, sales, s
+
+
+@pytest.mark.parametrize(("stop", "merge_every", "stored_days"), [(4, 50, 0), (6, 2, 2)])
+def test_a_stopped_run_goes_on_without_changing_figures(spark, data_dir, monkeypatch, stop, merge_every, stored_days):
+    work, names, feed, sales, s = _backlog(spark, data_dir, "2024-01-04", file_rows=12)
+    monkeypatch.setattr(M, "MERGE_EVERY", merge_every)
 
     applied, apply = [], MaintainedTable.apply
 
     def stops(self, log):
         applied.append(log.count())
-        if len(applied) == 4:
+        if len(applied) == stop:
             raise RuntimeError("stopped")
         apply(self, log)
 
     monkeypatch.setattr(MaintainedTable, "apply", stops)
     with pytest.raises(Exception, match="stopped"):
         B.catch_up(spark, work + "/backlog", *names, MaintainedTable(spark, sales, s, work + "/first"), work + "/run", batch_files=1)
+    assert spark.table(names[2]).count() == stored_days
     B.catch_up(spark, work + "/backlog", *names, MaintainedTable(spark, sales, s, work + "/second"), work + "/run", batch_files=1)
 
-    assert max(applied[:4]) <= 12  # no micro-batch took more than its one file
+    assert max(applied[:stop]) <= 12  # no micro-batch took more than its one file
     found = {tuple(r) for r in B.report(spark, *names).collect()}
     assert found == _expected(feed, sales, s)
     assert sum(r[1] for r in found) == feed.count()
+
+
+def test_live_rows_of_many_days_are_counted_in_one_look_at_the_table(spark, data_dir, monkeypatch):
+    work, names, feed, sales, s = _backlog(spark, data_dir, "2024-01-09", file_rows=1000)
+    read, read_state = [], M.read_state
+    monkeypatch.setattr(M, "read_state", lambda spark, path, schema: read.append(path) or read_state(spark, path, schema))
+    B.catch_up(spark, work + "/backlog", *names, MaintainedTable(spark, sales, s, work + "/state"), work + "/run")
+    found = {tuple(r) for r in B.report(spark, *names).collect()}
+    assert found == _expected(feed, sales, s) and len(found) == 8
+    assert read.count(work + "/state") == 3  # at the start, for all days, and to merge their changes

@@ -9,14 +9,14 @@ several micro-batches.
 from __future__ import annotations
 
 import datetime as dt
-from concurrent.futures import Future, ThreadPoolExecutor
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions import envelopes as E
-from tidemark.functions.timeutil import utc_date
+from tidemark.functions.timeutil import utc_date, utc_instant
 from tidemark.session import spread
 from tidemark.sinks.tables import BatchLedger
 from tidemark.streaming.jobs import await_all, run_micro_batches
@@ -51,31 +51,42 @@ def catch_up(spark: SparkSession, backlog: str, log_table: str, rejects_table: s
 
     A run that stopped is continued by calling this again with the same tables
     and folder and a ``state`` made anew from its baseline: what was landed is
-    applied first, finished days are skipped, and a micro-batch that was under
-    way replaces what it had written.
+    applied first, day by day where live rows are not stored yet, finished days are
+    skipped, and a micro-batch that was under way replaces what it had written.
     """
     _see_replaced_files(spark, log_table, rejects_table, live_table)
-    state.apply(spark.table(log_table))
     stored = spark.read.parquet(backlog)
     schema = stored.drop(DAY).schema
     finished = spark.table(live_table).select(DAY)
     days = [day for (day,) in stored.select(DAY).distinct().join(finished, DAY, "left_anti").sort(DAY).collect()]
-
-    def store_live(day: dt.date, ledger: BatchLedger) -> None:
-        live = spark.range(1).select(F.lit(day).alias(DAY), F.lit(state.live_rows()).alias("live_rows"))
-        ledger.append_once(live, live_table, "live")
-
-    # One thread keeps the state, in order, while this one starts streams and lands messages.
+    landed, arrived = spark.table(log_table), utc_date(F.col(ARRIVAL))
+    begun = {day for (day,) in landed.select(arrived).distinct().collect()}
+    state.apply(landed.filter(~arrived.isin(days)))
+    state.live_rows()
+    ends: dict[dt.date, int] = {}
+
+    def store_live() -> None:
+        """Store the live rows of the days that ``state`` has counted.  It counts many micro-batches
+        at once, since each count reads the keys of the whole table."""
+        rows = [(day, state.live_rows(end)) for day, end in ends.items() if end <= state.counted]
+        if rows:
+            live = spark.createDataFrame(rows, LIVE_DDL).coalesce(1)
+            BatchLedger(spark, folder).append_once(live, live_table, f"live-{rows[0][0]}")
+        for day, _ in rows:
+            del ends[day]
+
+    # One thread keeps the state, while this one lands messages.
     with ThreadPoolExecutor(1) as keeper:
-        counted = keeper.submit(lambda: None)
         for day in days:
             checkpoint = f"{folder}/{DAY}={day}"
             ledger = BatchLedger(spark, checkpoint)
+            if day in begun:
+                _see_replaced_files(spark, log_table)
+                state.apply(spark.table(log_table).filter(_arrived_on(day)))
 
-            def sink(batch: DataFrame, batch_id: int, ledger: BatchLedger = ledger, counted: Future = counted) -> None:
+            def sink(batch: DataFrame, batch_id: int, ledger: BatchLedger = ledger) -> None:
                 decoded = E.decode_image_envelope(spread(batch)).persist(StorageLevel.MEMORY_AND_DISK)
                 try:
-                    counted.result()  # a day lands nothing before the figure of the day before it is stored
                     applied = keeper.submit(state.apply, E.change_log_rows(decoded))
                     try:
                         ledger.append_once(E.change_log_rows(decoded, [ARRIVAL]), log_table, batch_id)
@@ -88,9 +99,16 @@ def catch_up(spark: SparkSession, backlog: str, log_table: str, rejects_table: s
             stream = (spark.readStream.schema(schema).option("maxFilesPerTrigger", batch_files)
                       .parquet(f"{backlog}/{DAY}={day}"))
             await_all([run_micro_batches(stream, sink, checkpoint, available_now=True)])
-            counted = keeper.submit(store_live, day, ledger)
-        counted.result()
+            ends[day] = state.applied
+            store_live()
     state.merge()
+    store_live()
+
+
+def _arrived_on(day: dt.date) -> Column:
+    """Whether a message arrived on a UTC day, as a range that skips the files of other days."""
+    start, end = (utc_instant(f"{d} 00:00:00") for d in (day, day + dt.timedelta(1)))
+    return (F.col(ARRIVAL) >= start) & (F.col(ARRIVAL) < end)
 
 
 def _see_replaced_files(spark: SparkSession, *tables: str) -> None:

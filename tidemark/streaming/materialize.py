@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.operators import reconstruct as R
@@ -121,8 +121,10 @@ class MaintainedTable:
         first = initial_state(R.conform_baseline(baseline, spec), spec.keys, spec.column_names, version, self._buckets)
         self._schema = write_state(first, path)
         self._recent_schema = first.drop("_tm_bucket").withColumn("_tm_applied", F.lit(0)).schema
-        self._applied = self._merged = self._counted = 0
-        self._live: int | None = None
+        #: Micro-batches applied so far.
+        self.applied = 0
+        self._merged = 0
+        self._live: dict[int, int] = {}
 
     def apply(self, log: DataFrame) -> None:
         """Apply change-log rows of any table; those of others and unreadable ones are skipped."""
@@ -131,41 +133,62 @@ class MaintainedTable:
         version = F.struct(F.col("MD_op_ts").alias("v0"), F.length("MD_pos").alias("v1"), F.col("MD_pos").alias("v2"))
         deleted = F.coalesce(F.col("MD_op_type") == "D", F.lit(False))
         latest = self._latest(changes.select(*spec.column_names, version.alias("_tm_version"), deleted.alias("_tm_deleted"),
-                                             F.lit(self._applied + 1).alias("_tm_applied")))
+                                             F.lit(self.applied + 1).alias("_tm_applied")))
         latest.write.mode("append").parquet(self._recent_path())
-        self._applied += 1
-        if self._applied - self._merged >= MERGE_EVERY:
+        self.applied += 1
+        if self.applied - self._merged >= MERGE_EVERY:
             self.merge()
 
     def merge(self) -> None:
         """Bring the recent changes into the stored table."""
-        if self._merged == self._applied:
+        if self._merged == self.applied:
             return
+        if self._live:
+            self._count()
         version = [F.col("_tm_version")[v] for v in ("v0", "v1", "v2")]
         apply_changes(self._spark, self._latest(self._recent()), self._path, self._schema, self._spec.keys,
                       self._spec.column_names, version, F.col("_tm_deleted"), self._buckets)
-        self._merged = self._applied
+        self._merged = self.applied
 
     def rows(self) -> DataFrame:
         self.merge()
         return current_rows(self._spark, self._path, self._schema, self._spec.column_names)
 
-    def live_rows(self) -> int:
-        """The number of current rows.  Only keys that changed since the last call are looked up."""
-        keys, live = self._spec.keys, ~F.col("_tm_deleted")
-        stored = read_state(self._spark, self._path, self._schema)
-        if self._live is None or self._counted < self._merged:
-            self._live, self._counted = stored.filter(live).count(), self._merged
-        if self._counted < self._applied:
-            recent, order = self._recent(), _first_applied_of_latest()
-            new = F.col("_tm_applied") > self._counted
-            versions = stored.withColumn("_tm_applied", F.lit(0)).select(*recent.columns).unionByName(recent)
-            touched = recent.filter(new).select(*keys).distinct()
-            gains = (versions.join(touched, list(keys), "left_semi").groupBy(*keys)
-                     .agg(F.max_by(live, order).alias("now"), F.max_by(live, F.when(~new, order)).alias("before")))
-            count = F.count_if("now") - F.count_if("before")
-            self._live, self._counted = self._live + gains.agg(count).first()[0], self._applied
-        return self._live
+    def live_rows(self, applied: int | None = None) -> int:
+        """The number of current rows, or what it was after the first ``applied`` micro-batches.
+
+        From the first call on it is known for every micro-batch.  Those that are
+        not counted yet are counted together when one is asked for, or when they are merged.
+        """
+        applied = self.applied if applied is None else applied
+        if applied > self.counted:
+            self._count()
+        return self._live[applied]
+
+    @property
+    def counted(self) -> int:
+        """The micro-batches whose live rows are counted; -1 before the first call of :meth:`live_rows`."""
+        return max(self._live, default=-1)
+
+    def _count(self) -> None:
+        """Look once at all versions of the keys that changed since the last count."""
+        keys, stored = self._spec.keys, read_state(self._spark, self._path, self._schema)
+        if not self._live:
+            self._live[self._merged] = stored.filter(~F.col("_tm_deleted")).count()
+        counted = self.counted
+        if counted == self.applied:
+            return
+        recent, new = self._recent(), F.col("_tm_applied") > counted
+        versions = stored.withColumn("_tm_applied", F.lit(0)).select(*recent.columns).unionByName(recent)
+        touched = recent.filter(new).select(*keys).distinct()
+        # A key has one row for each micro-batch that changed it, so at most MERGE_EVERY and the stored one.
+        by_key = Window.partitionBy(*keys).orderBy("_tm_applied")
+        live = F.max_by(~F.col("_tm_deleted"), _first_applied_of_latest()).over(by_key.rowsBetween(Window.unboundedPreceding, 0))
+        states = versions.join(touched, list(keys), "left_semi").select(*keys, "_tm_applied", live.cast("int").alias("live"))
+        gain = F.col("live") - F.lag("live", 1, 0).over(by_key)
+        gains = dict(states.select("_tm_applied", gain.alias("gain")).filter(new).groupBy("_tm_applied").agg(F.sum("gain")).collect())
+        for n in range(counted + 1, self.applied + 1):
+            self._live[n] = self._live[n - 1] + gains.get(n, 0)
 
     def _recent_path(self) -> str:
         return f"{self._path}-recent-{self._merged}"
