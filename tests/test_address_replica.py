@@ -8,6 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tidemark.plans import changelog, rebuild, replica
+from tidemark.session import new_work_dir, read_table, stored
+from tidemark.sinks.tables import create_database
 
 
 @pytest.fixture(params=["sf0.001", "sf0.01", "odd"])
@@ -78,3 +80,25 @@ def test_rebuilt_tables(spark, tables):
     history = replica.warehouse_history(spark, tables)
     assert found["warehouse"].changes == history.count()
     assert found["warehouse"].live_rows == history.filter("validity_end IS NULL AND NOT deleted").count()
+
+
+def test_rebuilt_rows_are_stored_once_also_for_tables_without_a_usable_change(spark, data_dir, monkeypatch):
+    source, folder = str(data_dir / "sf0.01"), new_work_dir(spark, "registered")
+    for name in ("image_feed", "replica_messages", "store_sales"):
+        read_table(spark, source, name).write.parquet(f"{folder}/{name}.parquet")
+    registry = read_table(spark, source, "table_registry")
+    for name, followed in (("unchanged", "CDC.NOTHING"), ("keyless", "CDC.STORE_SALES_HIST")):
+        registry = registry.union(read_table(spark, source, "table_registry").filter("table_name = 'inventory'").withColumns(
+            {"table_name": F.lit(name), "source_name": F.lit(followed)}))
+    registry.write.parquet(f"{folder}/table_registry.parquet")
+    kept, databases = [], []
+    monkeypatch.setattr(rebuild, "stored", lambda df, name: kept.append(name) or stored(df, name))
+    monkeypatch.setattr(rebuild, "create_database", lambda *args: databases.append(create_database(*args)) or databases[0])
+    found = {r.table_name: r for r in rebuild.rebuild_all_tables(spark, folder).collect()}
+    assert kept == ["change_log", "events"]
+    assert tuple(found["unchanged"])[1:] == tuple(found["keyless"])[1:] == (0, 0, 0, None)
+    assert len(found) == 6
+    for name, r in found.items():
+        assert spark.table(f"{databases[0]}.{name}").count() == r.live_rows
+    unusable = dict(spark.table(f"{databases[0]}.unusable_changes").groupBy("table_name").count().collect())
+    assert unusable["keyless"] > 0 and "unchanged" not in unusable

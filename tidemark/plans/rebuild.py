rebuild_all_tables: take the report's figures while rows are stored

Symptom: every rebuilt table was written twice and read twice: once with its deleted keys for the report, and once as the current table.
Evidence: the plan had a write of all keys for each table, a read of them for the current table, and another read and exchange for the figures.
Fix: the counts and the last change time are observed while the current rows are written, so the copy with deleted keys is gone.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1111 -> 1001 s, shuffle 0.53 -> 0.53 GB, spill 0.00 -> 0.00 GB, read 3.62 -> 2.00 GB, longest task 29 -> 33 s, peak JVM execution memory of a task 143 -> 143 MB; at 6 GB of input CPU 4565 -> 3970 s, shuffle 3.24 -> 3.25 GB, spill 0.00 -> 0.00 GB, read 21.79 -> 12.08 GB, longest task 53 -> 49 s, peak JVM execution memory of a task 252 -> 252 MB; with hot keys, at 1 GB of input CPU 1082 -> 988 s, shuffle 0.53 -> 0.53 GB, spill 0.00 -> 0.00 GB, read 3.62 -> 2.00 GB, longest task 28 -> 30 s, peak JVM execution memory of a task 143 -> 143 MB.

@@ -6,7 +6,7 @@ tables named as baselines.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators import history as H
@@ -19,6 +19,7 @@ from tidemark.sinks.tables import append_table, create_database, create_table, u
 from tidemark.spec import TableSpec, specs_from_registry
 
 UNUSABLE_DDL = "table_name STRING, error STRING, `row` STRING, op_ts TIMESTAMP, pos STRING"
+REPORT_DDL = "table_name STRING, changes BIGINT, live_rows BIGINT, deleted_keys BIGINT, last_change BIGINT"
 BASELINES = {"store_sales": "store_sales"}
 
 
@@ -62,13 +63,15 @@ def rebuild_all_tables(spark: SparkSession, tables_dir: str, baselines: dict[str
             versions = versions.unionByName(rows.filter(~R.key_missing(s.keys)).select(
                 *s.column_names, F.col("MD_op_ts").alias("op_ts"), F.col("MD_pos").alias("pos"),
                 F.col("MD_op_type").alias("op_type")), allowMissingColumns=True)
-        state = stored(_last_versions(versions, s), name)
         create_table(spark, f"{db}.{name}", s.ddl(), f"{work}/{name}")
+        # The figures are taken while the rows are stored, so that no key is read again for them.
+        figures = Observation(name)
+        state = _last_versions(versions, s).observe(
+            figures, F.coalesce(F.sum("changes"), F.lit(0)).alias("changes"), F.count_if(~F.col("deleted")).alias("live_rows"),
+            F.count_if("deleted").alias("deleted_keys"), F.unix_micros(F.max("last_change")).alias("last_change"))
         append_table(state.filter("NOT deleted").select(*s.column_names), f"{db}.{name}")
-        reports.append(state.agg(
-            F.coalesce(F.sum("changes"), F.lit(0)).alias("changes"), F.count_if(~F.col("deleted")).alias("live_rows"),
-            F.count_if("deleted").alias("deleted_keys"), F.max("last_change").alias("last_change"))
-            .select(F.lit(name).alias("table_name"), "*"))
+        reports.append(spark.createDataFrame([{"table_name": name, **figures.get}], REPORT_DDL)
+                       .withColumn("last_change", F.timestamp_micros("last_change")))
     return union_all(reports)
 
 
