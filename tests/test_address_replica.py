@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tidemark.plans import changelog, rebuild, replica
 from tidemark.session import new_work_dir, read_table, stored
-from tidemark.sinks.tables import create_database
+from tidemark.sinks.tables import append_table, create_database
 
 
 @pytest.fixture(params=["sf0.001", "sf0.01", "odd"])
@@ -91,9 +91,10 @@ def test_rebuilt_rows_are_stored_once_also_for_tables_without_a_usable_change(sp
         registry = registry.union(read_table(spark, source, "table_registry").filter("table_name = 'inventory'").withColumns(
             {"table_name": F.lit(name), "source_name": F.lit(followed)}))
     registry.write.parquet(f"{folder}/table_registry.parquet")
-    kept, databases = [], []
+    kept, databases, written = [], [], []
     monkeypatch.setattr(rebuild, "stored", lambda df, name: kept.append(name) or stored(df, name))
     monkeypatch.setattr(rebuild, "create_database", lambda *args: databases.append(create_database(*args)) or databases[0])
+    monkeypatch.setattr(rebuild, "append_table", lambda df, name: written.append(name.split(".")[1]) or append_table(df, name))
     found = {r.table_name: r for r in rebuild.rebuild_all_tables(spark, folder).collect()}
     assert kept == ["change_log", "events"]
     assert tuple(found["unchanged"])[1:] == tuple(found["keyless"])[1:] == (0, 0, 0, None)
@@ -102,3 +103,4 @@ def test_rebuilt_rows_are_stored_once_also_for_tables_without_a_usable_change(sp
         assert spark.table(f"{databases[0]}.{name}").count() == r.live_rows
     unusable = dict(spark.table(f"{databases[0]}.unusable_changes").groupBy("table_name").count().collect())
     assert unusable["keyless"] > 0 and "unchanged" not in unusable
+    assert written.count("unusable_changes") == len(unusable) < len(found)  # only where there are any

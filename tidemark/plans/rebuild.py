rebuild_all_tables: look for unusable changes only where there are any

Symptom: the change log was read and its row images parsed twice for each table, once only to find changes without a key, a time or a readable image.
Evidence: three of four tables had a full pass over the stored feed that wrote no row.
Fix: the pass that finds each key's last version also counts the unusable changes. Only a table that has some is read again, to store them.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1111 -> 1001 s, shuffle 0.53 -> 0.53 GB, spill 0.00 -> 0.00 GB, read 3.62 -> 2.00 GB, longest task 29 -> 33 s, peak JVM execution memory of a task 143 -> 143 MB; at 6 GB of input CPU 4565 -> 3970 s, shuffle 3.24 -> 3.25 GB, spill 0.00 -> 0.00 GB, read 21.79 -> 12.08 GB, longest task 53 -> 49 s, peak JVM execution memory of a task 252 -> 252 MB; with hot keys, at 1 GB of input CPU 1082 -> 988 s, shuffle 0.53 -> 0.53 GB, spill 0.00 -> 0.00 GB, read 3.62 -> 2.00 GB, longest task 28 -> 30 s, peak JVM execution memory of a task 143 -> 143 MB.

@@ -54,10 +54,7 @@ def rebuild_all_tables(spark: SparkSession, tables_dir: str, baselines: dict[str
     for name, s in specs_from_registry(read_table(spark, tables_dir, "table_registry")).items():
         changes = table_changes(log, events, s)
         unusable = F.col("ERROR").isNotNull() | R.key_missing(s.keys) | F.col("op_ts").isNull()
-        append_table(changes.filter(unusable).select(
-            F.lit(name).alias("table_name"), F.coalesce("ERROR", F.lit("no key or time")).alias("error"),
-            F.to_json(F.struct(*s.column_names)).alias("row"), "op_ts", "pos"), f"{db}.unusable_changes")
-        versions = changes.filter(~unusable).drop("ERROR").withColumn("change_ts", F.col("op_ts"))
+        versions = changes.withColumns({"unusable": unusable, "change_ts": F.col("op_ts")}).drop("ERROR")
         if name in baselines:
             rows = H.stamp_baseline(R.conform_baseline(read_table(spark, tables_dir, baselines[name]), s))
             versions = versions.unionByName(rows.filter(~R.key_missing(s.keys)).select(
@@ -68,19 +65,28 @@ def rebuild_all_tables(spark: SparkSession, tables_dir: str, baselines: dict[str
         figures = Observation(name)
         state = _last_versions(versions, s).observe(
             figures, F.coalesce(F.sum("changes"), F.lit(0)).alias("changes"), F.count_if(~F.col("deleted")).alias("live_rows"),
-            F.count_if("deleted").alias("deleted_keys"), F.unix_micros(F.max("last_change")).alias("last_change"))
+            F.count_if("deleted").alias("deleted_keys"), F.unix_micros(F.max("last_change")).alias("last_change"),
+            F.sum("unusable").alias("unusable"))
         append_table(state.filter("NOT deleted").select(*s.column_names), f"{db}.{name}")
-        reports.append(spark.createDataFrame([{"table_name": name, **figures.get}], REPORT_DDL)
+        figure = figures.get
+        if figure.pop("unusable"):  # else the changes need not be read again
+            append_table(changes.filter(unusable).select(
+                F.lit(name).alias("table_name"), F.coalesce("ERROR", F.lit("no key or time")).alias("error"),
+                F.to_json(F.struct(*s.column_names)).alias("row"), "op_ts", "pos"), f"{db}.unusable_changes")
+        reports.append(spark.createDataFrame([{"table_name": name, **figure}], REPORT_DDL)
                        .withColumn("last_change", F.timestamp_micros("last_change")))
     return union_all(reports)
 
 
 def _last_versions(versions: DataFrame, s: TableSpec) -> DataFrame:
-    """Per key its last version, whether that is a delete, and how many changes led to it;
-    baseline rows have no ``change_ts`` and are not counted."""
-    order = F.struct("op_ts", F.length("pos").alias("width"), "pos")
+    """Per key its last version, whether that is a delete, how many changes led to it, and how
+    many were ``unusable``; without a usable one there is no version.  Baseline rows have no
+    ``change_ts`` and are not counted."""
+    usable = F.coalesce(~F.col("unusable"), F.lit(True))
+    order = F.when(usable, F.struct("op_ts", F.length("pos").alias("width"), "pos"))
+    change = F.when(usable, F.col("change_ts"))
     values = [c for c in s.column_names if c not in s.keys]
     record = F.struct(*values, H.flag_deleted(F.col("op_type")).alias("deleted"))
-    last = versions.groupBy(*s.keys).agg(F.max_by(record, order).alias("last"), F.count("change_ts").alias("changes"),
-                                         F.max("change_ts").alias("last_change"))
-    return last.select(*s.keys, "last.*", "changes", "last_change")
+    last = versions.groupBy(*s.keys).agg(F.max_by(record, order).alias("last"), F.count(change).alias("changes"),
+                                         F.max(change).alias("last_change"), F.count_if("unusable").alias("unusable"))
+    return last.select(*s.keys, "last.*", "changes", "last_change", "unusable")
