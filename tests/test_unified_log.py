@@ -56,6 +56,22 @@ def test_every_message_is_landed_dropped_or_refused(spark, tables):
     assert (found["1"].before, found["1"].after, found["2"].before, found["3"].before) == ('{"A":1}', None, '{"A":0}', None)
 
 
+def test_images_of_messages_are_made_once(spark):
+    """Made-up messages whose images are absent, null, or texts that look like an object."""
+    metadata = '"metadata": {"TableName": "s.t", "TimeStamp": "2024-01-01T00:00:00.000Z", "idstring": "1", "OperationName": "UPDATE"}'
+    images = {"good": '"data": {}', "null before": '"data": {}, "before": null', "no data": '"before": {}', "null data": '"data": null',
+              "text": '"data": "{}"', "text before": '"data": {}, "before": "{}"'}
+    rows = [(f"{{{metadata}, {image}}}".encode(), name) for name, image in images.items()]
+    df = spark.createDataFrame([*rows, (None, "none")], "message BINARY, id STRING").withColumn("publish_ts", F.current_timestamp())
+    changes = U.message_changes(df)
+    no_data, no_before = "data is NULL or not an object", "before is not an object or null"
+    assert {r.key: r.error for r in changes.collect()} == {
+        "good": None, "null before": None, "no data": no_data, "null data": no_data, "text": no_data, "text before": no_before,
+        "none": "not valid JSON, or repeated member names"}
+    plan = changes._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("$['data']") == plan.count("$['before']") == 2  # whether it is null, and its text
+
+
 def test_replayed_rejects(spark, tables):
     found = Counter(tuple(r) for r in replica.replay_rejects(spark, tables).collect())
     rejects = replica.replicate_rejects(spark, tables)

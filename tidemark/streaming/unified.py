@@ -33,15 +33,16 @@ def message_changes(batch: DataFrame) -> DataFrame:
     Transaction bounds and events without a table are left out.  The row image is
     ``after`` for inserts and updates, and ``before`` for deletes.
     """
+    # The images are JSON text by now: NULL for null or absent, and an object starts with a brace.
     decoded = J.bind_once(E.decode_metadata_envelope(batch), {
-        "data_kind": J.col(J.member_kind("_tm_v", "data")), "before_kind": J.col(J.member_kind("_tm_v", "before"))})
+        "data_is_object": F.col("data").startswith("{"), "before_is_object": F.col("before").startswith("{")})
     control = F.col("table").isNull() | F.col("operation").isin(E.CONTROL_OPERATIONS)
     events = decoded.filter(F.col("decode_error").isNotNull() | ~control)
     op = F.create_map(*[F.lit(x) for pair in OPERATIONS.items() for x in pair])[F.col("operation")]
     error = (F.when(F.col("decode_error").isNotNull(), F.col("decode_error"))
              .when(op.isNull(), F.concat(F.lit("unknown operation "), "operation"))
-             .when(F.col("data_kind") != "object", F.lit("data is NULL or not an object"))
-             .when((op == "U") & (F.col("before_kind") == "other"), F.lit("before is not an object or null"))
+             .when(~F.coalesce("data_is_object", F.lit(False)), F.lit("data is NULL or not an object"))
+             .when((op == "U") & ~F.col("before_is_object"), F.lit("before is not an object or null"))
              .when(F.col("metadata.TimeStamp").isNull(), F.lit("TimeStamp missing or unreadable"))
              .when(F.col("metadata.idstring").isNull(), F.lit("idstring missing")))
     return events.select(
